@@ -18,6 +18,7 @@ _PACKAGES = (
     "plans.process",
     "plans.terminals",
     "plans.messages",
+    "models",
     "streaming",
 )
 

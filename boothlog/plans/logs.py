@@ -1,7 +1,7 @@
 """What the plans share: predicates on log lines, and running a plan log by log."""
 
 from collections.abc import Callable
-from functools import reduce, wraps
+from functools import partial, reduce, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +35,9 @@ def per_log(plan: LogPlan) -> Callable[..., DataFrame]:
     """
 
     @wraps(plan)
-    def run(rows: DataFrame, logs: Units | None = None) -> DataFrame:
-        return for_each_log(rows, plan) if logs is None else plan(rows, logs)
+    def run(rows: DataFrame, logs: Units | None = None, **options) -> DataFrame:
+        configured = partial(plan, **options)
+        return for_each_log(rows, configured) if logs is None else configured(rows, logs)
 
     return run
 

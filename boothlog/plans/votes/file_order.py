@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boothlog.functions.clock import seconds_between
-from boothlog.operators.folds import previous
+from boothlog.functions.text import mentions_any
+from boothlog.operators.folds import latest, previous
 from boothlog.operators.segments import segment_closed_by
 from boothlog.operators.units import Units
-from boothlog.plans.logs import is_vote_step, per_log, step_name
-from boothlog.vocabulary import ATTEMPT_STEPS
+from boothlog.plans.logs import in_election_application, is_vote_message, per_log, step_name
+from boothlog.plans.votes.extraction import ANNOUNCED_SECTION
+from boothlog.vocabulary import ANNOUNCEMENTS, ATTEMPT_STEPS
 
 
 def at_step(*steps: str) -> Column:
@@ -17,18 +19,29 @@ def at_step(*steps: str) -> Column:
 
 
 @per_log
-def vote_steps(log: DataFrame, logs: Units) -> DataFrame:
+def vote_steps(log: DataFrame, logs: Units, with_section: bool = False) -> DataFrame:
     """Each step of each vote once, with ``vote_no`` and the step before it.
 
     ``previous_step`` is null on a vote's first row. ``previous_at`` is not: there it is the time
-    at which the vote before was completed.
+    at which the vote before was completed. ``with_section`` adds the state, and the round, zone
+    and section that were announced last.
     """
-    order = logs.by_position("line_no")
-    lines = log.where(is_vote_step()).select(
-        "log_file_name", "line_no", "datetime", step_name().alias("step")
+    tags = [tag for tag in ANNOUNCEMENTS if with_section and tag.name in ANNOUNCED_SECTION]
+    order, message = logs.by_position("line_no"), F.col("operation")
+    wanted = in_election_application() & (is_vote_message() | mentions_any(message, tags))
+    lines = order.distinct(
+        log.where(wanted).select(
+            *("log_file_name", "line_no", "datetime"),
+            step_name().alias("step"),
+            *(["uf"] if with_section else []),
+            *(tag.stated(message).alias(tag.name) for tag in tags),
+        )
     )
+    if with_section:
+        in_force = {tag.name: latest(F.col(tag.name)) for tag in tags}
+        lines = order.scan(lines, **in_force).where(F.isnotnull("step"))
     return order.scan(
-        order.distinct(lines),
+        lines,
         vote_no=segment_closed_by(at_step("DONE")),
         previous_step=previous(F.when(~at_step("DONE"), F.col("step"))),
         previous_at=previous(F.col("datetime")),
@@ -50,17 +63,18 @@ def segment_in_file_order(log: DataFrame, logs: Units) -> DataFrame:
 
 
 @per_log
-def vote_timeline(log: DataFrame, logs: Units) -> DataFrame:
+def vote_timeline(log: DataFrame, logs: Units, with_section: bool = False) -> DataFrame:
     """One row per completed vote, with the service of the voter set apart from the idle wait.
 
     If a vote holds several identifications, the earlier ones were cancelled and the last counts.
+    ``with_section`` adds the section and round in force at the vote's completion.
     """
 
     def last_time_of(step: str) -> Column:
         return F.max_by("datetime", F.when(at_step(step), F.col("line_no")))
 
     votes = (
-        vote_steps(log, logs)
+        vote_steps(log, logs, with_section=with_section)
         .groupBy("log_file_name", "vote_no")
         .agg(
             last_time_of("TYPED").alias("typed_at"),
@@ -70,6 +84,7 @@ def vote_timeline(log: DataFrame, logs: Units) -> DataFrame:
             F.bool_or(at_step("MANUAL")).alias("manual_release"),
             F.bool_or(at_step("DONE")).alias("closed"),
             F.min_by("previous_at", "line_no").alias("free_since"),
+            *(F.max_by(name, "line_no").alias(name) for name in ANNOUNCED_SECTION if with_section),
         )
     )
     spans = {
