@@ -27,9 +27,11 @@ def defined_rows(data_dir, name: str) -> list[dict]:
     return run_sql(data_dir, sql_definition(name)).to_pylist()
 
 
-def assert_matches_definition(actual: DataFrame, data_dir, name: str) -> None:
-    """Same columns, types and rows as the SQL definition, in any order."""
-    assert_same_table(actual.toArrow(), run_sql(data_dir, sql_definition(name)))
+def assert_matches_definition(actual: DataFrame, data_dir, name: str) -> int:
+    """Same columns, types and rows as the SQL definition, in any order. Returns the row count."""
+    expected = run_sql(data_dir, sql_definition(name))
+    assert_same_table(actual.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
