@@ -39,8 +39,8 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 def ordinal_micros(time: Column) -> Column:
     """Microseconds since the year 1: a non-negative number that sorts exactly like the time."""
-    seconds = (time - wall_time("0001-01-01 00:00:00")).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+    elapsed = time - wall_time("0001-01-01 00:00:00")
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -70,7 +70,7 @@ def write_votes(spark: SparkSession, typed_dir: str, votes_dir: str) -> None:
 
 def write_statistics(spark: SparkSession, votes_dir: str, statistics_dir: str) -> None:
     """Write one row of statistics for each extracted vote."""
-    STATISTICS.write(vote_statistics(VOTES.read(spark, votes_dir)), statistics_dir)
+    STATISTICS.write(vote_statistics(VOTES.read(spark, votes_dir), stored=True), statistics_dir)
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True, eq=False)
 class Fold(ABC):
-    """``value`` folded over the rows so far, the current one included if ``inclusive``."""
+    """``value`` folded over the rows so far. If ``inclusive``, so are the row and its ties."""
 
     value: Column
     inclusive: bool = True
@@ -36,7 +36,9 @@ class Fold(ABC):
         return replace(self, finish=lambda result: step(self.finish(result)))
 
     def _frame(self, window: WindowSpec) -> WindowSpec:
-        return window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
+        if self.inclusive:
+            return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,11 +79,6 @@ def running_max(value: Column, inclusive: bool = True) -> Fold:
     return _Running(value, inclusive, function=F.max)
 
 
-def running_min(value: Column, inclusive: bool = True) -> Fold:
-    """The least value so far."""
-    return _Running(value, inclusive, function=F.min)
-
-
 def latest(value: Column, inclusive: bool = True) -> Fold:
     """Forward fill: the last value so far that is not null."""
     return _Latest(value, inclusive)

@@ -1,19 +1,18 @@
-"""Seconds spent in each phase of a segment, by aggregation alone.
+"""Seconds spent in each phase of a segment.
 
-The time between two neighbouring rows belongs to the phase of the later one. Rows that share a
-time and a phase add nothing to that, so a segment is described in full by its set of distinct
-(time, phase) ticks. Sets combine on the map side, which a ``lag`` window cannot do: the shuffle
-carries about one row per segment, and a segment that holds a large share of all rows shrinks to
-its ticks before it moves.
+The time between two neighbouring rows belongs to the phase of the later one, which a ``lag`` window
+over the segment tells. A segment that may hold a large share of all rows must not pass through one
+window, though, so its rows are first condensed to one *span* per hour.
 
-Ticks are gathered hour by hour, so with a clock of whole seconds no set exceeds 3,600 entries per
-phase. A second aggregation adds the gaps between the hours.
+Rows that share a time and a phase add no seconds, so an hour is described in full by its set of
+distinct (time, phase) ticks. Such sets combine on the map side, and with a clock of whole seconds
+none exceeds 3,600 entries per phase. The window then only adds the gaps between the spans.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boothlog.functions.clock import (
@@ -22,7 +21,9 @@ from boothlog.functions.clock import (
     epoch_seconds,
     floor_to,
     ordinal_micros,
+    seconds_between,
 )
+from boothlog.operators.units import Units
 
 # A tick is one number, microseconds * MAX_PHASES + phase, so ticks sort by time and then phase.
 MAX_PHASES = 16
@@ -37,70 +38,80 @@ class Total(NamedTuple):
 
 def time_phases(
     rows: DataFrame,
-    keys: Sequence[str],
+    segments: Units,
     time: str,
     phase: Column,
     phase_columns: Sequence[str],
     totals: Mapping[str, Total],
 ) -> DataFrame:
-    """One row per segment with ``keys``, the seconds of each phase and the ``totals``.
+    """Per segment: its keys, the seconds of each phase, ``first_at``, ``last_at`` and ``totals``.
 
     ``phase`` is each row's index into ``phase_columns``, and orders rows of equal time. A phase's
     seconds are null unless one of its dated rows follows another dated row.
     """
     if len(phase_columns) > MAX_PHASES:
         raise ValueError(f"at most {MAX_PHASES} phases are supported")
-    tick = ordinal_micros(F.col(time)) * MAX_PHASES + phase
-    dated_rows = {
-        f"_dated_{name}": Total(F.sum, ((phase == index) & F.col(time).isNotNull()).cast("long"))
-        for index, name in enumerate(phase_columns)
-    }
-    carried = {**totals, **dated_rows}
-    merged = [total.function(name).alias(name) for name, total in carried.items()]
-
-    # Spark sorts these groups by a prefix of the first key, so lead with one that tells them apart.
-    segment = ["_fingerprint", *keys]
-    ticks = rows.select(
-        F.xxhash64(*keys).alias("_fingerprint"),
-        *keys,
-        floor_to(epoch_seconds(time), HOUR).alias("_hour"),
-        tick.alias("_tick"),
-        *(total.value.alias(name) for name, total in carried.items()),
-    )
-    hours = (
-        ticks.groupBy(*segment, "_hour")
-        .agg(F.sort_array(F.collect_set("_tick")).alias("_ticks"), *merged)
-        .withColumns(
-            {name: _gaps("_ticks", "_ticks", index) for index, name in enumerate(phase_columns)}
-        )
+    totals = {"first_at": Total(F.min, F.col(time)), "last_at": Total(F.max, F.col(time)), **totals}
+    merged = [total.function(name).alias(name) for name, total in totals.items()]
+
+    # Spark sorts groups by a prefix of their first key, so lead with one that tells them apart.
+    segment = ["_fingerprint", *segments.keys]
+    spans = rows.select(
+        F.xxhash64(*segments.keys).alias("_fingerprint"),
+        *segments.keys,
+        phase.alias("_phase"),
+        *(total.value.alias(name) for name, total in totals.items()),
     )
-    segments = hours.groupBy(*segment).agg(
-        F.sort_array(F.collect_list(F.array_min("_ticks"))).alias("_starts"),
-        F.sort_array(F.collect_list(F.array_max("_ticks"))).alias("_ends"),
-        *(F.sum(name).alias(name) for name in phase_columns),
-        *merged,
+    if segments.split:
+        spans = _condense_hours(spans, segment, phase_columns, merged)
+
+    def seconds_in(index: int, name: str) -> Column:
+        lead_up = F.when(F.col("_phase") == index, F.col("_gap"))
+        return F.coalesce(lead_up + F.col(name), lead_up, name) if segments.split else lead_up
+
+    in_order = Window.partitionBy(*segment).orderBy("first_at", "_phase")
+    seconds = [F.sum(seconds_in(*entry)).alias(entry[1]) for entry in enumerate(phase_columns)]
+    return (
+        spans.withColumn("_gap", seconds_between(F.lag("last_at").over(in_order), "first_at"))
+        .groupBy(*segment)
+        .agg(*seconds, *merged)
+        .drop("_fingerprint")
     )
 
-    opening_phase = F.get("_starts", 0) % MAX_PHASES
-    seconds = [
-        F.when(
-            F.col(f"_dated_{name}") > (opening_phase == index).cast("long"),
-            F.col(name) + _gaps("_starts", "_ends", index),
-        ).alias(name)
-        for index, name in enumerate(phase_columns)
+
+def _condense_hours(
+    rows: DataFrame, segment: Sequence[str], phase_columns: Sequence[str], merged: Sequence[Column]
+) -> DataFrame:
+    """One row per segment and hour, with the phase that opens it and the seconds inside it."""
+    time, phase = F.col("first_at"), F.col("_phase")
+    ticks = rows.withColumns(
+        {
+            "_hour": floor_to(epoch_seconds(time), HOUR),
+            "_tick": ordinal_micros(time) * MAX_PHASES + phase,
+        }
+    )
+    dated_rows = [
+        F.count(F.when(phase == index, time)).alias(name) for index, name in enumerate(phase_columns)
     ]
-    return segments.select(*keys, *seconds, *totals)
+    hours = ticks.groupBy(*segment, "_hour").agg(
+        F.sort_array(F.collect_set("_tick")).alias("_ticks"), *dated_rows, *merged
+    )
+    inside = {
+        name: F.when(F.col(name) > (phase == index).cast("long"), _seconds_before("_ticks", index))
+        for index, name in enumerate(phase_columns)
+    }
+    return hours.withColumn("_phase", F.get("_ticks", 0) % MAX_PHASES).withColumns(inside)
 
 
-def _gaps(starts: str, ends: str, phase: int) -> Column:
-    """Seconds from the end of each span to the start of the next, where that is in ``phase``."""
+def _seconds_before(ticks: str, phase: int) -> Column:
+    """The seconds that lead up to the ticks of one phase, in a sorted array of ticks."""
     second = MAX_PHASES * MICROS_PER_SECOND
     return F.expr(
         f"""aggregate(
-            transform({starts}, (tick, i) -> if(
-                i > 0 AND tick % {MAX_PHASES} = {phase},
-                tick div {second} - {ends}[i - 1] div {second},
-                0L)),
+            sequence(0, size({ticks}) - 1),
             0L,
-            (total, gap) -> total + gap)"""
+            (total, i) -> if(
+                i > 0 AND {ticks}[i] % {MAX_PHASES} = {phase},
+                total + {ticks}[i] div {second} - {ticks}[i - 1] div {second},
+                total))"""
     )

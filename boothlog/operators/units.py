@@ -79,9 +79,9 @@ class Units:
         by = (F.col(time), F.col(position))
         return Ordering(self, by, blocks=(_minute(time), by[0], self.block_of(by[1])))
 
-    def by_instant(self, time: str, *tiebreak: str) -> Instants:
+    def by_instant(self, time: str, notice_no: Column | None = None) -> Instants:
         """Order by time, nulls first, such that rows with equal times see each other."""
-        return Instants(self, time, tiebreak)
+        return Instants(self, time, F.lit(None).cast("long") if notice_no is None else notice_no)
 
     def block_of(self, position: Column) -> Column:
         """The block in which a position falls if its unit is cut."""
@@ -125,32 +125,35 @@ class Ordering:
         return _finish(folded, folds).drop(*blocks)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Instants:
-    """An order in which each row sees all rows of its unit up to and including its own time."""
+    """An order in which each row sees all rows of its unit up to and including its own time.
+
+    Rows with a ``notice_no`` are notices: they hand values to the other rows, as the right side of
+    an as-of join would, and are left out of the result. Of those at one time, the one with the
+    greatest number is the latest.
+    """
 
     units: Units
     time: str
-    tiebreak: tuple[str, ...]
+    notice_no: Column
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold. Of values at one time, the greatest tiebreak is the latest."""
+        """Add one column per fold to the rows that are not notices."""
         if not all(fold.inclusive for fold in folds.values()):
             raise ValueError("rows with equal times have no order, so every fold must be inclusive")
-        keys, position = self.units.keys, F.struct(self.time, *self.tiebreak)
-        collapsed = {name: fold.collapse(fold.value, position) for name, fold in folds.items()}
-        if not self.units.split:
-            so_far = Window.partitionBy(*keys).orderBy(self.time)
-            results = {name: value.over(so_far) for name, value in collapsed.items()}
-            return _finish(rows.withColumns(results), folds)
-
-        instants = (
-            rows.groupBy(*keys, self.time)
-            .agg(*(value.alias(name) for name, value in collapsed.items()))
-            .withColumn("_minute", _minute(self.time))
-        )
-        folded = _fold_blocks(instants, keys, ["_minute"], [F.col(self.time)], folds)
-        return _finish(join_nulls_equal(rows, folded.drop("_minute"), [*keys, self.time]), folds)
+        keys, time, notice_no = self.units.keys, F.col(self.time), F.col("_notice_no")
+        values = {name: fold.value for name, fold in folds.items()}
+        inputs = rows.withColumns({"_notice_no": self.notice_no, **values})
+        if self.units.split:
+            instants = inputs.groupBy(*keys, time, _minute(self.time).alias("_minute")).agg(
+                *(fold.collapse(F.col(name), notice_no).alias(name) for name, fold in folds.items())
+            )
+            states = _fold_blocks(instants, keys, ["_minute"], [time], folds).drop("_minute")
+            folded = join_nulls_equal(inputs.drop(*folds), states, [*keys, self.time])
+        else:
+            folded = _advance(inputs, keys, [time, notice_no.asc_nulls_last()], folds)
+        return _finish(folded.where(notice_no.isNull()), folds).drop("_notice_no")
 
 
 def _minute(time: str) -> Column:

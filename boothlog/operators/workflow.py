@@ -30,39 +30,40 @@ class Workflow:
     attempts: Sequence[str]
     failures: Sequence[str]
 
-    def cut(self, events: DataFrame, unit: Sequence[str], name: str = "segment_no") -> DataFrame:
-        """Keep the procedure's events and number each unit's runs of it from 0, by time."""
+    def measure(self, events: DataFrame, unit: Sequence[str]) -> DataFrame:
+        """Number each unit's runs of the procedure from 0 in ``segment_no``, and summarise them.
+
+        For units of ordinary size, the cut and the summary share one shuffle.
+        """
         message = F.col(self.message)
-        number = {name: segment_closed_by(message == self.end_marker)}
 
         def plan(rows: DataFrame, units: Units) -> DataFrame:
-            return units.by_instant(self.time).scan(rows, **number)
+            numbered = units.by_instant(self.time).scan(
+                rows, segment_no=segment_closed_by(message == self.end_marker)
+            )
+            return self.summarise(numbered, units.within("segment_no"))
 
         known = [text for messages in self.phases.values() for text in messages]
         return for_each_unit(events.where(message.isin(known)), unit, plan)
 
-    def summarise(
-        self, rows: DataFrame, keys: Sequence[str], attributes: Sequence[str] = ()
-    ) -> DataFrame:
+    def summarise(self, rows: DataFrame, runs: Units, attributes: Sequence[str] = ()) -> DataFrame:
         """One row per run of the procedure, given its events.
 
-        Columns: ``keys``, ``attempts``, ``success`` (null without attempts), the seconds of each
-        phase, ``seconds_total`` (null if a phase is), ``first_at``, ``last_at``, and the earliest
-        non-null value of each attribute.
+        Columns: the keys of ``runs``, ``attempts``, ``success`` (null without attempts), the
+        seconds of each phase, ``seconds_total`` (null if a phase is), ``first_at``, ``last_at``,
+        and the earliest non-null value of each attribute.
         """
-        message, time = F.col(self.message), F.col(self.time)
+        message = F.col(self.message)
         totals = {
             "attempts": Total(F.sum, message.isin(*self.attempts).cast("long")),
             "failed": Total(F.max, message.isin(*self.failures)),
-            "first_at": Total(F.min, time),
-            "last_at": Total(F.max, time),
         }
         for name in attributes:
-            totals[name] = Total(F.min, F.when(F.col(name).isNotNull(), F.struct(time, name)))
+            totals[name] = Total(F.min, F.when(F.isnotnull(name), F.struct(self.time, name)))
 
         phase = classify(message, dict(enumerate(self.phases.values())))
-        return time_phases(rows, keys, self.time, phase, list(self.phases), totals).select(
-            *keys,
+        return time_phases(rows, runs, self.time, phase, list(self.phases), totals).select(
+            *runs.keys,
             "attempts",
             F.when(F.col("attempts") > 0, ~F.col("failed")).alias("success"),
             *self.phases,

@@ -78,6 +78,16 @@ def step_name() -> Column:
     return classify(F.col("operation"), rules)
 
 
+def message_of(step: Column) -> Column:
+    """The inverse of :func:`step_name`."""
+    return classify(step, {message: [name] for name, message in vocabulary.STEP_MESSAGES.items()})
+
+
+def at_step(*steps: str) -> Column:
+    """Whether a row's ``step`` is one of these."""
+    return F.col("step").isin(*steps)
+
+
 def switches_to_battery() -> Column:
     """True on a switch to the battery, false on a switch to the mains, null on other lines."""
     message = F.col("operation")

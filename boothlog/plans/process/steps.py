@@ -10,8 +10,8 @@ from boothlog.functions.clock import seconds_between
 from boothlog.functions.text import any_of, empty_as_null
 from boothlog.operators.folds import previous
 from boothlog.operators.units import Units
-from boothlog.plans.logs import for_each_log, per_log, says
-from boothlog.plans.votes.file_order import at_step, vote_steps, with_closed_flag
+from boothlog.plans.logs import at_step, for_each_log, per_log, says
+from boothlog.plans.votes.file_order import vote_steps, with_closed_flag
 from boothlog.sources.scratch import stage
 
 # The steps that may come right before each step. A terminal may return to AWAIT at any time.

@@ -9,6 +9,7 @@ from boothlog.operators.folds import latest, previous, running_max
 from boothlog.operators.segments import segment_closed_by
 from boothlog.operators.units import Units
 from boothlog.plans.logs import (
+    at_step,
     in_election_application,
     is_counted_vote,
     is_error,
@@ -17,7 +18,6 @@ from boothlog.plans.logs import (
     step_name,
     switches_to_battery,
 )
-from boothlog.plans.votes.file_order import at_step
 
 
 @per_log

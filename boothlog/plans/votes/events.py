@@ -20,4 +20,4 @@ PURCHASE = Workflow(
 
 def event_segment_statistics(events: DataFrame) -> DataFrame:
     """One row per user and stretch up to a purchase, the open last one included."""
-    return PURCHASE.summarise(PURCHASE.cut(events, ["user_id"]), ["user_id", "segment_no"])
+    return PURCHASE.measure(events, ["user_id"])

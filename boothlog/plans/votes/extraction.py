@@ -8,34 +8,56 @@ from boothlog.functions.text import empty_as_null, mentions_any
 from boothlog.operators.folds import latest
 from boothlog.operators.segments import segment_closed_by, segment_opened_by
 from boothlog.operators.units import Units, for_each_unit
-from boothlog.plans.logs import in_election_application, is_vote_message, per_log, says
+from boothlog.plans.logs import (
+    at_step,
+    in_election_application,
+    is_vote_message,
+    message_of,
+    per_log,
+    says,
+    step_name,
+)
 from boothlog.vocabulary import ANNOUNCEMENTS
 
 ANNOUNCED_SECTION = ("turno", "uf", "zona", "secao")
 
 
 @per_log
-def extract_votes(log: DataFrame, logs: Units) -> DataFrame:
+def extract_votes(log: DataFrame, logs: Units, strict: bool = False) -> DataFrame:
     """The vote messages of a typed log, each with its vote's number and the metadata in force.
 
-    A completion message closes its vote, and votes count from 0 in each log. Rows of the same
-    second see each other: one that ties with a completion already belongs to the next vote. The
-    round is the announced one, not the directory's, because one log can span both rounds.
+    A completion message closes its vote, and votes count from 0 in each log. The round is the
+    announced one, not the directory's, because one log can span both rounds.
+
+    By default rows of the same second see each other, so one that ties with a completion already
+    belongs to the next vote, and a message that only looks like an announcement blanks its value.
+    With ``strict``, line numbers break ties, repeated rows count once and look-alikes are ignored.
     """
-    message = F.col("operation")
-    relevant = log.where(
+    message, logs = F.col("operation"), logs.within("uf")
+    # Only the short name of a step and the announced values are shuffled, not the messages.
+    lines = log.where(
         in_election_application() & (is_vote_message() | mentions_any(message, ANNOUNCEMENTS))
-    ).select("log_file_name", "uf", "line_no", "datetime", "operation")
-
-    clock_order = logs.within("uf").by_instant("datetime", "line_no")
-    tagged = clock_order.scan(
-        relevant,
-        vote_local_id=segment_closed_by(says("DONE")),
-        **{tag.name: latest(tag.announced(message)) for tag in ANNOUNCEMENTS},
+    ).select(
+        *("log_file_name", "uf", "line_no", "datetime"),
+        step_name().alias("step"),
+        *(
+            (tag.stated(message) if strict else tag.announced(message)).alias(tag.name)
+            for tag in ANNOUNCEMENTS
+        ),
     )
+    folds = {tag.name: latest(F.col(tag.name)) for tag in ANNOUNCEMENTS}
+    folds["vote_local_id"] = segment_closed_by(at_step("DONE"))
+    if strict:
+        order = logs.by_time("datetime", "line_no")
+        votes = order.scan(order.distinct(lines), **folds).where(F.isnotnull("step"))
+    else:
+        announcement_no = F.when(F.isnull("step"), F.col("line_no"))
+        votes = logs.by_instant("datetime", announcement_no).scan(lines, **folds)
+
     # Round and zone become folder names, which cannot hold an empty value.
-    folder_values = {name: empty_as_null(name) for name in ("turno", "zona")}
-    return tagged.where(is_vote_message()).withColumns(folder_values).select(*schemas.VOTES.names)
+    restored = {name: empty_as_null(name) for name in ("turno", "zona")}
+    restored["operation"] = message_of(F.col("step"))
+    return votes.withColumns(restored).select(*schemas.VOTES.names)
 
 
 @per_log

@@ -8,16 +8,17 @@ from boothlog.functions.text import mentions_any
 from boothlog.operators.folds import latest, previous
 from boothlog.operators.segments import segment_closed_by
 from boothlog.operators.units import Units
-from boothlog.plans.logs import in_election_application, is_vote_message, per_log, step_name
+from boothlog.plans.logs import (
+    at_step,
+    in_election_application,
+    is_vote_message,
+    per_log,
+    step_name,
+)
 from boothlog.plans.votes.extraction import ANNOUNCED_SECTION
 from boothlog.vocabulary import ANNOUNCEMENTS, ATTEMPT_STEPS
 
 
-def at_step(*steps: str) -> Column:
-    """Whether a row's ``step`` is one of these."""
-    return F.col("step").isin(*steps)
-
-
 @per_log
 def vote_steps(log: DataFrame, logs: Units, with_section: bool = False) -> DataFrame:
     """Each step of each vote once, with ``vote_no`` and the step before it.

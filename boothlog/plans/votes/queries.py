@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boothlog.plans.logs import for_each_log
-from boothlog.plans.votes import events, extraction, file_order, marking
+from boothlog.plans.votes import events, extraction, file_order, marking, statistics
 from boothlog.sources.scratch import stage
 from boothlog.sources.tables import read_log, read_table
 
@@ -31,6 +31,11 @@ def vote_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_order.vote_timeline(read_log(spark, data_dir))
 
 
+def vote_statistics_by_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-vote statistics that neither tied seconds nor a section's other files can distort."""
+    return statistics.vote_statistics_by_log(read_log(spark, data_dir))
+
+
 def event_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's phase and the seconds since the line before it."""
     return marking.event_deltas(read_log(spark, data_dir))

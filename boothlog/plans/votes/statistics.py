@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boothlog import schemas
+from boothlog.operators.units import Units, for_each_unit
 from boothlog.operators.workflow import Workflow
-from boothlog.plans.logs import PHASE_MESSAGES
+from boothlog.plans.logs import PHASE_MESSAGES, per_log
+from boothlog.plans.votes.extraction import extract_votes
 from boothlog.vocabulary import ATTEMPT_STEPS, STEP_MESSAGES
 
 STATE_KEY = ("NR_TURNO", "SG_UF")
@@ -46,16 +48,38 @@ def with_vote_key(votes: DataFrame) -> DataFrame:
     )
 
 
-def vote_statistics(votes: DataFrame) -> DataFrame:
+def vote_statistics(votes: DataFrame, stored: bool = False) -> DataFrame:
     """Sum up extracted rows by round, section and vote number, unfinished votes included.
 
     The file is not part of the key, so the first round, which a second-round file repeats, yields
     each vote once. A manual identification counts as an attempt and as a failure. A number that
     does not fit its column is null.
+
+    Any number of files can feed one section, so every vote is condensed before it is sorted. If
+    the rows are ``stored``, it is cheaper to count them first and condense only large sections.
     """
-    summary = VOTING.summarise(with_vote_key(votes), VOTE_KEY, ["modelo_urna", "municipio"])
+    keyed = with_vote_key(votes)
+    if stored:
+        return for_each_unit(keyed, SECTION_KEY, _summarise)
+    return _summarise(keyed, Units(SECTION_KEY, split=True))
+
+
+@per_log
+def vote_statistics_by_log(log: DataFrame, logs: Units) -> DataFrame:
+    """The statistics of each log's own votes, from the strict cut of a typed log.
+
+    With ``log_file_name`` in the key, the votes of a section's spare terminal no longer merge with
+    those of its first, and logs of ordinary size are cut and summed up in a single shuffle.
+    """
+    votes = with_vote_key(extract_votes(log, logs, strict=True))
+    return _summarise(votes, logs.within(*SECTION_KEY))
+
+
+def _summarise(votes: DataFrame, sections: Units) -> DataFrame:
+    summary = VOTING.summarise(votes, sections.within("NR_SEQ_VOTO"), ["modelo_urna", "municipio"])
     return summary.withColumnsRenamed(_PUBLISHED_NAMES).select(
-        *(F.col(field.name).try_cast(field.dataType) for field in schemas.VOTE_STATISTICS)
+        *(key for key in sections.keys if key not in SECTION_KEY),
+        *(F.col(field.name).try_cast(field.dataType) for field in schemas.VOTE_STATISTICS),
     )
 
 

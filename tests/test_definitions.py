@@ -32,6 +32,8 @@ ORDERED = (
     "segment_in_file_order",
     "step_transitions",
     "vote_path_variants",
+    "vote_statistics",
+    "vote_statistics_by_log",
     "vote_timeline",
 )
 
