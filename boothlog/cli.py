@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from boothlog.catalog import all_queries
 from boothlog.jobs import exports, inspection, stages, updates
 from boothlog.plans.quality.profiles import statistics_profile
-from boothlog.session import STREAMING_SETTINGS, session_builder
+from boothlog.session import session_builder
 from boothlog.sources.datasets import STATISTICS, VOTES
 from boothlog.sources.delivery import is_packed, read_files
 from boothlog.sources.tables import TABLE_SCHEMAS
@@ -42,8 +42,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     if spark is None:
-        builder = session_builder(f"boothlog {args.command}")
-        spark = builder.config(map=STREAMING_SETTINGS).getOrCreate()
+        spark = session_builder(f"boothlog {args.command}").getOrCreate()
     return int(args.run(spark, args) or 0)
 
 
@@ -69,7 +68,7 @@ def _convert(spark: SparkSession, args: Arguments) -> bool:
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Stage 2: cut the typed log into votes."""
-    stages.write_votes(spark, args.typed_log, args.votes)
+    stages.write_votes(spark, args.typed_log, args.votes, args.strict, args.repair)
 
 
 def _statistics(spark: SparkSession, args: Arguments) -> None:
@@ -191,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("convert", _convert, "delivery", "typed_log")
-    add("extract", _extract, "typed_log", "votes")
+    extract = add("extract", _extract, "typed_log", "votes")
+    extract.add_argument("--strict", action="store_true", help="break ties by line number")
+    extract.add_argument("--repair", action="store_true", help="restore garbled accents first")
     add("statistics", _statistics, "votes", "statistics")
     run = add("run", _run, "delivery", "output")
     run.add_argument("--resume", action="store_true", help="skip what the last run completed")

@@ -45,13 +45,22 @@ def classify(
     value: Column, rules: Mapping[str | int, Iterable[str]], default: str | int | None = None
 ) -> Column:
     """The label of the first rule that lists the value, else ``default``."""
-    (label, members), *others = rules.items()
-    case = F.when(value.isin(*members), label)
-    for label, members in others:
-        case = case.when(value.isin(*members), label)
-    return case.otherwise(default)
+    labels = {member: label for label, members in reversed(rules.items()) for member in members}
+    table = F.create_map(*(F.lit(part) for entry in labels.items() for part in entry))
+    label = F.try_element_at(table, value)
+    return label if default is None else F.coalesce(label, F.lit(default))
 
 
 def mask_numbers(message: Column | str) -> Column:
     """The message with each run of digits replaced by ``#``."""
     return F.regexp_replace(message, "[0-9]+", "#")
+
+
+def repair_accents(text: Column) -> Column:
+    """Undo the reading of UTF-8 as ISO-8859-1, which turns each accented letter into two signs.
+
+    Text whose ISO-8859-1 bytes are not valid UTF-8 was read correctly, and stays as it is.
+    """
+    is_suspect = (text.contains("Ã") | text.contains("Â")) & ~text.rlike(r"[^\x00-\xFF]")
+    reread = F.try_validate_utf8(F.encode(F.when(is_suspect, text), "ISO-8859-1").cast("string"))
+    return F.coalesce(reread, text)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boothlog.functions.clock import epoch_seconds
 from boothlog.jobs import exports, inspection, stages, updates
 from boothlog.plans.votes.derived import derive_statistics, derive_votes
 from boothlog.sources.datasets import (
@@ -16,8 +17,6 @@ from boothlog.sources.scratch import new_folder
 from boothlog.sources.tables import read_log, read_table, table_path
 from boothlog.sources.unpack import can_unpack_to, unpack_logs
 
-REPORT_LOADS = 2
-
 
 def convert_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered text files as a typed log, written by round and state."""
@@ -60,12 +59,13 @@ def refresh_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_official_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored current turnout, after all reports have been upserted in several loads."""
+    """The stored current turnout, backfilled in two loads: the newer reports, then the older."""
     reports = read_table(spark, data_dir, "official_counts")
+    published = epoch_seconds("published_at")
+    midway = reports.agg(F.zeroifnull(F.avg(published))).first()[0]
     table = updates.OfficialCounts(spark, new_folder(spark, "official-counts"))
-    load_no = F.pmod(F.xxhash64("report_id"), F.lit(REPORT_LOADS))
-    for number in range(REPORT_LOADS):
-        table.load(reports.where(load_no == number))
+    table.load(reports.where(published >= midway))
+    table.load(reports.where(published < midway))
     return table.read()
 
 

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from boothlog.plans.quality.losses import repair_garbled_logs
 from boothlog.plans.votes.extraction import extract_votes
 from boothlog.plans.votes.statistics import vote_statistics
 from boothlog.sources import folders
@@ -39,9 +40,10 @@ def convert_delivery(spark: SparkSession, delivery: str, typed_dir: str) -> Conv
     """
 
     def convert(lines: DataFrame, directories: Collection[str]) -> None:
-        TYPED_LOG.replace_partitions(
-            typed_rows(lines), typed_dir, lambda part: f"{part['turno']}_{part['uf']}" in directories
-        )
+        def is_delivered(partition: dict[str, str]) -> bool:
+            return f"{partition['turno']}_{partition['uf']}" in directories
+
+        TYPED_LOG.replace_partitions(typed_rows(lines), typed_dir, is_delivered)
 
     directories = list_directories(spark, delivery)
     try:
@@ -63,9 +65,17 @@ def convert_delivery(spark: SparkSession, delivery: str, typed_dir: str) -> Conv
     return outcome
 
 
-def write_votes(spark: SparkSession, typed_dir: str, votes_dir: str) -> None:
-    """Cut the typed log into votes, and write them by round, state and zone."""
-    VOTES.write(extract_votes(TYPED_LOG.read(spark, typed_dir)), votes_dir)
+def write_votes(
+    spark: SparkSession, typed_dir: str, votes_dir: str, strict: bool = False, repair: bool = False
+) -> None:
+    """Cut the typed log into votes, and write them by round, state and zone.
+
+    ``strict`` is passed on to the cut. ``repair`` first restores the accents of UTF-8 files.
+    """
+    log = TYPED_LOG.read(spark, typed_dir)
+    if repair:
+        log = repair_garbled_logs(log)
+    VOTES.write(extract_votes(log, strict=strict), votes_dir)
 
 
 def write_statistics(spark: SparkSession, votes_dir: str, statistics_dir: str) -> None:

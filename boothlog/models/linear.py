@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boothlog.models.fitting import fit_side_by_side
+
 # With fewer examples than this, or fewer of one outcome, a constant is the better model.
 MIN_EXAMPLES = 5
 
@@ -50,7 +52,9 @@ def cross_fitted(
 ) -> Column:
     """Each row's prediction by a model that was fitted without any row of its group."""
     fold = F.pmod(F.xxhash64(*group), F.lit(folds))
-    return F.coalesce(*(F.when(fold == n, fit(examples.where(fold != n))) for n in range(folds)))
+    trainings = [examples.where(fold != number) for number in range(folds)]
+    predictions = fit_side_by_side(examples.sparkSession, fit, trainings)
+    return F.get(F.array(*predictions), fold.cast("int"))
 
 
 def log_odds(hits: Column, trials: Column) -> Column:

@@ -62,12 +62,16 @@ def discover_message_templates(log: DataFrame) -> DataFrame:
 
 
 def parse_messages(log: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each line's template and ``fields``; both null if :func:`learn_templates` never saw its like."""
+    """Each line's template and ``fields``; both null if its shape is not among the templates.
+
+    Each distinct message is parsed once, however many lines hold it.
+    """
     lines = log.where(F.isnotnull("operation")).select("log_file_name", "line_no", "operation")
-    shaped = lines.distinct().withColumn("shape", _shape(F.col("operation")))
-    return shaped.join(templates, "shape", "left").select(
-        "log_file_name", "line_no", "template", _fields(F.col("operation")).alias("fields")
+    messages = lines.select("operation").distinct().withColumn("shape", _shape(F.col("operation")))
+    parsed = messages.join(templates, "shape", "left").select(
+        "operation", "template", _fields(F.col("operation")).alias("fields")
     )
+    return lines.distinct().join(stage(parsed, "messages"), "operation", "left").drop("operation")
 
 
 def _shape(message: Column) -> Column:

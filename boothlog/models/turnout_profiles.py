@@ -6,6 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boothlog.models.fitting import fit_side_by_side
 from boothlog.sources.scratch import stage
 
 # The parts of the day, each with its first and last local hour.
@@ -42,7 +43,8 @@ def cluster_turnout_profiles(
         return profiles.withColumn("cluster_no", F.lit(0))
 
     points = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features").transform(profiles)
-    fits = (KMeans(k=clusters, maxIter=100, seed=seed + n).fit(points) for n in range(restarts))
+    starts = [KMeans(k=clusters, maxIter=100, seed=seed + n) for n in range(restarts)]
+    fits = fit_side_by_side(points.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda model: model.summary.trainingCost)
     centres = sorted(best.clusterCenters(), key=lambda shares: shares @ np.arange(len(shares)))
 

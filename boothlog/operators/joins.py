@@ -1,10 +1,17 @@
 """Joins on keys that may be null or hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boothlog.session import shuffle_partitions
+from boothlog.sources.scratch import stage
+
+# This many neighbouring rows share a salt, so that a small group needs only one or two.
+_ROWS_PER_SALT = 4_096
+_SALTS_PER_TASK = 16
+
 
 def join_nulls_equal(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,3 +25,26 @@ def join_nulls_equal(
     renamed = {key: f"_other_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def join_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    refine: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+) -> DataFrame:
+    """Give each row the aggregates of its group, even if one group holds all the rows.
+
+    The join is salted, and a group's totals are copied once for each salt that its rows drew.
+    ``refine`` may change the totals, one row per group, before they are joined. The rows are
+    stored with their salts, so a task that is run again sees the same ones.
+    """
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(_ROWS_PER_SALT))
+    salted = stage(rows.withColumn("_salt", F.pmod(F.xxhash64(run), F.lit(salts))), "salted")
+    groups = salted.groupBy(*keys).agg(
+        *(total.alias(name) for name, total in aggregates.items()),
+        F.collect_set("_salt").alias("_salt"),
+    )
+    copies = refine(groups).withColumn("_salt", F.explode("_salt"))
+    return join_nulls_equal(salted.drop(*aggregates), copies, [*keys, "_salt"], "left").drop("_salt")

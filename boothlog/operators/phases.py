@@ -9,10 +9,9 @@ distinct (time, phase) ticks. Such sets combine on the map side, and with a cloc
 none exceeds 3,600 entries per phase. The window then only adds the gaps between the spans.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boothlog.functions.clock import (
@@ -27,91 +26,83 @@ from boothlog.operators.units import Units
 
 # A tick is one number, microseconds * MAX_PHASES + phase, so ticks sort by time and then phase.
 MAX_PHASES = 16
-
-
-class Total(NamedTuple):
-    """A per-segment aggregate whose function can be applied to its own results: sum, min or max."""
-
-    function: Callable[[str], Column]
-    value: Column
+_TICKS_PER_SECOND = MAX_PHASES * MICROS_PER_SECOND
 
 
 def time_phases(
     rows: DataFrame,
     segments: Units,
     time: str,
-    phase: Column,
     phase_columns: Sequence[str],
-    totals: Mapping[str, Total],
+    totals: Mapping[str, str],
 ) -> DataFrame:
     """Per segment: its keys, the seconds of each phase, ``first_at``, ``last_at`` and ``totals``.
 
-    ``phase`` is each row's index into ``phase_columns``, and orders rows of equal time. A phase's
-    seconds are null unless one of its dated rows follows another dated row.
+    A row's ``phase_no`` is its index into ``phase_columns``, and orders rows of equal time. A
+    phase's seconds are null unless one of its dated rows follows another dated row. ``totals``
+    maps columns to a function that can be applied to its own results: sum, min or max.
     """
     if len(phase_columns) > MAX_PHASES:
         raise ValueError(f"at most {MAX_PHASES} phases are supported")
-    totals = {"first_at": Total(F.min, F.col(time)), "last_at": Total(F.max, F.col(time)), **totals}
-    merged = [total.function(name).alias(name) for name, total in totals.items()]
+    totals = {"first_at": "min", "last_at": "max", **totals}
+    merged = [f"{function}(`{name}`) AS `{name}`" for name, function in totals.items()]
 
     # Spark sorts groups by a prefix of their first key, so lead with one that tells them apart.
     segment = ["_fingerprint", *segments.keys]
-    spans = rows.select(
-        F.xxhash64(*segments.keys).alias("_fingerprint"),
-        *segments.keys,
-        phase.alias("_phase"),
-        *(total.value.alias(name) for name, total in totals.items()),
+    moment = F.col(time)
+    spans = rows.withColumns(
+        {"_fingerprint": F.xxhash64(*segments.keys), "first_at": moment, "last_at": moment}
     )
     if segments.split:
-        spans = _condense_hours(spans, segment, phase_columns, merged)
+        spans = _condense_hours(spans, segment, len(phase_columns), merged)
 
-    def seconds_in(index: int, name: str) -> Column:
-        lead_up = F.when(F.col("_phase") == index, F.col("_gap"))
-        return F.coalesce(lead_up + F.col(name), lead_up, name) if segments.split else lead_up
+    seconds = []
+    for number, name in enumerate(phase_columns):
+        share = f"if(phase_no = {number}, _gap, NULL)"
+        if segments.split:
+            share = f"coalesce({share} + _inside{number}, {share}, _inside{number})"
+        seconds.append(f"sum({share}) AS `{name}`")
 
-    in_order = Window.partitionBy(*segment).orderBy("first_at", "_phase")
-    seconds = [F.sum(seconds_in(*entry)).alias(entry[1]) for entry in enumerate(phase_columns)]
+    in_order = Window.partitionBy(*segment).orderBy("first_at", "phase_no")
     return (
         spans.withColumn("_gap", seconds_between(F.lag("last_at").over(in_order), "first_at"))
         .groupBy(*segment)
-        .agg(*seconds, *merged)
+        .agg(*map(F.expr, seconds + merged))
         .drop("_fingerprint")
     )
 
 
 def _condense_hours(
-    rows: DataFrame, segment: Sequence[str], phase_columns: Sequence[str], merged: Sequence[Column]
+    rows: DataFrame, segment: Sequence[str], phases: int, merged: Sequence[str]
 ) -> DataFrame:
     """One row per segment and hour, with the phase that opens it and the seconds inside it."""
-    time, phase = F.col("first_at"), F.col("_phase")
     ticks = rows.withColumns(
         {
-            "_hour": floor_to(epoch_seconds(time), HOUR),
-            "_tick": ordinal_micros(time) * MAX_PHASES + phase,
+            "_hour": floor_to(epoch_seconds("first_at"), HOUR),
+            "_micros": ordinal_micros(F.col("first_at")),
         }
     )
-    dated_rows = [
-        F.count(F.when(phase == index, time)).alias(name) for index, name in enumerate(phase_columns)
+    aggregates = [
+        f"sort_array(collect_set(_micros * {MAX_PHASES} + phase_no)) AS _ticks",
+        *(f"count_if(phase_no = {n} AND first_at IS NOT NULL) AS _rows{n}" for n in range(phases)),
+        *merged,
     ]
-    hours = ticks.groupBy(*segment, "_hour").agg(
-        F.sort_array(F.collect_set("_tick")).alias("_ticks"), *dated_rows, *merged
+    return (
+        ticks.groupBy(*segment, "_hour")
+        .agg(*map(F.expr, aggregates))
+        .selectExpr("*", f"get(_ticks, 0) % {MAX_PHASES} AS phase_no")
+        .selectExpr("*", *map(_seconds_inside, range(phases)))
     )
-    inside = {
-        name: F.when(F.col(name) > (phase == index).cast("long"), _seconds_before("_ticks", index))
-        for index, name in enumerate(phase_columns)
-    }
-    return hours.withColumn("_phase", F.get("_ticks", 0) % MAX_PHASES).withColumns(inside)
-
-
-def _seconds_before(ticks: str, phase: int) -> Column:
-    """The seconds that lead up to the ticks of one phase, in a sorted array of ticks."""
-    second = MAX_PHASES * MICROS_PER_SECOND
-    return F.expr(
-        f"""aggregate(
-            sequence(0, size({ticks}) - 1),
+
+
+def _seconds_inside(phase: int) -> str:
+    """The seconds that lead up to a phase's ticks; null if none of its rows follows another row."""
+    return f"""
+        CASE WHEN _rows{phase} > if(phase_no = {phase}, 1, 0) THEN aggregate(
+            sequence(0, size(_ticks) - 1),
             0L,
             (total, i) -> if(
-                i > 0 AND {ticks}[i] % {MAX_PHASES} = {phase},
-                total + {ticks}[i] div {second} - {ticks}[i - 1] div {second},
-                total))"""
-    )
+                i > 0 AND _ticks[i] % {MAX_PHASES} = {phase},
+                total + _ticks[i] div {_TICKS_PER_SECOND} - _ticks[i - 1] div {_TICKS_PER_SECOND},
+                total))
+        END AS _inside{phase}"""

@@ -8,7 +8,8 @@ first and builds the plan twice over:
 * long units are cut into blocks. Each block is collapsed to one row, those rows are folded, and
   the outcome is put in front of each block as its starting state.
 
-Both ways give the same rows.
+Both ways give the same rows. The second reads its input twice, so each of its steps first stores
+that input in the shared folder; otherwise the work would double with every step of a chain.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 from boothlog.functions.clock import MINUTE, epoch_seconds, floor_to
 from boothlog.operators.folds import Fold, previous
-from boothlog.operators.joins import join_nulls_equal
+from boothlog.operators.joins import join_group_totals
+from boothlog.session import shuffle_partitions
+from boothlog.sources.scratch import stage
 
 MAX_WINDOW_ROWS_SETTING = "spark.boothlog.maxWindowRows"
 DEFAULT_MAX_WINDOW_ROWS = 100_000
@@ -46,14 +49,18 @@ def for_each_unit(
     whole = Units(tuple(keys), split=False, block_rows=max_rows)
     split = replace(whole, split=True)
 
-    fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint.alias("unit")).count().where(F.col("count") > max_rows)
-    long_units = [row.unit for row in sizes.orderBy("unit").take(MAX_LISTED_UNITS + 1)]
-    if not long_units:
+    fingerprint, first_key = F.xxhash64(*keys), F.col(keys[0])
+    too_long = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
+    listed = too_long.orderBy(fingerprint).select(fingerprint, first_key).take(MAX_LISTED_UNITS + 1)
+    if not listed:
         return plan(rows, whole)
-    if len(long_units) > MAX_LISTED_UNITS:
+    if len(listed) > MAX_LISTED_UNITS:
         return plan(rows, split)
-    is_long = fingerprint.isin(long_units)
+
+    # Unlike the fingerprint, the test of the first key reaches the scan and skips most of it.
+    fingerprints, values = zip(*listed)
+    is_listed = first_key.isNull() | first_key.isin(list(set(values) - {None}))
+    is_long = fingerprint.isin(*fingerprints) & is_listed
     return plan(rows.where(~is_long), whole).unionByName(plan(rows.where(is_long), split))
 
 
@@ -69,6 +76,10 @@ class Units:
         """Finer units inside these."""
         return replace(self, keys=(*self.keys, *keys))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by unit now, so that work on finer units of different kinds can share that."""
+        return rows if self.split else rows.repartition(*self.keys)
+
     def by_position(self, position: str, backward: bool = False) -> Ordering:
         """Order by a whole number that no two rows of a unit share, copies apart."""
         place = F.bitwise_not(position) if backward else F.col(position)
@@ -89,11 +100,10 @@ class Units:
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of the whole unit to each of its rows."""
-        if not self.split:
-            unit = Window.partitionBy(*self.keys)
-            return rows.withColumns({name: total.over(unit) for name, total in aggregates.items()})
-        totals = [total.alias(name) for name, total in aggregates.items()]
-        return join_nulls_equal(rows, rows.groupBy(*self.keys).agg(*totals), self.keys)
+        if self.split:
+            return join_group_totals(rows, self.keys, aggregates)
+        unit = Window.partitionBy(*self.keys)
+        return rows.withColumns({name: total.over(unit) for name, total in aggregates.items()})
 
 
 @dataclass(frozen=True, eq=False)
@@ -118,9 +128,10 @@ class Ordering:
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold."""
-        cuts = self.blocks if self.units.split else ()
-        blocks = {f"_block{level}": block for level, block in enumerate(cuts)}
-        inputs = rows.withColumns(blocks | {name: fold.value for name, fold in folds.items()})
+        inputs, blocks = rows.withColumns({name: fold.value for name, fold in folds.items()}), {}
+        if self.units.split:
+            blocks = {f"_block{level}": block for level, block in enumerate(self.blocks)}
+            inputs = stage(inputs, "long-units").withColumns(blocks)
         folded = _fold_blocks(inputs, self.units.keys, list(blocks), self.by, folds)
         return _finish(folded, folds).drop(*blocks)
 
@@ -145,12 +156,15 @@ class Instants:
         keys, time, notice_no = self.units.keys, F.col(self.time), F.col("_notice_no")
         values = {name: fold.value for name, fold in folds.items()}
         inputs = rows.withColumns({"_notice_no": self.notice_no, **values})
+
+        def fold_instants(instants: DataFrame) -> DataFrame:
+            minutes = instants.withColumn("_minute", _minute(self.time))
+            return _fold_blocks(minutes, keys, ["_minute"], [time], folds).drop("_minute")
+
         if self.units.split:
-            instants = inputs.groupBy(*keys, time, _minute(self.time).alias("_minute")).agg(
-                *(fold.collapse(F.col(name), notice_no).alias(name) for name, fold in folds.items())
-            )
-            states = _fold_blocks(instants, keys, ["_minute"], [time], folds).drop("_minute")
-            folded = join_nulls_equal(inputs.drop(*folds), states, [*keys, self.time])
+            # A stuck clock puts any number of rows in one instant, which only a join can spread.
+            effects = {name: fold.collapse(F.col(name), notice_no) for name, fold in folds.items()}
+            folded = join_group_totals(inputs, [*keys, self.time], effects, fold_instants)
         else:
             folded = _advance(inputs, keys, [time, notice_no.asc_nulls_last()], folds)
         return _finish(folded.where(notice_no.isNull()), folds).drop("_notice_no")
@@ -175,15 +189,19 @@ def _fold_blocks(
     if not blocks:
         return _advance(rows, keys, by, folds)
 
+    # Inside a struct, a null is a position like any other; on its own it would be skipped.
+    position = F.struct(*by)
     summaries = rows.groupBy(*keys, *blocks).agg(
-        *(fold.collapse(F.col(name), F.struct(*by)).alias(name) for name, fold in folds.items())
+        *(fold.collapse(F.col(name), position).alias(name) for name, fold in folds.items())
     )
     before_block = {name: replace(fold, inclusive=False) for name, fold in folds.items()}
     starts = _fold_blocks(summaries, keys, blocks[:-1], [F.col(blocks[-1])], before_block)
     seeded = rows.withColumn("_is_row", F.lit(True)).unionByName(
         starts.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
-    folded = _advance(seeded, [*keys, *blocks], [F.col("_is_row"), *by], folds)
+    # Given a number of partitions, adaptive execution does not merge the blocks into one again.
+    spread = seeded.repartition(shuffle_partitions(rows.sparkSession), *keys, *blocks)
+    folded = _advance(spread, [*keys, *blocks], [F.col("_is_row"), *by], folds)
     return folded.where("_is_row").drop("_is_row")
 
 

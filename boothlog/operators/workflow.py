@@ -1,15 +1,13 @@
 """A repeated procedure in an event log, described once and then cut and timed."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boothlog.functions.text import classify
-from boothlog.operators.phases import Total, time_phases
+from boothlog.operators.phases import time_phases
 from boothlog.operators.segments import segment_closed_by
 from boothlog.operators.units import Units, for_each_unit
 
@@ -54,21 +52,23 @@ class Workflow:
         and the earliest non-null value of each attribute.
         """
         message = F.col(self.message)
-        totals = {
-            "attempts": Total(F.sum, message.isin(*self.attempts).cast("long")),
-            "failed": Total(F.max, message.isin(*self.failures)),
-        }
-        for name in attributes:
-            totals[name] = Total(F.min, F.when(F.isnotnull(name), F.struct(self.time, name)))
-
-        phase = classify(message, dict(enumerate(self.phases.values())))
-        return time_phases(rows, runs, self.time, phase, list(self.phases), totals).select(
-            *runs.keys,
+        dated = {name: F.when(F.isnotnull(name), F.struct(self.time, name)) for name in attributes}
+        described = rows.withColumns(
+            {
+                "phase_no": classify(message, dict(enumerate(self.phases.values()))),
+                "attempts": classify(message, {1: self.attempts}, default=0),
+                "failed": message.isin(*self.failures),
+                **dated,
+            }
+        )
+        totals = {"attempts": "sum", "failed": "max", **dict.fromkeys(attributes, "min")}
+        return time_phases(described, runs, self.time, list(self.phases), totals).selectExpr(
+            *(f"`{name}`" for name in runs.keys),
             "attempts",
-            F.when(F.col("attempts") > 0, ~F.col("failed")).alias("success"),
-            *self.phases,
-            reduce(operator.add, map(F.col, self.phases)).alias("seconds_total"),
+            "CASE WHEN attempts > 0 THEN NOT failed END AS success",
+            *(f"`{name}`" for name in self.phases),
+            " + ".join(f"`{name}`" for name in self.phases) + " AS seconds_total",
             "first_at",
             "last_at",
-            *(F.col(name)[name].alias(name) for name in attributes),
+            *(f"`{name}`.`{name}`" for name in attributes),
         )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boothlog.plans.quality import checks, deliveries, profiles, repeats
+from boothlog.plans.quality import checks, deliveries, losses, profiles, repeats
 from boothlog.plans.votes.derived import derive_statistics, derive_votes
 from boothlog.sources.tables import read_log, read_table
 
@@ -17,6 +17,16 @@ def section_file_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.section_file_collisions(derive_votes(spark, data_dir))
 
 
+def explain_missed_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many completed votes reach the statistics, and why each of the others does not."""
+    return losses.explain_missed_votes(derive_votes(spark, data_dir))
+
+
+def repair_garbled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded logs, with the accents restored in files that were delivered as UTF-8."""
+    return losses.repair_garbled_logs(read_log(spark, data_dir))
+
+
 def statistics_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes by state, day, attempts and success, and the nulls of each column."""
     return profiles.statistics_profile(derive_statistics(spark, data_dir))

@@ -1,9 +1,10 @@
 """Events that several lines or files hold, as a second-round log repeats the first round."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boothlog.operators.overlap import set_overlaps
+from boothlog.operators.units import Units, for_each_unit
 
 EVENT_KEY = ("operation_id", "some_id", "datetime")
 
@@ -14,16 +15,34 @@ def unique_log_events(log: DataFrame) -> DataFrame:
     The line kept is the first in the file with the greatest name, which is the later round's. A
     line without a hash cannot be recognised elsewhere and is an event of its own.
     """
-    line = F.struct("log_file_name", "line_no")
-    rest = [name for name in log.columns if name not in (*EVENT_KEY, "log_file_name", "line_no")]
+
+    def plan(rows: DataFrame, serials: Units) -> DataFrame:
+        own_line = F.when(F.isnull("operation_id"), F.struct("log_file_name", "line_no"))
+        choose = _choose_by_aggregate if serials.split else _choose_by_window
+        return choose(rows.withColumn("own_line", own_line)).select(*log.columns, "copies")
+
+    return for_each_unit(log, ["some_id"], plan)
+
+
+def _choose_by_window(rows: DataFrame) -> DataFrame:
+    """One shuffle, for serials with so few rows that none of their events can have many copies."""
+    event = Window.partitionBy(*EVENT_KEY, "own_line")
+    preference = event.orderBy(F.desc("log_file_name"), "line_no")
+    places = {"place": F.row_number().over(preference), "line": F.dense_rank().over(preference)}
+    copies = F.max("line").over(event).cast("long")
+    return rows.withColumns(places).withColumn("copies", copies).where("place = 1")
+
+
+def _choose_by_aggregate(rows: DataFrame) -> DataFrame:
+    """Two shuffles, before each of which an event's copies combine on the map side."""
+    event = [*EVENT_KEY, "own_line"]
+    rest = [name for name in rows.columns if name not in (*event, "log_file_name")]
     preferred = F.struct("log_file_name", F.bitwise_not("line_no").alias("earliness"), *rest)
     return (
-        log.distinct()
-        .groupBy(*EVENT_KEY, F.when(F.isnull("operation_id"), line))
+        rows.distinct()
+        .groupBy(*event)
         .agg(F.max(preferred).alias("kept"), F.count("*").alias("copies"))
         .select(*EVENT_KEY, "kept.*", "copies")
-        .withColumn("line_no", F.bitwise_not("earliness"))
-        .select(*log.columns, "copies")
     )
 
 

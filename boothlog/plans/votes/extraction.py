@@ -33,7 +33,7 @@ def extract_votes(log: DataFrame, logs: Units, strict: bool = False) -> DataFram
     belongs to the next vote, and a message that only looks like an announcement blanks its value.
     With ``strict``, line numbers break ties, repeated rows count once and look-alikes are ignored.
     """
-    message, logs = F.col("operation"), logs.within("uf")
+    message = F.col("operation")
     # Only the short name of a step and the announced values are shuffled, not the messages.
     lines = log.where(
         in_election_application() & (is_vote_message() | mentions_any(message, ANNOUNCEMENTS))
@@ -45,6 +45,8 @@ def extract_votes(log: DataFrame, logs: Units, strict: bool = False) -> DataFram
             for tag in ANNOUNCEMENTS
         ),
     )
+    lines, logs = logs.gather(lines), logs.within("uf")
+
     folds = {tag.name: latest(F.col(tag.name)) for tag in ANNOUNCEMENTS}
     folds["vote_local_id"] = segment_closed_by(at_step("DONE"))
     if strict:

@@ -37,14 +37,13 @@ _PUBLISHED_NAMES = {
 
 def with_vote_key(votes: DataFrame) -> DataFrame:
     """Add to extracted rows the columns that identify their vote in the statistics."""
-    return votes.withColumns(
-        {
-            "NR_TURNO": F.col("turno").try_cast("tinyint"),
-            "SG_UF": F.col("uf"),
-            "NR_ZONA": F.col("zona"),
-            "NR_SECAO": F.col("secao"),
-            "NR_SEQ_VOTO": F.col("vote_local_id"),
-        }
+    return votes.selectExpr(
+        "*",
+        "try_cast(turno AS tinyint) AS NR_TURNO",
+        "uf AS SG_UF",
+        "zona AS NR_ZONA",
+        "secao AS NR_SECAO",
+        "vote_local_id AS NR_SEQ_VOTO",
     )
 
 
@@ -77,9 +76,12 @@ def vote_statistics_by_log(log: DataFrame, logs: Units) -> DataFrame:
 
 def _summarise(votes: DataFrame, sections: Units) -> DataFrame:
     summary = VOTING.summarise(votes, sections.within("NR_SEQ_VOTO"), ["modelo_urna", "municipio"])
-    return summary.withColumnsRenamed(_PUBLISHED_NAMES).select(
+    return summary.withColumnsRenamed(_PUBLISHED_NAMES).selectExpr(
         *(key for key in sections.keys if key not in SECTION_KEY),
-        *(F.col(field.name).try_cast(field.dataType) for field in schemas.VOTE_STATISTICS),
+        *(
+            f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in schemas.VOTE_STATISTICS
+        ),
     )
 
 

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boothlog import schemas
+from boothlog.session import default_settings
 from boothlog.sources import folders
 
 _MISSING_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Making a folder and a file takes longer than filling it with a few rows, so even a small
+# partitioned output is shared among the cores.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -76,7 +81,8 @@ class Dataset:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(*self.partition_by).parquet(path)
+        with default_settings(rows.sparkSession, _MANY_FOLDERS if self.partition_by else {}):
+            writer.partitionBy(*self.partition_by).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -23,6 +23,9 @@ DEFAULT_MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # Lies in a folder whose names are percent-encoded, because Spark would skip or misread some.
 ENCODED_NAMES_MARKER = "_ENCODED_NAMES"
 
+# Spares a reader most other files. The pattern has no dot, because a name's dot may be encoded.
+LOG_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*csv"}
+
 _LOG_PATH = r"\A[^/_]*_[^/_]*/[^/]*\.csv\z"
 
 
@@ -91,15 +94,14 @@ def read_lines(spark: SparkSession, delivery: str, directory: str | None = None)
 
     source = delivery if directory is None else _directory_paths(spark, delivery)[directory]
     source = folders.literal(source)
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
     limit = int(spark.conf.get(MAX_WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
     is_large = F.col("_metadata.file_size") > limit
 
-    found = spark.read.load(source, "binaryFile", **options)
+    found = spark.read.load(source, "binaryFile", **LOG_LISTING)
     lines = split_lines(as_delivered_files(found.where(~is_large), delivery))
     if found.where(is_large).isEmpty():
         return lines
-    large = spark.read.load(source, "text", **options).where(is_large)
+    large = spark.read.load(source, "text", **LOG_LISTING).where(is_large)
     return lines.unionByName(_number_split_lines(large, delivery))
 
 

@@ -2,7 +2,7 @@
 
 Each load is written to a folder of its own, ``revision=N``, and counts only once a marker file
 lies in it. Writing the same revision again replaces it. A job or a stream that stops anywhere can
-therefore repeat its last load, and a load costs what it changes rather than what is stored.
+therefore repeat its last load, and a load writes what it changes rather than all that is stored.
 """
 
 from collections.abc import Sequence

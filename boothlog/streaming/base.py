@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from boothlog.session import default_settings
 from boothlog.sources.datasets import no_rows
 from boothlog.sources.revisions import KeyedTable, Ledger
 from boothlog.sources.tables import TABLE_SCHEMAS
 
+# Streams drop nothing for lateness, so their state only grows and must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveTable(ABC):
     """A table and its stream's checkpoint in one folder. Using the folder again resumes it."""
@@ -35,7 +44,8 @@ class LiveTable(ABC):
         """Follow the stream at an interval such as ``"1 minute"``, or only until it is drained."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        with default_settings(stream.sparkSession, STATE_ON_DISK):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived and is not processed yet, and return the table."""

@@ -3,11 +3,10 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from boothlog.sources import folders
-from boothlog.sources.delivery import as_delivered_files
+from boothlog.sources.delivery import LOG_LISTING, as_delivered_files
 from boothlog.sources.scratch import new_folder
 from boothlog.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
@@ -24,10 +23,9 @@ def watch_log_files(
         folders.literal(folder),
         "binaryFile",
         _BINARY_FILE,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
         ignoreCorruptFiles=True,
         ignoreMissingFiles=True,
+        **LOG_LISTING,
     )
     return as_delivered_files(found, folder)
 
@@ -44,12 +42,12 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a live table.
 
-    A table of enough files is streamed where it lies; a smaller one is first dealt into more.
+    A table of enough files is streamed where it lies; one of fewer is first cut into more.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         folder = f"{new_folder(spark, 'feed')}/rows"
-        rows.repartition(batches, F.xxhash64(*rows.columns[:2])).write.parquet(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return watch_rows(spark, folder, table, max(1, math.ceil(files / batches)))
 

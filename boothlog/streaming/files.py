@@ -20,7 +20,8 @@ class LiveTypedLog(LiveTable):
         return TYPED_LOG.read(self.spark, self.table_path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = typed_rows(split_lines(stream)).writeStream.partitionBy(*TYPED_LOG.partition_by)
+        rows = typed_rows(split_lines(stream)).hint("rebalance", *TYPED_LOG.partition_by)
+        writer = rows.writeStream.partitionBy(*TYPED_LOG.partition_by)
         return writer.format("parquet").option("path", self.table_path)
 
 
@@ -34,4 +35,4 @@ class LiveVoteStatistics(RecomputedTable):
         return with_vote_key(extract_votes(typed_rows(split_lines(batch)))).drop("log_file_name")
 
     def compute(self, facts: DataFrame) -> DataFrame:
-        return vote_statistics(facts)
+        return vote_statistics(facts.drop(*VOTE_KEY))
