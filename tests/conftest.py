@@ -2,32 +2,48 @@ import os
 
 import pytest
 
+from boothlog.operators.units import MAX_WINDOW_ROWS_SETTING
 from boothlog.session import session_builder
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run thousands of tiny jobs, for which start-up costs matter and throughput does not.
+SMALL_JOB_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         session_builder("boothlog tests")
         .master("local[*]")
-        .config("spark.driver.memory", "3g")
-        .config("spark.buffer.pageSize", "1m")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.ui.showConsoleProgress", "false")
+        .config(map=SMALL_JOB_SETTINGS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Clocks in this zone skip 02:00 to 03:00 on voting day; no result may depend on that.
         .config("spark.sql.session.timeZone", "Australia/Sydney")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def splitting_spark(spark):
+    """A session in which a unit of more than twenty rows is too long for one task."""
+    session = spark.newSession()
+    session.conf.set(MAX_WINDOW_ROWS_SETTING, "20")
+    return session
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

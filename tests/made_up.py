@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from boothlog.sources.tables import TABLE_SCHEMAS, table_path
 from boothlog.vocabulary import ATTEMPT_STEPS, BATTERY_MESSAGE, MAINS_MESSAGE, STEP_MESSAGES
@@ -79,6 +80,13 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
+def small_frame(spark, rows, columns):
+    """Tuples as a DataFrame, given its columns as ``"name type, ..."``."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def write_tables(folder, **tables):
     """Write all input tables, empty unless given, and return the folder as text."""
     Path(folder).mkdir(parents=True, exist_ok=True)

@@ -1,14 +1,16 @@
 """Every query against its SQL definition, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from boothlog.catalog import all_queries
-from boothlog.definitions import has_sql_definition
-from boothlog.operators.units import MAX_WINDOW_ROWS_SETTING
-from tests.comparison import assert_matches_definition
+from boothlog.definitions import has_sql_definition, sql_definition
+from tests.comparison import assert_same_table, run_sql
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_sql_definition(name)]
+UNDEFINED = [name for name in QUERIES if name not in DEFINED]
 
 # The queries that order rows inside a unit, and so have another plan for long units.
 ORDERED = (
@@ -31,6 +33,8 @@ ORDERED = (
     "segment_by_start_marker",
     "segment_in_file_order",
     "step_transitions",
+    "unique_log_events",
+    "vote_order_violations",
     "vote_path_variants",
     "vote_statistics",
     "vote_statistics_by_log",
@@ -38,28 +42,60 @@ ORDERED = (
 )
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_tables(spark, awkward_tables, name):
-    assert assert_matches_definition(QUERIES[name](spark, awkward_tables), awkward_tables, name) > 0
+def runs(names, tables, session="spark"):
+    """Parametrise a test with each query's name and the fixtures that it runs on."""
+    return pytest.mark.parametrize("run", [(name, tables, session) for name in names], ids=names)
+
+
+@pytest.fixture(scope="module")
+def started(request):
+    """The queries of all selected tests, started side by side, as each one mostly waits."""
+
+    def execute(name, tables, session):
+        return QUERIES[name](session, tables).toArrow()
+
+    wanted = [item for item in request.session.items if item.module is request.module]
+    pool, futures = ThreadPoolExecutor(6), {}
+    for item in wanted:
+        name, *fixtures = run = item.callspec.params["run"]
+        futures[run] = pool.submit(execute, name, *map(request.getfixturevalue, fixtures))
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started, run):
+    return started[run].result()
+
+
+@pytest.fixture
+def definition(request, run):
+    name, tables, _ = run
+    return run_sql(request.getfixturevalue(tables), sql_definition(name))
+
+
+@runs(DEFINED, "awkward_tables")
+def test_awkward_tables(result, definition):
+    assert definition.num_rows > 0
+    assert_same_table(result, definition)
+
+
+@runs(ORDERED, "awkward_tables", "splitting_spark")
+def test_long_units_cut_into_blocks(result, definition):
+    assert_same_table(result, definition)
 
 
-@pytest.mark.parametrize("name", ORDERED)
-def test_long_units_cut_into_blocks(spark, awkward_tables, configure, name):
-    configure(MAX_WINDOW_ROWS_SETTING, 20)
-    assert_matches_definition(QUERIES[name](spark, awkward_tables), awkward_tables, name)
+@runs(DEFINED, "sample_tables")
+def test_sample_tables(result, definition):
+    assert_same_table(result, definition)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, sample_tables, name):
-    assert_matches_definition(QUERIES[name](spark, sample_tables), sample_tables, name)
+@runs(DEFINED, "empty_tables")
+def test_empty_tables(result, definition):
+    assert_same_table(result, definition)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables)
-    if has_sql_definition(name):
-        assert_matches_definition(result, empty_tables, name)
-    elif name == "approx_distinct_events":
-        assert result.collect() == [(None, 0, 0, 0)]
-    else:
-        assert result.collect() == []
+@runs(UNDEFINED, "empty_tables")
+def test_estimates_of_empty_tables(result, run):
+    overall = {"uf": None, "row_count": 0, "distinct_hashes": 0, "distinct_serials": 0}
+    assert result.to_pylist() == ([overall] if run[0] == "approx_distinct_events" else [])
