@@ -121,9 +121,9 @@ def refresh_statistics(
     merge = LogMerge(spark, delivery, typed_dir)
     states = sorted({uf for _, uf in merge.directories})
     if states:
-        statistics = vote_statistics(extract_votes(merge.merged_rows().where(F.col("uf").isin(states))))
+        votes = extract_votes(merge.merged_rows().where(F.col("uf").isin(states)))
         STATISTICS_BY_STATE.replace_partitions(
-            statistics, statistics_dir, lambda part: part["SG_UF"] in states
+            vote_statistics(votes), statistics_dir, lambda part: part["SG_UF"] in states
         )
     merge.commit()
     return states

@@ -76,8 +76,10 @@ def _moves(log: DataFrame, logs: Units) -> DataFrame:
     )
     seconds = F.col("seconds")
     pause = F.signum(seconds) * F.ceil(F.log(4.0, F.abs(seconds) + 1))
-    return lines.groupBy("log_file_name", "previous_kind", "kind", pause.cast("int").alias("pause")).agg(
-        F.count("*").alias("lines"), F.min("line_no").alias("first_line")
+    return (
+        lines.withColumn("pause", pause.cast("int"))
+        .groupBy("log_file_name", *_MOVE)
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
     )
 
 

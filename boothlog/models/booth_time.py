@@ -35,7 +35,8 @@ def predict_section_booth_time(
 
     def fit(training: DataFrame) -> Column:
         features = [*ELECTORATE_FEATURES, "second_round"]
-        return fit_mean(training, features, F.log1p("median_voto"), math.log1p(DEFAULT_BOOTH_SECONDS))
+        default = math.log1p(DEFAULT_BOOTH_SECONDS)
+        return fit_mean(training, features, F.log1p("median_voto"), default)
 
     seconds = F.expm1(cross_fitted(examples, list(SECTION_CODES.values()), fit))
     predicted = F.least(F.greatest(seconds, F.lit(0.0)), F.lit(float(DAY)))

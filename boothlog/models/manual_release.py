@@ -25,20 +25,17 @@ def predict_manual_release(
     statistics: DataFrame, sections: DataFrame, electorate: DataFrame
 ) -> DataFrame:
     """Each second-round vote with a biometric attempt, its outcome and its predicted ``risk``."""
-    votes = stage(
-        statistics.where(F.col("NR_TURNO").isin(1, 2) & F.isnotnull("IND_SUCESSO_BIOMETRIA")).select(
-            "NR_TURNO",
-            *_TERMINAL,
-            "NR_SEQ_VOTO",
-            (~F.col("IND_SUCESSO_BIOMETRIA")).alias("manual_release"),
-        ),
-        "outcomes",
+    success = F.col("IND_SUCESSO_BIOMETRIA")
+    identified = statistics.where(F.col("NR_TURNO").isin(1, 2) & success.isNotNull()).select(
+        "NR_TURNO", *_TERMINAL, "NR_SEQ_VOTO", (~success).alias("manual_release")
     )
+    votes = stage(identified, "outcomes")
     terminals = stage(_describe_terminals(votes, sections, electorate), "terminals")
     trials, failures = F.col("trials"), F.col("failures")
 
     outcomes = F.create_map(F.lit(True), failures, F.lit(False), trials - failures)
-    weighted = terminals.select("*", F.explode(outcomes).alias("failed", "votes")).where("votes > 0")
+    weighted = terminals.select("*", F.explode(outcomes).alias("failed", "votes"))
+    weighted = weighted.where("votes > 0")
     features = [*ELECTORATE_FEATURES, "model_log_odds"]
     prior = fit_probability(weighted, features, F.col("failed"), F.col("votes"), penalty=0.001)
     terminals = terminals.withColumn("prior", prior)
@@ -79,5 +76,5 @@ def _prior_strength(terminals: DataFrame) -> float:
     trials, prior = F.col("trials"), F.col("prior")
     by_chance = trials * prior * (1 - prior)
     excess = (F.col("failures") - trials * prior) ** 2 - by_chance
-    correlation = terminals.agg(F.try_divide(F.sum(excess), F.sum(by_chance * (trials - 1)))).first()
-    return 1 / min(max(correlation[0] or 0.0, 0.001), 0.5) - 1
+    correlation = F.zeroifnull(F.try_divide(F.sum(excess), F.sum(by_chance * (trials - 1))))
+    return 1 / min(max(terminals.agg(correlation).first()[0], 0.001), 0.5) - 1

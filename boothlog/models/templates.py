@@ -33,10 +33,13 @@ def learn_templates(log: DataFrame, min_variants: int = 3) -> DataFrame:
     shapes = shapes.withColumn("words", F.split("shape", " "))
     shapes = stage(shapes.withColumn("words", _fold_lists(F.col("words"))), "shapes")
     while True:
-        openings = stage(_variable_positions(shapes.select("words").distinct(), min_variants), "words")
+        templates = shapes.select("words").distinct()
+        openings = stage(_variable_positions(templates, min_variants), "words")
         if openings.isEmpty():
             break
-        opened = F.transform("words", lambda word, i: F.when(i == F.col("at"), _WORD).otherwise(word))
+        opened = F.transform(
+            "words", lambda word, i: F.when(i == F.col("at"), _WORD).otherwise(word)
+        )
         shapes = shapes.join(openings, "words", "left").withColumn("words", opened).drop("at")
         shapes = stage(shapes, "shapes")
 

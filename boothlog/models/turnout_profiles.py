@@ -21,13 +21,13 @@ MIN_VOTES_FOR_PROFILE = 10
 
 def turnout_profiles(timeline: DataFrame) -> DataFrame:
     """Per log and day with enough votes, the share of them in each part of the day."""
-    hour = F.hour("done_at")
+    in_part = {name: F.hour("done_at").between(*hours) for name, hours in DAY_PARTS.items()}
     return (
         timeline.where(F.isnotnull("done_at"))
         .groupBy("log_file_name", F.to_date("done_at").alias("vote_date"))
         .agg(
             F.count("*").alias("votes"),
-            *(F.avg(hour.between(*span).cast("int")).alias(name) for name, span in DAY_PARTS.items()),
+            *(F.avg(flag.cast("int")).alias(name) for name, flag in in_part.items()),
         )
         .where(F.col("votes") >= MIN_VOTES_FOR_PROFILE)
         .drop("votes")

@@ -18,7 +18,9 @@ from boothlog.sources.scratch import stage
 BLOCKS_PER_STRETCH = 64
 
 
-def first_to_reach(rows: DataFrame, units: Units, position: str, value: str, goal: str) -> DataFrame:
+def first_to_reach(
+    rows: DataFrame, units: Units, position: str, value: str, goal: str
+) -> DataFrame:
     """The rows that have a ``goal``, each with ``reached_at``.
 
     That is the least later position whose ``value`` is at least the goal, or null. All three
@@ -51,7 +53,7 @@ def first_to_reach(rows: DataFrame, units: Units, position: str, value: str, goa
         return sweep_blocks(rows.withColumn("_block", F.lit(0))).where(has_goal).select(*output)
 
     remaining = stage(rows.withColumn("_block", units.block_of(F.col(position))), "waiting")
-    first, last = remaining.agg(F.zeroifnull(F.min("_block")), F.zeroifnull(F.max("_block"))).first()
+    first, last = remaining.agg(F.min("_block"), F.max("_block")).fillna(0).first()
     remaining, last = remaining.withColumn("_block", F.col("_block") - first), last - first
     answers = []
     while last > 0:

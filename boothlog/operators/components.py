@@ -40,5 +40,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node has at most one root, and no root has one of its own."""
     roles = links.select(F.posexplode(F.array("root", "node")).alias("is_member", "node"))
-    nodes = roles.groupBy("node").agg(F.max("is_member").alias("is_member"), F.count("*").alias("n"))
-    return nodes.where("is_member = 1 AND n > 1").isEmpty()
+    nodes = roles.groupBy("node").agg(F.sum("is_member").alias("roots"), F.count("*").alias("n"))
+    return nodes.where("roots > 0 AND n > 1").isEmpty()

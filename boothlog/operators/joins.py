@@ -47,4 +47,5 @@ def join_group_totals(
         F.collect_set("_salt").alias("_salt"),
     )
     copies = refine(groups).withColumn("_salt", F.explode("_salt"))
-    return join_nulls_equal(salted.drop(*aggregates), copies, [*keys, "_salt"], "left").drop("_salt")
+    joined = join_nulls_equal(salted.drop(*aggregates), copies, [*keys, "_salt"], "left")
+    return joined.drop("_salt")

@@ -56,7 +56,8 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int = 3
             kept = sum(weight for _, weight in bins)
             total = sum(weight * x for x, weight in bins)
             spread = kept * sum(weight * x * x for x, weight in bins) - total**2
-            inside = [(x, weight) for x, weight in bins if (kept * x - total) ** 2 <= sigmas**2 * spread]
+            limit = sigmas**2 * spread
+            inside = [(x, weight) for x, weight in bins if (kept * x - total) ** 2 <= limit]
             if len(inside) == len(bins):
                 break
             bins, passes = inside, passes + 1

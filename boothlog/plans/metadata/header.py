@@ -25,7 +25,7 @@ def header_aggregates() -> dict[str, Column]:
     message = F.when(is_header_candidate(), F.col("operation"))
     aggregates = {}
     for field in HEADER_FIELDS:
-        value = F.when(message.rlike(field.pattern), F.regexp_extract("operation", field.pattern, 1))
+        value = F.when(message.rlike(field.pattern), F.regexp_extract(message, field.pattern, 1))
         line = F.when(message.contains(field.keyword), F.col("line_no"))
         aggregates[field.name] = F.min_by(value, line)
     return aggregates

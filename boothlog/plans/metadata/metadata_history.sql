@@ -1,6 +1,7 @@
 WITH runs AS (
     SELECT *, row_number() OVER (PARTITION BY log_file_name, tag ORDER BY line_no)
-              - row_number() OVER (PARTITION BY log_file_name, tag, tag_value ORDER BY line_no) AS run
+              - row_number() OVER (PARTITION BY log_file_name, tag, tag_value ORDER BY line_no)
+              AS run
     FROM ${metadata_announcements}
     WHERE tag_value <> ''
 ), versions AS (

@@ -87,7 +87,9 @@ def step_transitions(log: DataFrame) -> DataFrame:
         )
     )
     chance = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_step"))
-    return moves.select("from_step", "to_step", "moves", chance.alias("probability"), "mean_seconds")
+    return moves.select(
+        "from_step", "to_step", "moves", chance.alias("probability"), "mean_seconds"
+    )
 
 
 def expected_time_to_completion(transitions: DataFrame) -> DataFrame:

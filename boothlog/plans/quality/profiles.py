@@ -116,10 +116,7 @@ def approx_distinct_events(log: DataFrame) -> DataFrame:
     sources = {"distinct_hashes": "operation_id", "distinct_serials": "some_id"}
     states = log.groupBy("uf").agg(
         F.count("*").alias("row_count"),
-        *(
-            F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS).alias(name)
-            for name, column in sources.items()
-        ),
+        *(_sketch(column).alias(name) for name, column in sources.items()),
     )
     overall = states.agg(
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
@@ -129,6 +126,11 @@ def approx_distinct_events(log: DataFrame) -> DataFrame:
     return states.unionByName(overall, allowMissingColumns=True).withColumns(estimates)
 
 
+def _sketch(column: str) -> Column:
+    # Given the text itself, the sketch would skip '' as it skips null.
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
+
+
 def log_sizes(log: DataFrame) -> DataFrame:
     """The ``row_count`` of each log in each directory."""
     return log.groupBy(*DIRECTORY, "log_file_name").agg(F.count("*").alias("row_count"))

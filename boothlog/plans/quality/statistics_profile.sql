@@ -1,5 +1,6 @@
 WITH votes AS MATERIALIZED (SELECT * FROM ${vote_statistics})
-SELECT 'state_round' AS profile, SG_UF AS bucket, NR_TURNO, count(*) AS total FROM votes GROUP BY 2, 3
+SELECT 'state_round' AS profile, SG_UF AS bucket, NR_TURNO, count(*) AS total
+FROM votes GROUP BY 2, 3
 UNION ALL
 SELECT 'day', strftime(DT_INICIO_VOTO, '%Y-%m-%d'), NULL, count(*) FROM votes GROUP BY 2
 UNION ALL

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boothlog import vocabulary
 from boothlog.functions.bitsets import count_once, word_of
+from boothlog.functions.text import empty_as_null
 from boothlog.operators.components import connected_components
 from boothlog.operators.joins import join_nulls_equal
 from boothlog.plans.logs import is_error
@@ -45,14 +46,12 @@ def terminal_section_groups(log: DataFrame) -> DataFrame:
 
     Sections are taken from the file names. The placeholder serial links nothing.
     """
-    place = F.regexp_extract("log_file_name", _ZONE_AND_SECTION, 1)
+    place = empty_as_null(F.regexp_extract("log_file_name", _ZONE_AND_SECTION, 1))
     serial = F.nullif("some_id", F.lit(vocabulary.PLACEHOLDER_SERIAL))
-    uses = stage(
-        log.select("uf", "log_file_name", "some_id")
-        .distinct()
-        .select(F.concat("uf", place).alias("section_code"), place.alias("place"), serial.alias("serial")),
-        "terminal-uses",
-    ).where(F.col("place") != "")
+    files = log.select("uf", "log_file_name", "some_id").distinct()
+    uses = files.select(F.concat("uf", place).alias("section_code"), serial.alias("serial"))
+    # Filtering afterwards keeps the pattern from being pushed down to every row of the log.
+    uses = stage(uses, "terminal-uses").where(F.isnotnull("section_code"))
 
     # Linking each section to its terminal's first is enough to connect them, without all pairs.
     identified = uses.where(F.isnotnull("serial"))

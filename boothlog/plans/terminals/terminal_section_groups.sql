@@ -1,5 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT uf || regexp_extract(log_file_name, '(-[0-9]+-[0-9]+)\.csv$', 1) AS section_code,
+    SELECT DISTINCT
+           uf || regexp_extract(log_file_name, '(-[0-9]+-[0-9]+)\.csv$', 1) AS section_code,
            nullif(some_id, '99999999') AS serial
     FROM terminal_log
     WHERE regexp_matches(log_file_name, '-[0-9]+-[0-9]+\.csv$')

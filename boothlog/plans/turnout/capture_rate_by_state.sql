@@ -1,6 +1,7 @@
 WITH states AS (
     SELECT turno, uf, count(*) AS sections, count(r.logged_votes) AS sections_with_log,
-           coalesce(sum(r.official_votes) FILTER (outcome <> 'no_log'), 0)::BIGINT AS official_votes,
+           coalesce(sum(r.official_votes) FILTER (outcome <> 'no_log'), 0)::BIGINT
+               AS official_votes,
            coalesce(sum(r.logged_votes), 0)::BIGINT AS logged_votes,
            coalesce(-sum(difference) FILTER (outcome = 'fewer'), 0)::BIGINT AS missed_votes
     FROM ${reconcile_official_counts} r

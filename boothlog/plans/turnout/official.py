@@ -41,7 +41,8 @@ def reconcile_official_counts(
     official = (
         counts.where(F.col("votes_counted").isNotNull())
         .join(sections, "section_id")
-        .select("turno", *SECTION_CODES, F.col("votes_counted").cast("long").alias("official_votes"))
+        .withColumn("official_votes", F.col("votes_counted").cast("long"))
+        .select("turno", *SECTION_CODES, "official_votes")
     )
     difference = F.col("logged_votes") - F.col("official_votes")
     outcome = (

@@ -12,7 +12,7 @@ from boothlog.streaming.base import AggregatedTable, LiveTable, RecomputedTable
 
 
 class LiveVoteTimeline(RecomputedTable):
-    """Completed votes. A late line corrects its vote; a late completion renumbers the later ones."""
+    """Completed votes. A late line corrects its vote; a late completion renumbers later ones."""
 
     source = "terminal_log"
     key = ("log_file_name", "vote_no")

@@ -59,7 +59,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact_first = sorted(range(table.num_columns), key=lambda i: table.schema[i].type == pa.float64())
+    types = table.schema.types
+    exact_first = sorted(range(len(types)), key=lambda i: pa.types.is_floating(types[i]))
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in exact_first])
 

@@ -183,7 +183,12 @@ def _faulty_log(rng, name, voters, start=0, **announced):
 def awkward_tables(seed=7):
     """Small input tables that keep their keys' promises and break everything else."""
     rng = random.Random(seed)
-    places = [("AA", "0009", "0001"), ("AA", "0009", "0002"), ("AA", "010", "3"), ("BB", "0009", "1")]
+    places = [
+        ("AA", "0009", "0001"),
+        ("AA", "0009", "0002"),
+        ("AA", "010", "3"),
+        ("BB", "0009", "1"),
+    ]
     log = []
     for number, (uf, zona, secao) in enumerate(places):
         for turno, start in (("1", rng.choice((-21_000, 0))), ("2", 28 * 86_400 + 27_000)):
@@ -193,7 +198,9 @@ def awkward_tables(seed=7):
 
     first = [row for row in log if row["log_file_name"] == log[0]["log_file_name"]]
     log += [{**row, "log_file_name": "2_AA/copy.csv", "turno": "2"} for row in first[:150]]
-    log += [{**row, "log_file_name": "1_AA/ç-1-2.csv", "line_no": row["line_no"] - 70} for row in first]
+    log += [
+        {**row, "log_file_name": "1_AA/ç-1-2.csv", "line_no": row["line_no"] - 70} for row in first
+    ]
     log += [{**row, "line_no": row["line_no"] + 10**12, "uf": "CC"} for row in first[:40]]
     log += log_lines([(None, "AWAIT"), (None, "DONE"), (None, None)], "1_/undated.csv")
     log += log_lines(
@@ -221,6 +228,7 @@ def awkward_tables(seed=7):
         "pending.tmp": None,
     }
 
+    registered = [*places, ("BB", "0009", "77"), ("EE", "1", "1")]
     sections = [
         {
             "section_id": number,
@@ -231,7 +239,7 @@ def awkward_tables(seed=7):
             "place_id": (1, 1, None, 2, 2, 3)[number],
             "registered_voters": (30, 10, 25, None, 0, 9)[number],
         }
-        for number, (uf, zona, secao) in enumerate([*places, ("BB", "0009", "77"), ("EE", "1", "1")])
+        for number, (uf, zona, secao) in enumerate(registered)
     ]
     electorate = [
         {
@@ -254,12 +262,13 @@ def awkward_tables(seed=7):
         }
         for number in range(30)
     ]
+    event_types = ("signup", "click", "view", "error", "purchase", "View", None)
     events = [
         {
             "event_id": number // 2,
             "ts": at(rng.choice((None, *[rng.randrange(200) / 4, rng.randrange(20_000)] * 9))),
             "user_id": rng.choice((1, 1, 1, 2, None)),
-            "event_type": rng.choice(("signup", "click", "view", "error", "purchase", "View", None)),
+            "event_type": rng.choice(event_types),
         }
         for number in range(600)
     ]

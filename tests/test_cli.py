@@ -26,8 +26,8 @@ def root(spark, tmp_path_factory):
 @pytest.fixture
 def run(spark, root, awkward_tables, tmp_path, capsys):
     def command(line, status=0):
-        words = [word.format(root=root, out=tmp_path, tables=awkward_tables) for word in line.split()]
-        assert main(words, spark) == status
+        folders = {"root": root, "out": tmp_path, "tables": awkward_tables}
+        assert main([word.format(**folders) for word in line.split()], spark) == status
         return capsys.readouterr().out
 
     return command

@@ -135,7 +135,7 @@ def test_a_merge_stopped_inside_a_partition_swap_loses_nothing(spark, store, res
     assert rows_per_log(spark, store) == MERGED_ROWS
 
 
-def test_a_restarted_refresh_renews_touched_states_only(spark, store, resent, tmp_path, monkeypatch):
+def test_a_restarted_refresh_spares_other_states(spark, store, resent, tmp_path, monkeypatch):
     statistics = str(tmp_path / "statistics")
     updates.build_statistics(spark, store, statistics)
     untouched = data_files(statistics, "SG_UF=BB")

@@ -110,7 +110,7 @@ def test_only_long_units_are_split(splitting_spark, monkeypatch, listed, short_i
 @either_way
 def test_first_to_reach(spark, rng, split):
     places = sorted(rng.sample(range(-50, 30_000), 200))
-    rows = [("a", place, rng.randrange(100), rng.choice((None, rng.randrange(105)))) for place in places]
+    rows = [("a", n, rng.randrange(100), rng.choice((None, rng.randrange(105)))) for n in places]
     frame = small_frame(spark, rows, "unit string, place long, level long, goal long")
     found = first_to_reach(frame, Units(("unit",), split, block_rows=100), "place", "level", "goal")
     assert rows_of(found, "place", "reached_at") == [
@@ -143,7 +143,8 @@ def test_set_overlaps_with_many_copies(spark, rng):
 
 
 def test_frequent_values_are_exact_at_the_threshold(spark):
-    values = ["hot"] * 301 + ["just"] * 50 + ["short"] * 49 + [None] * 99 + list(map(str, range(600)))
+    values = ["hot"] * 301 + ["just"] * 50 + ["short"] * 49 + [None] * 99
+    values += map(str, range(600))
     found = frequent_values(small_frame(spark, [(x,) for x in values], "x string"), "x", 0.05)
     assert rows_of(found) == [("hot", 301), ("just", 50)]
 
@@ -162,11 +163,14 @@ def test_order_statistics(spark, rng):
             kept, passes = kept[inside], passes + 1
         return len(values), passes, len(kept), kept.mean(), kept.std()
 
+    def tail(values):
+        return len(values), np.quantile(values, 0.9)
+
     def spread(values):
         return np.median(values), np.median(abs(values - np.median(values)))
 
     for found, expect in (
-        (exact_quantiles(frame, ["name"], "x", {"p": 0.9}), lambda x: (len(x), np.quantile(x, 0.9))),
+        (exact_quantiles(frame, ["name"], "x", {"p": 0.9}), tail),
         (median_and_mad(frame, ["name"], "x"), spread),
         (sigma_clip(frame, ["name"], "x"), clipped),
     ):

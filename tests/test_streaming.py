@@ -32,7 +32,8 @@ def deliver(spark, tmp_path):
     feed.mkdir()
 
     def restart_with(kind, rows, *static):
-        pq.write_table(arrow_table(kind.source, rows), feed / f"{len(list(feed.iterdir()))}.parquet")
+        number = len(list(feed.iterdir()))
+        pq.write_table(arrow_table(kind.source, rows), feed / f"{number}.parquet")
         table = kind(spark, str(tmp_path / "live"), *static)
         return table.catch_up(watch_rows(spark, str(feed), kind.source))
 
