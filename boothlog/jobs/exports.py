@@ -10,7 +10,7 @@ from boothlog.plans.quality.deliveries import quarantine_bad_lines
 from boothlog.plans.quality.profiles import DIRECTORY, audit_sample, log_sizes
 from boothlog.plans.votes.marking import mark_log_votes
 from boothlog.sources.datasets import TYPED_LOG, write_table
-from boothlog.sources.delivery import read_files
+from boothlog.sources.delivery import list_files, read_lines
 from boothlog.sources.scratch import stage
 
 # UTF-8 text with a header. A field is quoted only if it is empty or holds a tab, quote or line end.
@@ -52,7 +52,8 @@ def look_up_metadata(
 
 def write_quarantine(spark: SparkSession, delivery: str, quarantine_dir: str) -> DataFrame:
     """Write a delivery's malformed lines and unusable files as a table."""
-    return write_table(quarantine_bad_lines(read_files(spark, delivery)), quarantine_dir)
+    lines = read_lines(spark, delivery, skip_unreadable=True)
+    return write_table(quarantine_bad_lines(list_files(spark, delivery), lines), quarantine_dir)
 
 
 def write_audit_sample(

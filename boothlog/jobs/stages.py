@@ -2,7 +2,6 @@
 
 import logging
 import uuid
-from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -31,34 +30,39 @@ class Conversion:
     failed: dict[str, str] = field(default_factory=dict)
 
 
-def convert_delivery(spark: SparkSession, delivery: str, typed_dir: str) -> Conversion:
+def convert_delivery(
+    spark: SparkSession, delivery: str, typed_dir: str, replace_all: bool = False
+) -> Conversion:
     """Convert each ``TURNO_UF`` directory of a delivery to its partition of the typed log.
 
-    A directory replaces its earlier version; partitions that the delivery lacks stay. All
-    directories go through one Spark job. Only if that fails are they tried one by one, so that a
-    failing directory is reported without holding up the others.
+    A directory replaces its earlier version. Partitions that the delivery lacks stay, unless it is
+    to ``replace_all`` of the log. All directories go through one Spark job. Only if that fails are
+    they tried one by one, so that a failing directory is reported without holding up the others.
     """
+    outcome = Conversion()
 
-    def convert(lines: DataFrame, directories: Collection[str]) -> None:
-        def is_delivered(partition: dict[str, str]) -> bool:
-            return f"{partition['turno']}_{partition['uf']}" in directories
-
-        TYPED_LOG.replace_partitions(typed_rows(lines), typed_dir, is_delivered)
+    def convert(lines: DataFrame, names: list[str]) -> None:
+        rows = typed_rows(lines)
+        if replace_all and not outcome.converted:
+            TYPED_LOG.write(rows, typed_dir)
+        else:
+            TYPED_LOG.replace_partitions(
+                rows, typed_dir, lambda part: f"{part['turno']}_{part['uf']}" in names
+            )
+        outcome.converted += names
 
     directories = list_directories(spark, delivery)
     try:
         convert(read_lines(spark, delivery), directories)
-        return Conversion(converted=directories)
+        return outcome
     except _SPARK_ERRORS as error:
         if not directories:
             raise
         logger.warning("Converting %s at once failed, trying each directory: %s", delivery, error)
 
-    outcome = Conversion()
     for directory in directories:
         try:
             convert(read_lines(spark, delivery, directory), [directory])
-            outcome.converted.append(directory)
         except _SPARK_ERRORS as error:
             logger.error("Directory %s was not converted: %s", directory, error)
             outcome.failed[directory] = str(error)
@@ -113,8 +117,9 @@ def run_all_stages(
         if not folders.exists(spark, delivery):
             raise FileNotFoundError(delivery)
         run_id = uuid.uuid4().hex
-        TYPED_LOG.write(TYPED_LOG.empty(spark), output.typed_log)
-        conversion = convert_delivery(spark, delivery, output.typed_log)
+        conversion = convert_delivery(spark, delivery, output.typed_log, replace_all=True)
+        if conversion.failed and not conversion.converted:
+            return conversion
         if not conversion.failed:
             folders.write_marker(spark, f"{output.typed_log}/{_RUN_STAMP}", run_id)
 

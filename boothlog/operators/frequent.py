@@ -1,6 +1,7 @@
 """The frequent values of a column that also holds very many rare ones."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     values = rows.select(column).where(F.col(column).isNotNull())
     bucket = F.pmod(F.xxhash64(column), F.lit(math.ceil(128 / min_share)))
     sizes = values.groupBy(bucket.alias("bucket")).count().toPandas()
-    threshold = min_share * int(sizes["count"].sum())
+    threshold = math.ceil(Fraction(str(min_share)) * int(sizes["count"].sum()))
     frequent_buckets = sizes.loc[sizes["count"] >= threshold, "bucket"].tolist()
     counts = values.where(bucket.isin(frequent_buckets)).groupBy(column).count()
     return counts.where(F.col("count") >= threshold)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boothlog.operators.joins import join_nulls_equal
+from boothlog.session import shuffle_partitions
 from boothlog.sources.scratch import stage
 
 # The holders of a large class are paired in square tiles of about this side, one tile per key.
@@ -62,5 +63,8 @@ def _pair_holders(held: DataFrame, item: list[str], tile_holders: int) -> DataFr
     right = held.select(
         *item, F.col("holder").alias("set_b"), any_tile.alias("x"), own_tile.alias("y")
     )
-    pairs = left.join(right, [*item, "x", "y"]).where(F.col("set_a") < F.col("set_b"))
+    # The join's input is far smaller than its output, so Spark would leave it in a single task.
+    tile = [*item, "x", "y"]
+    left = left.repartition(shuffle_partitions(held.sparkSession), *tile)
+    pairs = left.join(right.hint("shuffle_hash"), tile).where(F.col("set_a") < F.col("set_b"))
     return pairs.select("set_a", "set_b", "shared")

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from boothlog import schemas
 from boothlog.functions.clock import parse_log_time
 from boothlog.operators.joins import join_nulls_equal
-from boothlog.sources.delivery import FIELD_SEPARATOR, is_log_path, split_lines
+from boothlog.sources.delivery import FIELD_SEPARATOR, is_log_path
 from boothlog.sources.scratch import stage
 
 
-def quarantine_bad_lines(files: DataFrame) -> DataFrame:
-    """Each malformed line and each file that cannot be converted, with the reason."""
+def quarantine_bad_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Given a delivery's listed files and its lines, those that are unusable, with the reason."""
     expected, found = len(schemas.LOG_LINE), F.col("field_count")
     time = parse_log_time(F.substring_index("raw_line", FIELD_SEPARATOR, 1))
     line_fault = (
@@ -19,16 +19,16 @@ def quarantine_bad_lines(files: DataFrame) -> DataFrame:
         .when(found > expected, "too_many_fields")
         .when(time.isNull(), "bad_datetime")
     )
-    lines = (
-        split_lines(files)
-        .withColumn("field_count", F.size(F.split("raw_line", FIELD_SEPARATOR)))
-        .select("file_path", "line_no", line_fault.alias("reason"), "field_count", "raw_line")
-    )
+    counted = lines.withColumn("field_count", F.size(F.split("raw_line", FIELD_SEPARATOR)))
     file_fault = F.when(~is_log_path(F.col("file_path")), "bad_path").when(
-        F.isnull("file_bytes"), "unreadable"
+        ~F.col("is_readable"), "unreadable"
     )
     whole_files = files.select("file_path", file_fault.alias("reason"))
-    return lines.unionByName(whole_files, allowMissingColumns=True).where(F.isnotnull("reason"))
+    return (
+        counted.select("file_path", "line_no", line_fault.alias("reason"), found, "raw_line")
+        .unionByName(whole_files, allowMissingColumns=True)
+        .where(F.isnotnull("reason"))
+    )
 
 
 def delivery_audit(files: DataFrame) -> DataFrame:

@@ -34,9 +34,9 @@ class Dataset:
     sort_by: tuple[str, ...] = ()
     never_null: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
-        """Read one or several folders as one input."""
-        rows = spark.read.schema(self.schema).parquet(*paths)
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read all partitions below a folder as one input. A flat table can be read as well."""
+        rows = spark.read.schema(self.schema).parquet(path)
         return rows.select(
             *(
                 F.coalesce(name, F.lit("")).alias(name) if name in self.never_null else name

@@ -25,6 +25,7 @@ ENCODED_NAMES_MARKER = "_ENCODED_NAMES"
 
 # Spares a reader most other files. The pattern has no dot, because a name's dot may be encoded.
 LOG_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*csv"}
+SKIP_UNREADABLE = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
 
 _LOG_PATH = r"\A[^/_]*_[^/_]*/[^/]*\.csv\z"
 
@@ -80,7 +81,9 @@ def split_lines(files: DataFrame) -> DataFrame:
     return _without_blanks(lines.withColumn("line_no", F.col("index").cast("long") + 1))
 
 
-def read_lines(spark: SparkSession, delivery: str, directory: str | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, delivery: str, directory: str | None = None, skip_unreadable: bool = False
+) -> DataFrame:
     """The lines of a delivery, or of one of its directories, as :func:`split_lines` gives them.
 
     Files of ordinary size are read whole, which numbers their lines without a shuffle. Larger
@@ -94,17 +97,38 @@ def read_lines(spark: SparkSession, delivery: str, directory: str | None = None)
 
     source = delivery if directory is None else _directory_paths(spark, delivery)[directory]
     source = folders.literal(source)
-    limit = int(spark.conf.get(MAX_WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
-    is_large = F.col("_metadata.file_size") > limit
-
-    found = spark.read.load(source, "binaryFile", **LOG_LISTING)
+    options = LOG_LISTING | (SKIP_UNREADABLE if skip_unreadable else {})
+    found, is_large = spark.read.load(source, "binaryFile", **options), _is_large(spark)
     lines = split_lines(as_delivered_files(found.where(~is_large), delivery))
-    if found.where(is_large).isEmpty():
+    if not found.where(is_large).count():
         return lines
-    large = spark.read.load(source, "text", **LOG_LISTING).where(is_large)
+    large = spark.read.load(source, "text", **options).where(is_large)
     return lines.unionByName(_number_split_lines(large, delivery))
 
 
+def list_files(spark: SparkSession, delivery: str) -> DataFrame:
+    """``file_path, is_readable`` for each delivered file. Large files of a folder are not tried."""
+    is_readable = F.isnotnull("file_bytes").alias("is_readable")
+    if is_packed(delivery):
+        return read_files(spark, delivery).select("file_path", is_readable)
+
+    def found(**options: bool) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True, **options)
+        return reader.load(folders.literal(delivery), "binaryFile")
+
+    # Without its content a file is only listed, so this side also holds those that cannot be read.
+    path = _path_below(spark, delivery, F.col("path")).alias("file_path")
+    listed = found().select(path, _is_large(spark).alias("is_readable"))
+    opened = as_delivered_files(found(**SKIP_UNREADABLE).where(~_is_large(spark)), delivery)
+    both = listed.unionByName(opened.select("file_path", is_readable))
+    return both.groupBy("file_path").agg(F.bool_or("is_readable").alias("is_readable"))
+
+
+def _is_large(spark: SparkSession) -> Column:
+    limit = int(spark.conf.get(MAX_WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
+    return F.col("_metadata.file_size") > limit
+
+
 def _number_split_lines(text: DataFrame, folder: str) -> DataFrame:
     """Number the lines of Spark's text source across splits. It skips a leading UTF-8 mark."""
     path = _path_below(text.sparkSession, folder, _percent_decode(F.col("_metadata.file_path")))

@@ -54,11 +54,19 @@ class Ledger(_RevisedTable):
         self._write(rows, revision, _CHANGES_MARKER)
 
     def touched_by(self, revision: int, keys: Sequence[str]) -> DataFrame:
-        """The rows of a load, with the rows of all earlier loads that share their keys."""
-        load = self._read([revision])
-        earlier = self._read([n for n in self._committed(_CHANGES_MARKER) if n < revision])
+        """The rows of a load, with the rows of all earlier loads that share their keys.
+
+        Loads tend to come area by area, so the range of the first key skips most earlier files.
+        """
+        load = self._read([revision]).drop("revision")
+        before = [number for number in self._committed(_CHANGES_MARKER) if number < revision]
+        if not before:
+            return load
+        lead = F.col(keys[0])
+        in_range = lead.isNull() | lead.between(*load.agg(F.min(lead), F.max(lead)).first())
+        earlier = self._read(before).drop("revision").where(in_range)
         related = join_nulls_equal(earlier, load.select(*keys).distinct(), keys, "left_semi")
-        return load.unionByName(related).drop("revision")
+        return load.unionByName(related)
 
 
 class KeyedTable(_RevisedTable):

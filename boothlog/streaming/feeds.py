@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from boothlog.sources import folders
-from boothlog.sources.delivery import LOG_LISTING, as_delivered_files
+from boothlog.sources.delivery import LOG_LISTING, SKIP_UNREADABLE, as_delivered_files
 from boothlog.sources.scratch import new_folder
 from boothlog.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
@@ -20,12 +20,7 @@ def watch_log_files(
 ) -> DataFrame:
     """The ``TURNO_UF/NAME.csv`` files that are moved into a folder. Unreadable ones are skipped."""
     found = _reader(spark, files_per_batch).load(
-        folders.literal(folder),
-        "binaryFile",
-        _BINARY_FILE,
-        ignoreCorruptFiles=True,
-        ignoreMissingFiles=True,
-        **LOG_LISTING,
+        folders.literal(folder), "binaryFile", _BINARY_FILE, **LOG_LISTING, **SKIP_UNREADABLE
     )
     return as_delivered_files(found, folder)
 

@@ -29,7 +29,8 @@ class LiveVoteStatistics(RecomputedTable):
     """The per-vote statistics. A section's later file revises the votes that it shares."""
 
     source = "log_files"
-    key = group = VOTE_KEY
+    key = VOTE_KEY
+    group = ("SG_UF", "NR_TURNO", "NR_ZONA", "NR_SECAO", "NR_SEQ_VOTO")
 
     def facts(self, batch: DataFrame) -> DataFrame:
         return with_vote_key(extract_votes(typed_rows(split_lines(batch)))).drop("log_file_name")

@@ -71,15 +71,32 @@ def test_a_directory_replaces_its_earlier_version_only(spark, store, tmp_path):
     assert data_files(store, "uf=BB") == untouched
 
 
-def test_a_failing_directory_is_reported_and_keeps_its_rows(spark, store, tmp_path, monkeypatch):
-    typed_rows = stages.typed_rows
-    fault = F.assert_true(~F.col("file_path").startswith("1_BB"), "made-up read error")
-    monkeypatch.setattr(stages, "typed_rows", lambda lines: typed_rows(lines.where(fault.isNull())))
-    delivery = write_files(tmp_path / "in", {"1_AA/a.csv": day_text(2), "1_BB/b.csv": day_text(2)})
-    outcome = stages.convert_delivery(spark, delivery, store)
+@pytest.fixture
+def damaged(tmp_path, configure):
+    """A delivery in which one file fails when it is read, as it would on a bad disk."""
+    files = {"1_AA/a.csv": day_text(2) + b"cut", "1_BB/sound.csv": day_text(1), "notes.txt": b"x"}
+    folder = write_files(tmp_path / "damaged", files)
+    # The made-up checksum beside the file does not match its bytes.
+    write_files(folder, {"1_BB/b.csv": b"text", "1_BB/.b.csv.crc": b"crc\0\0\0\2\0\0\0\0\0"})
+    configure("fs.file.impl", "org.apache.hadoop.fs.LocalFileSystem")
+    configure("fs.file.impl.disable.cache", "true")
+    return folder
+
+
+def test_a_failing_directory_is_reported_and_keeps_its_rows(spark, store, damaged):
+    outcome = stages.convert_delivery(spark, damaged, store)
     assert outcome.converted == ["1_AA"]
-    assert "made-up read error" in outcome.failed["1_BB"]
-    assert rows_per_log(spark, store) == {"1_AA/a.csv": 15, "1_BB/far.csv": 10}
+    assert "b.csv" in outcome.failed["1_BB"]
+    assert rows_per_log(spark, store) == {"1_AA/a.csv": 16, "1_BB/far.csv": 10}
+
+
+def test_an_unreadable_file_does_not_stop_the_quarantine(spark, damaged, tmp_path):
+    found = exports.write_quarantine(spark, damaged, str(tmp_path / "quarantine"))
+    assert rows_of(found) == [
+        ("1_AA/a.csv", 16, "too_few_fields", 1, "cut"),
+        ("1_BB/b.csv", None, "unreadable", None, None),
+        ("notes.txt", None, "bad_path", None, None),
+    ]
 
 
 def test_the_chain_resumes_after_a_stop_and_leaves_nothing_stale(spark, tmp_path, monkeypatch):
