@@ -158,7 +158,7 @@ class Instants:
         inputs = rows.withColumns({"_notice_no": self.notice_no, **values})
 
         def fold_instants(instants: DataFrame) -> DataFrame:
-            minutes = instants.withColumn("_minute", _minute(self.time))
+            minutes = stage(instants, "instants").withColumn("_minute", _minute(self.time))
             return _fold_blocks(minutes, keys, ["_minute"], [time], folds).drop("_minute")
 
         if self.units.split:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boothlog import vocabulary
-from boothlog.functions.text import classify
+from boothlog.functions.text import classify, empty_as_null
 from boothlog.operators.units import Units, for_each_unit
 
 LogPlan = Callable[[DataFrame, Units], DataFrame]
@@ -17,6 +17,10 @@ PHASE_MESSAGES = {
     for phase, steps in vocabulary.PHASE_STEPS.items()
 }
 
+# A log's name ends in its municipality, zone and section.
+NAMED_TAGS = ("municipio", "zona", "secao")
+_NAME_PATTERN = r"-([0-9]+)-([0-9]+)-([0-9]+)\.csv\z"
+
 
 def for_each_log(rows: DataFrame, *plans: LogPlan) -> DataFrame:
     """Chain plans that work log by log, so that they share one size check and one shuffle."""
@@ -42,6 +46,12 @@ def per_log(plan: LogPlan) -> Callable[..., DataFrame]:
     return run
 
 
+def named_in_file(tag: str) -> Column:
+    """The code that the log's name gives for one of ``NAMED_TAGS``; null for any other name."""
+    group = NAMED_TAGS.index(tag) + 1
+    return empty_as_null(F.regexp_extract("log_file_name", _NAME_PATTERN, group))
+
+
 def in_election_application() -> Column:
     """Whether the voting or the set-up application wrote the line."""
     return F.col("operation_label_2").isin(*vocabulary.ELECTION_APPLICATIONS)

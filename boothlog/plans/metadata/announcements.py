@@ -7,13 +7,9 @@ from boothlog.functions.text import mentions_any
 from boothlog.operators.folds import latest, previous
 from boothlog.operators.segments import segment_opened_by
 from boothlog.operators.units import Units
-from boothlog.plans.logs import in_election_application, per_log
+from boothlog.plans.logs import NAMED_TAGS, in_election_application, named_in_file, per_log
 from boothlog.vocabulary import ANNOUNCEMENTS
 
-# A log's name ends in its municipality, zone and section.
-_NAMED_TAGS = ("municipio", "zona", "secao")
-_NAME_PATTERN = r"-([0-9]+)-([0-9]+)-([0-9]+)\.csv\z"
-
 
 def is_announcement() -> Column:
     """Whether the line holds the keyword of an announcement, with or without a value."""
@@ -92,17 +88,12 @@ def daily_log_metadata(log: DataFrame) -> DataFrame:
 
 def file_name_mismatches(log: DataFrame) -> DataFrame:
     """Each municipality, zone or section that a log announces although its name says another."""
-    named = F.coalesce(
-        *(
-            F.when(F.col("tag") == tag, F.regexp_extract("log_file_name", _NAME_PATTERN, group))
-            for group, tag in enumerate(_NAMED_TAGS, start=1)
-        )
-    )
+    named = F.coalesce(*(F.when(F.col("tag") == tag, named_in_file(tag)) for tag in NAMED_TAGS))
     announced = F.col("tag_value")
     return (
         metadata_announcements(log)
         .withColumn("named_value", named)
-        .where((announced != "") & ~F.col("named_value").isin(F.lit(""), announced))
+        .where((announced != "") & (announced != F.col("named_value")))
         .groupBy("log_file_name", "tag", announced.alias("announced_value"), "named_value")
         .agg(F.count("*").alias("announcements"), F.min("line_no").alias("first_line"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boothlog.plans.process import flow, steps
+from boothlog.plans.process import flow, readings, steps
 from boothlog.sources.tables import read_log
 
 
@@ -31,6 +31,11 @@ def biometric_attempt_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.biometric_attempt_funnel(read_log(spark, data_dir))
 
 
+def fingerprint_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores at which each terminal model accepts and refuses a finger, by attempt."""
+    return readings.fingerprint_scores(read_log(spark, data_dir))
+
+
 def office_choice_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long voters take to choose for each office."""
     return steps.office_choice_times(read_log(spark, data_dir))

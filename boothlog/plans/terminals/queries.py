@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boothlog.plans.terminals import fleet, incidents
+from boothlog.plans.terminals import availability, fleet, incidents
 from boothlog.sources.tables import read_log, read_table
 
 
@@ -21,6 +21,18 @@ def clock_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.clock_regressions(read_log(spark, data_dir))
 
 
+def opening_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each terminal opened its polls, and whether it closed them."""
+    return availability.opening_delays(
+        read_log(spark, data_dir), read_table(spark, data_dir, "municipalities")
+    )
+
+
+def terminal_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where another terminal took over a section, and how long voting stood still."""
+    return availability.terminal_swaps(read_log(spark, data_dir))
+
+
 def terminal_fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts and errors of each terminal, with its model and age."""
     return fleet.terminal_fleet_health(

@@ -48,6 +48,13 @@ def create_temporary(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder from :func:`create_temporary` right away. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def literal(path: str) -> str:
     """The path with its glob characters escaped, so that a reader takes it as it stands."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

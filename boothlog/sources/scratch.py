@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from boothlog.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -23,12 +28,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the shared one; it lasts until the application ends."""
+    """A fresh folder below the shared one; it lasts until its scope or the application ends."""
     path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     folders.create_temporary(spark, path)
+    _made_in_scope.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that a block makes when it ends, for applications that never do."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            folders.remove_temporary(spark, path)
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows once and read them back, to cut their lineage or to use them many times."""
     spark = rows.sparkSession

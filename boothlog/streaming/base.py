@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from boothlog.session import default_settings
 from boothlog.sources.datasets import no_rows
 from boothlog.sources.revisions import KeyedTable, Ledger
+from boothlog.sources.scratch import scratch_scope
 from boothlog.sources.tables import TABLE_SCHEMAS
 
 # Streams drop nothing for lateness, so their state only grows and must not live on the heap.
@@ -116,5 +117,7 @@ class RecomputedTable(UpsertedTable):
         return stream.writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.append(self.facts(batch), batch_id)
-        self._table.upsert(self.compute(self._ledger.touched_by(batch_id, self.group)), batch_id)
+        with scratch_scope(self.spark):
+            self._ledger.append(self.facts(batch), batch_id)
+            touched = self._ledger.touched_by(batch_id, self.group)
+            self._table.upsert(self.compute(touched), batch_id)

@@ -35,8 +35,9 @@ PHASE_STEPS = {
 }
 
 # What a terminal announces about itself at every start.
+MODEL_ANNOUNCEMENT = Tag("modelo_urna", "Modelo de Urna", "Modelo de Urna: (.*)")
 ANNOUNCEMENTS = (
-    Tag("modelo_urna", "Modelo de Urna", "Modelo de Urna: (.*)"),
+    MODEL_ANNOUNCEMENT,
     Tag("municipio", "Município", "Município: ([0-9]+)"),
     Tag("zona", "Zona", "Zona Eleitoral: ([0-9]+)"),
     Tag("secao", "Seção Eleitoral", "Seção Eleitoral: ([0-9]+)"),
@@ -52,6 +53,9 @@ HEADER_FIELDS = (
     Tag("secao", "Seção", "Seção Eleitoral: (.*)"),
 )
 
+OPENING_MESSAGE = "Recepção de eleitores aberta"
+CLOSING_MESSAGE = "Recepção de eleitores encerrada"
+
 BATTERY_MESSAGE = "Alimentação pela bateria"
 MAINS_MESSAGE = "Alimentação pela rede"
 

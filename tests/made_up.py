@@ -10,7 +10,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from boothlog.sources.tables import TABLE_SCHEMAS, table_path
-from boothlog.vocabulary import ATTEMPT_STEPS, BATTERY_MESSAGE, MAINS_MESSAGE, STEP_MESSAGES
+from boothlog.vocabulary import (
+    ATTEMPT_STEPS,
+    BATTERY_MESSAGE,
+    CLOSING_MESSAGE,
+    MAINS_MESSAGE,
+    OPENING_MESSAGE,
+    STEP_MESSAGES,
+)
 
 OPENING = datetime(2022, 10, 2, 8)
 
@@ -180,6 +187,27 @@ def _faulty_log(rng, name, voters, start=0, **announced):
     return [row for row in rows for _ in range(rng.choices((0, 1, 2), (1, 40, 1))[0])]
 
 
+def _relay_of_spares():
+    """A section that wears out one terminal after another, each with its own opening."""
+    rows = []
+    for number in range(24):
+        start = 500 * (number // 2)
+        events = [
+            (start, f"Modelo de Urna: TV-{number % 2}" if number % 5 else "Modelo de Urna"),
+            (start if number % 7 else None, OPENING_MESSAGE),
+            (start, "Leitura aceita, escore 1"),
+            (start + 1, "ATTEMPT1"),
+            (start + 2, f"Leitura recusada, escore {number**7}"),
+            (start + 3, "ATTEMPT2"),
+            (start + 4, f"Leitura aceita, escore {50 + number}"),
+            (start + 30, "DONE"),
+            (start + 40 * number, "DONE" if number % 3 else CLOSING_MESSAGE),
+        ]
+        name = f"1_BB/t{number}-00{number % 3}00-5-6.csv"
+        rows += log_lines(events, name, some_id=str(200 + number))
+    return rows + rows[:12]
+
+
 def awkward_tables(seed=7):
     """Small input tables that keep their keys' promises and break everything else."""
     rng = random.Random(seed)
@@ -208,6 +236,7 @@ def awkward_tables(seed=7):
         "1_BB/t2-1-2-77.csv",
     )
     rng.shuffle(log)
+    log += _relay_of_spares()
 
     resent = log_text(_faulty_log(rng, "1_AA/x.csv", 8), "\r\n")
     files = {

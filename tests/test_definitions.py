@@ -24,6 +24,7 @@ ORDERED = (
     "event_segment_statistics",
     "extract_votes",
     "fill_metadata_in_file_order",
+    "fingerprint_scores",
     "first_typed_ids",
     "manual_release_streaks",
     "mark_log_votes",
@@ -33,6 +34,8 @@ ORDERED = (
     "segment_by_start_marker",
     "segment_in_file_order",
     "step_transitions",
+    "stream_vote_timeline",
+    "terminal_swaps",
     "unique_log_events",
     "vote_order_violations",
     "vote_path_variants",

@@ -3,7 +3,7 @@
 import pytest
 
 from boothlog.session import default_settings
-from boothlog.sources import delivery, scratch
+from boothlog.sources import delivery, folders, scratch
 from boothlog.sources.datasets import VOTES
 from boothlog.sources.parsing import raw_rows, typed_rows
 from boothlog.sources.revisions import KeyedTable
@@ -78,6 +78,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(scratch.CHECKPOINT_SETTING) in name for name in files)
 
 
+def test_a_scope_removes_its_own_folders_and_no_others(spark, tmp_path):
+    before = scratch.new_folder(spark, "before")
+    with scratch.scratch_scope(spark):
+        inside = scratch.new_folder(spark, "inside")
+    folders.remove_temporary(spark, str(tmp_path))
+    assert folders.exists(spark, before) and tmp_path.exists()
+    assert not folders.exists(spark, inside)
+
+
 def test_default_settings_yield_to_the_session_and_do_not_last(spark, configure):
     configure("made.up.chosen", "own")
     with pytest.raises(ZeroDivisionError):
