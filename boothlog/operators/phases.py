@@ -10,6 +10,7 @@ none exceeds 3,600 entries per phase. The window then only adds the gaps between
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,63 +30,61 @@ MAX_PHASES = 16
 _TICKS_PER_SECOND = MAX_PHASES * MICROS_PER_SECOND
 
 
+class Total(NamedTuple):
+    """A SQL expression, and a function that can merge its own results: sum, min or max."""
+
+    function: str
+    value: str
+
+
 def time_phases(
     rows: DataFrame,
     segments: Units,
     time: str,
     phase_columns: Sequence[str],
-    totals: Mapping[str, str],
+    totals: Mapping[str, Total],
 ) -> DataFrame:
     """Per segment: its keys, the seconds of each phase, ``first_at``, ``last_at`` and ``totals``.
 
     A row's ``phase_no`` is its index into ``phase_columns``, and orders rows of equal time. A
-    phase's seconds are null unless one of its dated rows follows another dated row. ``totals``
-    maps columns to a function that can be applied to its own results: sum, min or max.
+    phase's seconds are null unless one of its dated rows follows another dated row.
     """
     if len(phase_columns) > MAX_PHASES:
         raise ValueError(f"at most {MAX_PHASES} phases are supported")
-    totals = {"first_at": "min", "last_at": "max", **totals}
-    merged = [f"{function}(`{name}`) AS `{name}`" for name, function in totals.items()]
+    totals = {"first_at": Total("min", f"`{time}`"), "last_at": Total("max", f"`{time}`"), **totals}
+    aggregates = [f"{function}({value}) AS `{name}`" for name, (function, value) in totals.items()]
+    seconds = [f"if(phase_no = {n}, _gap, NULL)" for n in range(len(phase_columns))]
 
     # Spark sorts groups by a prefix of their first key, so lead with one that tells them apart.
     segment = ["_fingerprint", *segments.keys]
-    moment = F.col(time)
-    spans = rows.withColumns(
-        {"_fingerprint": F.xxhash64(*segments.keys), "first_at": moment, "last_at": moment}
-    )
+    spans, start, end = rows.withColumn("_fingerprint", F.xxhash64(*segments.keys)), time, time
     if segments.split:
-        spans = _condense_hours(spans, segment, len(phase_columns), merged)
-
-    seconds = []
-    for number, name in enumerate(phase_columns):
-        share = f"if(phase_no = {number}, _gap, NULL)"
-        if segments.split:
-            share = f"coalesce({share} + _inside{number}, {share}, _inside{number})"
-        seconds.append(f"sum({share}) AS `{name}`")
+        spans = _condense_hours(spans, segment, time, len(phase_columns), aggregates)
+        start, end = "first_at", "last_at"
+        aggregates = [f"{total.function}(`{name}`) AS `{name}`" for name, total in totals.items()]
+        seconds = [f"coalesce(_inside{n} + {s}, _inside{n}, {s})" for n, s in enumerate(seconds)]
 
-    in_order = Window.partitionBy(*segment).orderBy("first_at", "phase_no")
+    in_order = Window.partitionBy(*segment).orderBy(start, "phase_no")
+    sums = [f"sum({value}) AS `{name}`" for name, value in zip(phase_columns, seconds)]
     return (
-        spans.withColumn("_gap", seconds_between(F.lag("last_at").over(in_order), "first_at"))
+        spans.withColumn("_gap", seconds_between(F.lag(end).over(in_order), start))
         .groupBy(*segment)
-        .agg(*map(F.expr, seconds + merged))
+        .agg(*map(F.expr, sums + aggregates))
         .drop("_fingerprint")
     )
 
 
 def _condense_hours(
-    rows: DataFrame, segment: Sequence[str], phases: int, merged: Sequence[str]
+    rows: DataFrame, segment: Sequence[str], time: str, phases: int, totals: Sequence[str]
 ) -> DataFrame:
     """One row per segment and hour, with the phase that opens it and the seconds inside it."""
     ticks = rows.withColumns(
-        {
-            "_hour": floor_to(epoch_seconds("first_at"), HOUR),
-            "_micros": ordinal_micros(F.col("first_at")),
-        }
+        {"_hour": floor_to(epoch_seconds(time), HOUR), "_micros": ordinal_micros(F.col(time))}
     )
     aggregates = [
         f"sort_array(collect_set(_micros * {MAX_PHASES} + phase_no)) AS _ticks",
-        *(f"count_if(phase_no = {n} AND first_at IS NOT NULL) AS _rows{n}" for n in range(phases)),
-        *merged,
+        *(f"count_if(phase_no = {n} AND _micros IS NOT NULL) AS _rows{n}" for n in range(phases)),
+        *totals,
     ]
     return (
         ticks.groupBy(*segment, "_hour")

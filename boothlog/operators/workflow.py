@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boothlog.functions.text import classify
-from boothlog.operators.phases import time_phases
+from boothlog.operators.phases import Total, time_phases
 from boothlog.operators.segments import segment_closed_by
 from boothlog.operators.units import Units, for_each_unit
 
@@ -52,16 +52,16 @@ class Workflow:
         and the earliest non-null value of each attribute.
         """
         message = F.col(self.message)
-        dated = {name: F.when(F.isnotnull(name), F.struct(self.time, name)) for name in attributes}
         described = rows.withColumns(
             {
                 "phase_no": classify(message, dict(enumerate(self.phases.values()))),
                 "attempts": classify(message, {1: self.attempts}, default=0),
                 "failed": message.isin(*self.failures),
-                **dated,
             }
         )
-        totals = {"attempts": "sum", "failed": "max", **dict.fromkeys(attributes, "min")}
+        totals = {"attempts": Total("sum", "attempts"), "failed": Total("max", "failed")}
+        for name in attributes:
+            totals[name] = Total("min", f"nvl2(`{name}`, struct(`{self.time}`, `{name}`), NULL)")
         return time_phases(described, runs, self.time, list(self.phases), totals).selectExpr(
             *(f"`{name}`" for name in runs.keys),
             "attempts",
