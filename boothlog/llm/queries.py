@@ -3,19 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boothlog.llm.embedding_duplicates import embedding_groups
+from boothlog.llm.html_extraction import extract_main_text, fit_token_weights
+from boothlog.llm.language_id import fit_language_model, identify_language
+from boothlog.llm.line_templates import remove_recurring_lines
 from boothlog.llm.near_duplicates import Similarity, near_duplicate_groups
 from boothlog.llm.packing import cut_into_pieces, pack_pieces
+from boothlog.llm.page_outcomes import label_pages
+from boothlog.llm.perplexity_filter import judge_perplexity
+from boothlog.llm.piece_sampling import decode_pieces, sample_segmentations
 from boothlog.llm.quality_rules import fit_ngram_ratios, judge_quality
 from boothlog.llm.tables import read_corpus_table, trusted_ids
 from boothlog.llm.tokenization import tokenizer_file
+from boothlog.llm.url_filters import ALLOW, BLOCK, Rule, fit_reputation, judge_urls
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+LANGUAGE_FOLDS = 5
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that share 80 percent of their word pairs."""
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without the furniture around it."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_token_weights(pages))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL, by the rules or else by how its host's pages turned out."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, fit_reputation(label_pages(pages)), URL_RULES)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language; a fifth is ``held_out`` of training to measure it."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return near_duplicate_groups(docs, Similarity(shingle_words=2))
+    fold = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS
+    held_out = F.coalesce(fold == 0, F.lit(True))
+    found = identify_language(docs, fit_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +55,36 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, fit_ngram_ratios(docs, trusted_ids(spark, data_dir)))
 
 
+def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled as good, and its verdict."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return judge_perplexity(docs, trusted_ids(spark, data_dir))
+
+
+def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that recur across documents, and their number."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_recurring_lines(docs.select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80 percent of their word pairs."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=2))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of vectors that are linked by a cosine of 0.9 or more."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different encodings of each document, and the text that each decodes to."""
+    model = tokenizer_file(PIECE_VOCABULARY)
+    samples = sample_segmentations(read_corpus_table(spark, data_dir, "documents"), model)
+    return samples.withColumn("text", decode_pieces("ids", model))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2,048."""
     return packing_plan(read_corpus_table(spark, data_dir, "documents"))
