@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from boothlog.llm.tables import store
@@ -58,8 +58,9 @@ def embedding_groups(
     vec_id = F.col("vec_id").cast("bigint")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = vec_id.isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    digests = (F.xxhash64(F.lit(seed), "embedding").alias(f"half{seed}") for seed in range(2))
-    rows = embeddings.select(vec_id, "embedding", F.when(usable, F.struct(*digests)).alias("digest"))
+    halves = (F.xxhash64(F.lit(seed), "embedding").alias(f"half{seed}") for seed in range(2))
+    digest = F.when(usable, F.struct(*halves))
+    rows = embeddings.select(vec_id, "embedding", digest.alias("digest"))
 
     distinct = rows.dropna(subset="digest").groupBy("digest")
     distinct = distinct.agg(
@@ -161,9 +162,11 @@ def _confirm(suspects: DataFrame, vectors: DataFrame, threshold: float) -> DataF
         squares = np.einsum("ij,ij->i", values, values)
         n_links, groups = np.zeros(len(values), np.int64), UnionFind(len(values))
         for rows, possible in possible_pairs(left, right, threshold):
-            rows, columns = low[rows], high[possible.any(axis=0)]
+            wanted = possible.any(axis=0)
+            rows, columns = low[rows], high[wanted]
             lengths = np.sqrt(np.outer(squares[rows], squares[columns]))
-            linked = values[rows] @ values[columns].T / lengths >= threshold
+            cosines = values[rows] @ values[columns].T / lengths
+            linked = possible[:, wanted] & (cosines >= threshold)
             n_links[rows] += linked @ copies[columns]
             n_links[columns] += copies[rows] @ linked
             linked_rows, linked_columns = np.nonzero(linked)
@@ -177,7 +180,7 @@ def _confirm(suspects: DataFrame, vectors: DataFrame, threshold: float) -> DataF
     return _by_tile(tiles).applyInArrow(confirm, "node bigint, n_links bigint, root bigint")
 
 
-def _by_tile(rows: DataFrame):
+def _by_tile(rows: DataFrame) -> GroupedData:
     """Tiles cost far more than their bytes suggest, so their tasks must not be merged by size."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE).groupBy(*_TILE)
 
