@@ -135,7 +135,8 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     host, choices = F.col("host"), []
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         on_host = (host == rule.host) | host.endswith(f".{rule.host}")
-        found = F.named_struct(*map(F.lit, ("name", rule.host + rule.path, "verdict", rule.verdict)))
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        found = F.struct(name.alias("name"), verdict.alias("verdict"))
         choices.append(F.when(on_host & F.col("path").startswith(rule.path), found))
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
@@ -152,7 +153,7 @@ def _prior_strength(nodes: DataFrame, parents: Sequence[str]) -> float:
     )
     totals = families.drop(*parents).groupBy().sum().first()
     siblings, between, within, repeats, size = totals
-    if not siblings or repeats < 1 or between + within < 1e-9:
+    if not size or siblings < 1 or repeats < 1 or between + within < 1e-9:
         return _UNKNOWN_STRENGTH
     noise = within / repeats
     spread = (between - siblings * noise) / size
