@@ -7,8 +7,10 @@ with Fixed Depth Tree" (2017), but by counting instead of in arrival order:
 2. The token count and the leading tokens lead to a *leaf*.
 3. The other tokens are the line's *fields*. In a long line neighbouring tokens share a field, so a
    line of any length is a few hashes.
-4. Within a leaf, a field is constant if its value is about as common as the line's better half of
-   fields, and variable otherwise. The leaf and the constant fields are the line's *template*.
+4. The commonest value of each field makes a leaf's main *template*, which takes every line that
+   agrees with it in half its fields.
+5. In any other line, a field is constant if its value is about as common in the leaf as the line's
+   better half of fields, and variable otherwise. The leaf and those constants are its template.
 
 Only built-in functions are used. Every count is combined on the map side, and texts are shuffled
 once, by id, to meet the numbers of the lines that they lose.
@@ -116,24 +118,28 @@ def _learn_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """
     variants = store(lines.select("leaf", "line_id", "fields").distinct(), "variants")
     branching = variants.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    fields = store(
-        join_nulls_equal(variants, branching, ["leaf"], "semi")
-        .select("leaf", "line_id", F.explode("fields").alias("field"))
-        .select("line_id", F.xxhash64("leaf", "field").alias("field")),
-        "fields",
-    )
-    common = fields.groupBy("field").agg(F.count("*").alias("support"))
-    common = common.where(F.col("support") >= tree.min_documents)
-    ranked = F.sort_array(F.collect_list(F.struct("support", "field")), asc=False)
+    fields = store(join_nulls_equal(variants, branching, ["leaf"], "semi"), "branching")
+    fields = fields.select("leaf", "line_id", F.posexplode("fields").alias("field_no", "value"))
+    field, value = ["leaf", "field_no"], F.col("value")
+    common = fields.groupBy(*field, "value").agg(F.count("*").alias("support"))
+    common = store(common.where(F.col("support") >= tree.min_documents), "common")
+    usual = F.max(F.struct("support", value))["value"]
+    commonest = common.groupBy(*field).agg(usual.alias("usual"))
+
     needed = F.ceil(F.size("ranked") * F.lit(tree.similarity)).cast("int")
     constant = F.filter("ranked", lambda entry: 2 * entry["support"] > F.col("level"))
+    own_template = F.xxhash64("leaf", F.sort_array(constant["value"]))
+    template = F.when(F.col("agreeing") >= needed, F.col("leaf")).otherwise(own_template)
     return (
-        join_nulls_equal(fields, common, ["field"], "left")
-        .groupBy("line_id")
-        .agg(ranked.alias("ranked"))
+        fields.join(join_nulls_equal(common, commonest, field), [*field, "value"], "left")
+        .groupBy("line_id", "leaf")
+        .agg(
+            F.count_if(value == F.col("usual")).alias("agreeing"),
+            F.sort_array(F.collect_list(F.struct("support", value)), asc=False).alias("ranked"),
+        )
         .withColumn("level", F.get("ranked", needed - 1)["support"])
         .where(F.col("level").isNotNull())
-        .select("line_id", F.xxhash64(F.sort_array(constant["field"])).alias("template"))
+        .select("line_id", template.alias("template"))
     )
 
 
