@@ -29,7 +29,7 @@ from boothlog.llm.trigrams import (
     bigram_keys,
     counts_of_counts,
     discounts,
-    first_word,
+    key_of,
     last_word,
     middle_word,
     pack,
@@ -48,22 +48,27 @@ _BIGRAMS, _TRIGRAMS, _REQUESTS = range(3)
 _UNITS_PER_NAT = 1_000_000
 
 
-@dataclass(frozen=True)
 class Sharding:
-    """Lays the training tokens out by their context, and cuts them into equal shards."""
+    """Lays the training tokens out by their context, and cuts them into equal shards.
+
+    Word ids are hashes, so a word's tokens are taken to lie evenly over the words before it.
+    """
 
-    tokens_before_word: Broadcast
-    shard_tokens: int
+    def __init__(self, tokens_per_word: np.ndarray, shard_tokens: int):
+        before = bounds_of(tokens_per_word)
+        cuts = np.arange(shard_tokens, before[-1], shard_tokens)
+        words = np.searchsorted(before, cuts, side="right") - 1
+        firsts = ((cuts - before[words]) / tokens_per_word[words] * VOCABULARY).astype(np.int64)
+        self._first_keys = key_of(firsts, words, 0)
+        self.shard_tokens = shard_tokens
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """The shard of each key; it never falls as keys rise."""
-        before, words = self.tokens_before_word.value, middle_word(keys)
-        within = first_word(keys) / VOCABULARY * (before[words + 1] - before[words])
-        return (before[words] + within.astype(np.int64)) // self.shard_tokens
+        return np.searchsorted(self._first_keys, keys, side="right")
 
     def last_shard_of(self, keys: np.ndarray) -> np.ndarray:
         """The last shard that has contexts which end in the same word as each key's."""
-        return self.shard_of(keys | VOCABULARY**2 - 1)
+        return self.shard_of(key_of(VOCABULARY - 1, middle_word(keys), 0))
 
 
 @dataclass(frozen=True)
@@ -88,8 +93,7 @@ def fit_trigram_model(texts: DataFrame, shard_tokens: int = 1_000_000) -> Trigra
     def context_words(batches: Batches) -> Iterator[np.ndarray]:
         return (middle_word(keys) for _, keys, _ in _keyed_slices(batches))
 
-    tokens_before_word = bounds_of(_count_words(texts, context_words))
-    sharding = Sharding(context.broadcast(tokens_before_word), shard_tokens)
+    sharding = Sharding(_count_words(texts, context_words), shard_tokens)
 
     def trigrams_of(batches: Batches) -> Iterator[np.ndarray]:
         return (keys for _, keys, _ in _keyed_slices(batches))
@@ -103,7 +107,7 @@ def fit_trigram_model(texts: DataFrame, shard_tokens: int = 1_000_000) -> Trigra
     # Each lower order counts the distinct n-grams of the order above that end in it.
     trigrams = store(_count_ngrams(texts, trigrams_of, sharding), "trigrams")
     bigrams = store(_count_ngrams(trigrams, bigrams_of, sharding), "bigrams")
-    unigrams = unigram_probabilities(_count_words(bigrams, words_of))
+    unigrams = unigram_probabilities(_count_words(bigrams, words_of)).astype(np.float32)
     by_order = {_BIGRAMS: _discounts_of(bigrams), _TRIGRAMS: _discounts_of(trigrams)}
     return TrigramModel(sharding, trigrams, bigrams, by_order, context.broadcast(unigrams))
 
@@ -245,7 +249,7 @@ def _answer(parcels: DataFrame, model: TrigramModel) -> DataFrame:
                 if row["kind"] != _REQUESTS:
                     orders.append((row["kind"], Order(keys, payload, by_order[row["kind"]])))
                     continue
-                chances = unigrams.value[last_word(keys)]
+                chances = unigrams.value[last_word(keys)].astype(np.float64)
                 for kind, order in orders:
                     grams = bigram_keys(keys) if kind == _BIGRAMS else keys
                     chances = order.interpolate(grams, chances)

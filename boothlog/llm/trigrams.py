@@ -35,12 +35,12 @@ def trigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = np.full(len(ids) + 3 * len(rows), START)
     padded[ranges(starts + 2, counts)] = ids
     padded[starts + 2 + counts] = END
-    keys = (padded[1:-1] << WORD_BITS | padded[:-2]) << WORD_BITS | padded[2:]
+    keys = key_of(padded[:-2], padded[1:-1], padded[2:])
     return keys[padded[2:] != START], np.repeat(rows, counts + 1)
 
 
-def first_word(keys: np.ndarray) -> np.ndarray:
-    return keys >> WORD_BITS & _WORD_MASK
+def key_of(first: np.ndarray | int, middle: np.ndarray, last: np.ndarray | int) -> np.ndarray:
+    return (middle << WORD_BITS | first) << WORD_BITS | last
 
 
 def middle_word(keys: np.ndarray) -> np.ndarray:
