@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boothlog.llm.tables import WORD_PATTERN, mark_trusted, once
+from boothlog.llm.tables import WORD_PATTERN, mark_trusted, once, split_words
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -25,8 +25,6 @@ REPEAT_WINDOW = 5
 MIN_LOG_RATIO = -math.log(2)
 
 _SYMBOL_PATTERN = "[#*$%&|<>]"
-# Runs of ASCII punctuation are tokens of their own, whichever word they are attached to.
-_TOKEN_PATTERN = r"[^\x20\x09-\x0D\p{Punct}]+|\p{Punct}+"
 
 
 @dataclass(frozen=True)
@@ -38,8 +36,13 @@ class NgramRatios:
     def mean_over(self, tokens: Column) -> Column:
         """The mean log ratio of the tokens and their neighbouring pairs; null without tokens."""
         table = F.from_json(F.lit(json.dumps(list(self.log_ratios))), "array<double>")
-        buckets = _ngram_buckets(tokens, len(self.log_ratios))
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
+
+        def log_ratio(token: Column, follower: Column) -> Column:
+            single, pair = _ngram_buckets(token, follower, len(self.log_ratios))
+            return table[single] + F.coalesce(table[pair], F.lit(0.0))
+
+        terms = F.zip_with(tokens, _followers(tokens), log_ratio)
+        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
         return F.when(F.size(tokens) > 0, total / (2 * F.size(tokens) - 1))
 
 
@@ -52,9 +55,13 @@ def fit_ngram_ratios(
     with little evidence has a ratio near one. Without any trusted text all ratios are one.
     """
     marked = mark_trusted(docs.select("doc_id", "text"), trusted)
+    neighbours = F.arrays_zip("token", _followers(F.col("token")).alias("follower"))
+    grams = F.array(*_ngram_buckets(F.col("token"), F.col("follower"), buckets))
     counts = (
-        marked.select("trusted", once(_matches(_TOKEN_PATTERN)).alias("tokens"))
-        .select("trusted", F.explode(_ngram_buckets(F.col("tokens"), buckets)).alias("bucket"))
+        marked.select("trusted", once(_tokens()).alias("token"))
+        .select("trusted", F.inline(neighbours))
+        .select("trusted", F.explode(grams).alias("bucket"))
+        .dropna()
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
         .collect()
@@ -104,7 +111,7 @@ def _verdict(ratios: NgramRatios, min_log_ratio: float) -> Column:
             "n_dup_lines": F.transform(F.array(lines), _count_repeats)[0],
             "n_repeat_words": F.transform(F.array(_windows(words)), _count_repeated_words)[0],
         }
-        log_ratio = F.transform(F.array(_matches(_TOKEN_PATTERN)), ratios.mean_over)[0]
+        log_ratio = F.transform(F.array(_tokens()), ratios.mean_over)[0]
         fields = (count.cast("bigint").alias(name) for name, count in counts.items())
         return F.struct(*fields, log_ratio.alias("log_ratio"))
 
@@ -118,26 +125,26 @@ def _verdict(ratios: NgramRatios, min_log_ratio: float) -> Column:
             .withField("log_ratio", found["log_ratio"])
         )
 
-    return F.transform(F.transform(F.array(_matches(WORD_PATTERN)), measure), decide)
+    return F.transform(F.transform(F.array(split_words(_text())), measure), decide)
 
 
 def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def _matches(pattern: str) -> Column:
-    return F.regexp_extract_all(_text(), F.lit(pattern), 0)
+def _tokens() -> Column:
+    """Words, with each run of ASCII punctuation as a token of its own."""
+    return split_words(F.regexp_replace(_text(), r"\p{Punct}+", " $0 "))
 
 
-def _ngram_buckets(tokens: Column, buckets: int) -> Column:
-    def bucket(*gram: Column) -> Column:
-        return F.pmod(F.hash(*gram), F.lit(buckets))
+def _followers(tokens: Column) -> Column:
+    return F.slice(tokens, 2, F.size(tokens))
 
-    followers = F.slice(tokens, 2, F.size(tokens))
-    return F.concat(
-        F.transform(tokens, lambda token: bucket(token)),
-        F.transform(followers, lambda token, before: bucket(tokens[before], token)),
-    )
+
+def _ngram_buckets(token: Column, follower: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token and of its pair with the next, which the last token lacks."""
+    single, pair = (F.pmod(F.hash(*gram), F.lit(buckets)) for gram in ([token], [token, follower]))
+    return single, F.when(follower.isNotNull(), pair)
 
 
 def _windows(words: Column) -> Column:
@@ -167,6 +174,6 @@ def _count_repeated_words(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, gain), F.lit(0), lambda total, new: total + new)
 
-    entries = F.transform(windows, lambda w, start: F.struct(w.alias("window"), start.alias("start")))
+    entries = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
     count = F.transform(F.transform(F.array(F.sort_array(entries)), repeated_starts), covered)[0]
     return F.when(_count_repeats(windows) > 0, count).otherwise(0)
