@@ -42,7 +42,7 @@ class TokenWeights:
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
     def weight(self, zone: str, kind: str) -> float:
-        """Twice the smoothed share in content less one, kept positive for words and else negative."""
+        """Twice the smoothed share in content less one; positive for words, negative for tags."""
         content, total = self.counts.get((zone, kind), (0, 0))
         share = (content + _PRIOR_TOKENS * _prior_share(zone, kind)) / (total + _PRIOR_TOKENS)
         if kind in (WORDS, LINK_WORDS):

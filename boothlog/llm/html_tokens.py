@@ -15,7 +15,9 @@ INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 WORDS, LINK_WORDS, FURNITURE = "#words", "#link words", "#furniture"
 
 # Element names of the HTML standard, by what they mean for the text.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture "
@@ -43,7 +45,7 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*>?",
     re.DOTALL,
 )
-_RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.I) for name in RAW_TEXT_TAGS}
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I) for tag in RAW_TEXT_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S+")
