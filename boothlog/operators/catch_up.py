@@ -1,21 +1,19 @@
 """For rows that wait for a value, the first later row of the unit that reaches it.
 
-As a join this compares each waiting row with all later rows. One pass with a heap does it in
-``n log n`` instead. A long unit is passed over block by block, and then in ever wider stretches
-that keep only the rows still waiting and the record highs of each block, since no other row can be
-the first to reach a value from outside it.
+As one join this compares each waiting row with all later rows. Instead the rows are the leaves of a
+tree in which each node lists the greatest value under each of its children. A goal climbs until a
+later sibling reaches it, and then descends into the first child that does. No group has more rows
+than a node has children, and the steps grow with the logarithm of a unit's length.
 """
 
-import heapq
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boothlog.operators.joins import join_nulls_equal, look_up_salted
 from boothlog.operators.units import Units
 from boothlog.sources.scratch import stage
 
-BLOCKS_PER_STRETCH = 64
+CHILD_BITS = 7
 
 
 def first_to_reach(
@@ -26,46 +24,53 @@ def first_to_reach(
     That is the least later position whose ``value`` is at least the goal, or null. All three
     columns are whole numbers, and only ``goal`` may be null.
     """
+    rows = stage(rows, "waiting")
+    first, last = rows.agg(F.min(position), F.max(position)).fillna(0).first()
+    leaf = F.col(position).cast("long") - first
+    height = max(-(-(last - first).bit_length() // CHILD_BITS), 1)
+    leaves = rows.select(*units.keys, leaf.alias("_node"), F.col(value).alias("_top"))
+    levels = tree_levels(leaves, units.keys, height)
+    found, depth = F.col("_found"), F.col("_level")
+
+    def visit(goals: DataFrame, level: int, node: Column, after: Column, due: Column) -> DataFrame:
+        """Point the goals that are due at the node's first child after ``after`` to reach them."""
+        goals, keys = goals.withColumn("_node", node), [*units.keys, "_node"]
+        if units.split:
+            goals = look_up_salted(goals, levels[level], keys)
+        else:
+            goals = join_nulls_equal(goals, levels[level], keys, "left")
+        reaching = F.filter(
+            "_children", lambda child: (child["_node"] > after) & (child["_top"] >= F.col(goal))
+        )
+        moved = {
+            "_found": F.when(due, F.array_min(reaching["_node"])).otherwise(found),
+            "_level": F.when(due, level).otherwise(depth),
+        }
+        return goals.withColumns(moved).drop("_children")
 
-    def sweep(block: pa.Table) -> pa.Table:
-        block = block.sort_by(position)
-        reached_at, is_record = [None] * len(block), [False] * len(block)
-        waiting, highest = [], None
-        columns = (block[name].to_pylist() for name in (position, value, goal))
-        for index, (place, level, wanted) in enumerate(zip(*columns)):
-            while waiting and waiting[0][0] <= level:
-                reached_at[heapq.heappop(waiting)[1]] = place
-            if wanted is not None:
-                heapq.heappush(waiting, (wanted, index))
-            if highest is None or level > highest:
-                highest, is_record[index] = level, True
-        block = block.append_column("reached_at", pa.array(reached_at, pa.int64()))
-        return block.append_column("_is_record", pa.array(is_record))
+    def ancestor(generations: int) -> Column:
+        return F.shiftright(leaf, min(CHILD_BITS * generations, 63))
 
-    def sweep_blocks(blocks: DataFrame) -> DataFrame:
-        added = {"reached_at": F.lit(None).cast("long"), "_is_record": F.lit(None).cast("boolean")}
-        schema = blocks.withColumns(added).schema
-        return blocks.groupBy(*units.keys, "_block").applyInArrow(sweep, schema)
+    unknown = dict.fromkeys(("_found", "_level"), F.lit(None).cast("long"))
+    goals = rows.where(F.col(goal).isNotNull()).withColumns(unknown)
+    for level in range(height):
+        goals = visit(goals, level, ancestor(level + 1), ancestor(level), found.isNull())
+    for level in reversed(range(height - 1)):
+        goals = visit(goals, level, found, F.lit(-1), found.isNotNull() & (depth == level + 1))
+    return goals.select(*rows.columns, (found + first).alias("reached_at"))
 
-    output = [*rows.columns, "reached_at"]
-    has_goal, is_reached = F.col(goal).isNotNull(), F.col("reached_at").isNotNull()
-    if not units.split:
-        return sweep_blocks(rows.withColumn("_block", F.lit(0))).where(has_goal).select(*output)
 
-    remaining = stage(rows.withColumn("_block", units.block_of(F.col(position))), "waiting")
-    first, last = remaining.agg(F.min("_block"), F.max("_block")).fillna(0).first()
-    remaining, last = remaining.withColumn("_block", F.col("_block") - first), last - first
-    answers = []
-    while last > 0:
-        swept = stage(sweep_blocks(remaining), "waiting")
-        answers.append(swept.where(is_reached).select(*output))
-        remaining = (
-            swept.withColumn(goal, F.when(~is_reached, F.col(goal)))
-            .where(has_goal | F.col("_is_record"))
-            .select(*rows.columns, F.floor(F.col("_block") / BLOCKS_PER_STRETCH).alias("_block"))
+def tree_levels(leaves: DataFrame, keys: tuple[str, ...], height: int) -> list[DataFrame]:
+    """Each level's ``_node, _children``, from the lowest up, over leaves of ``_node, _top``."""
+    levels, nodes = [], leaves
+    for _ in range(height):
+        nodes = (
+            nodes.groupBy(*keys, F.shiftright("_node", CHILD_BITS).alias("_parent"))
+            .agg(
+                F.max("_top").alias("_top"),
+                F.collect_list(F.struct("_node", "_top")).alias("_children"),
+            )
+            .withColumnRenamed("_parent", "_node")
         )
-        last //= BLOCKS_PER_STRETCH
-    result = sweep_blocks(remaining).where(has_goal).select(*output)
-    for answered in answers:
-        result = result.unionByName(answered)
-    return result
+        levels.append(nodes.drop("_top"))
+    return levels

@@ -36,12 +36,9 @@ def join_group_totals(
     """Give each row the aggregates of its group, even if one group holds all the rows.
 
     The join is salted, and a group's totals are copied once for each salt that its rows drew.
-    ``refine`` may change the totals, one row per group, before they are joined. The rows are
-    stored with their salts, so a task that is run again sees the same ones.
+    ``refine`` may change the totals, one row per group, before they are joined.
     """
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(_ROWS_PER_SALT))
-    salted = stage(rows.withColumn("_salt", F.pmod(F.xxhash64(run), F.lit(salts))), "salted")
+    salted = _salted(rows)
     groups = salted.groupBy(*keys).agg(
         *(total.alias(name) for name, total in aggregates.items()),
         F.collect_set("_salt").alias("_salt"),
@@ -49,3 +46,17 @@ def join_group_totals(
     copies = refine(groups).withColumn("_salt", F.explode("_salt"))
     joined = join_nulls_equal(salted.drop(*aggregates), copies, [*keys, "_salt"], "left")
     return joined.drop("_salt")
+
+
+def look_up_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join with a table of one row per key, even if all the rows ask for the same key."""
+    salted = _salted(rows)
+    copies = join_nulls_equal(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_nulls_equal(salted, copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def _salted(rows: DataFrame) -> DataFrame:
+    """The rows, stored with their salts so that a task that is run again sees the same ones."""
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(_ROWS_PER_SALT))
+    return stage(rows.withColumn("_salt", F.pmod(F.xxhash64(run), F.lit(salts))), "salted")

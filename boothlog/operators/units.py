@@ -29,8 +29,8 @@ from boothlog.sources.scratch import stage
 MAX_WINDOW_ROWS_SETTING = "spark.boothlog.maxWindowRows"
 DEFAULT_MAX_WINDOW_ROWS = 100_000
 
-# With more long units than this they are not told apart, and all units are cut into blocks.
-MAX_LISTED_UNITS = 10_000
+# Up to this many long units, their fingerprints are sent to the rows instead of joined by shuffle.
+MAX_BROADCAST_UNITS = 1_000_000
 
 
 def max_window_rows(spark: SparkSession) -> int:
@@ -49,19 +49,18 @@ def for_each_unit(
     whole = Units(tuple(keys), split=False, block_rows=max_rows)
     split = replace(whole, split=True)
 
-    fingerprint, first_key = F.xxhash64(*keys), F.col(keys[0])
+    # Should a short unit share the fingerprint of a long one, it is merely cut without need.
+    fingerprint = F.xxhash64(*keys)
     too_long = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
-    listed = too_long.orderBy(fingerprint).select(fingerprint, first_key).take(MAX_LISTED_UNITS + 1)
-    if not listed:
+    if too_long.isEmpty():
         return plan(rows, whole)
-    if len(listed) > MAX_LISTED_UNITS:
-        return plan(rows, split)
-
-    # Unlike the fingerprint, the test of the first key reaches the scan and skips most of it.
-    fingerprints, values = zip(*listed)
-    is_listed = first_key.isNull() | first_key.isin(list(set(values) - {None}))
-    is_long = fingerprint.isin(*fingerprints) & is_listed
-    return plan(rows.where(~is_long), whole).unionByName(plan(rows.where(is_long), split))
+    long_units = stage(too_long.select(fingerprint.alias("_long_unit")), "long-unit-list")
+    if long_units.count() <= MAX_BROADCAST_UNITS:
+        long_units = F.broadcast(long_units)
+    short, long = (
+        rows.join(long_units, fingerprint == F.col("_long_unit"), how) for how in ("anti", "semi")
+    )
+    return plan(short, whole).unionByName(plan(long, split))
 
 
 @dataclass(frozen=True)

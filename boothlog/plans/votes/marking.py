@@ -8,48 +8,66 @@ from boothlog.functions.text import classify
 from boothlog.operators.folds import latest
 from boothlog.operators.segments import alternating_number, seconds_since_previous
 from boothlog.operators.units import Units
-from boothlog.plans.logs import PHASE_MESSAGES, is_vote_message, per_log, says
+from boothlog.plans.logs import PHASE_MESSAGES, for_each_log, is_vote_message, per_log, says
 from boothlog.plans.metadata.header import header_aggregates, is_header_candidate
+from boothlog.session import shuffle_partitions
+from boothlog.sources.scratch import stage
 
 PREVIEW_LINES = 10
 
-_LINE_COLUMNS = ("log_file_name", "line_no", *schemas.LOG_LINE.names)
+_LINE_KEY = ("log_file_name", "line_no")
+_LINE_COLUMNS = (*_LINE_KEY, *schemas.LOG_LINE.names)
+_HEADER_COLUMNS = ("municipio", "secao", "zona", "turno", "modelo")
+_FEW_MATCHES = 8
+_MATCHES_PER_PORTION = 1_024
 
 
-@per_log
-def mark_log_votes(log: DataFrame, logs: Units) -> DataFrame:
+def mark_log_votes(log: DataFrame) -> DataFrame:
     """The vote lines of any application, with the log's header and a 1/2 marker in ``op_id``.
 
     The lines that wait for a voter are numbered 1, 2, 1, 2. A line gives one row for each of them
     that shares its hash. Without one, it carries on the marker of the last line that had one.
+
+    Lines stay single until the end. Those with many matches are then cut into portions that are
+    dealt over the cluster, since one hash can make as many rows as its lines squared.
     """
+    lines = stage(_count_matches(log), "matched")
+    is_heavy = F.col("matches") > _FEW_MATCHES
+    light = lines.where(~is_heavy).withColumn("first", F.lit(0).cast("long"))
+    portions = F.sequence(F.lit(0), F.col("matches") - 1, F.lit(_MATCHES_PER_PORTION))
+    heavy = lines.where(is_heavy).withColumn("first", F.explode(portions))
+    heavy = heavy.repartition(shuffle_partitions(log.sparkSession), *_LINE_KEY, "first")
+
+    end = F.least(F.col("first") + _MATCHES_PER_PORTION, F.greatest("matches", F.lit(1)))
+    marker = (
+        F.when(F.col("matches") == 0, F.col("carried"))
+        .when(F.col("match") < F.col("ones"), 1)
+        .otherwise(2)
+    )
+    return (
+        light.unionByName(heavy)
+        .withColumn("match", F.explode(F.sequence("first", end - 1)))
+        .select(*_LINE_COLUMNS, *_HEADER_COLUMNS, "uf", marker.alias("op_id"))
+    )
+
+
+@per_log
+def _count_matches(log: DataFrame, logs: Units) -> DataFrame:
+    """Per vote line, the waiting lines that share its hash, and how many of those are a 1."""
     order = logs.by_position("line_no")
     lines = order.distinct(
         log.where(is_vote_message() | is_header_candidate()).select(*_LINE_COLUMNS, "uf")
     )
-    vote_lines = logs.with_totals(lines, **header_aggregates()).where(is_vote_message())
-    numbered = order.scan(vote_lines, number=alternating_number(says("AWAIT")))
-
-    # Counting the matches of a hash, instead of joining them, keeps one row per line until the end.
     number = F.when(F.col("operation_id").isNotNull(), F.col("number"))
     matched = logs.within("operation_id").with_totals(
-        numbered,
+        order.scan(lines, number=alternating_number(says("AWAIT"))),
+        matches=F.count(number),
         ones=F.count_if(number == 1),
-        twos=F.count_if(number == 2),
         last_match=F.max_by(number, F.when(number.isNotNull(), F.col("line_no"))),
     )
-    filled = order.scan(matched, carried=latest(F.col("last_match")))
-
-    matches = F.concat(
-        F.array_repeat(F.lit(1), F.col("ones").cast("int")),
-        F.array_repeat(F.lit(2), F.col("twos").cast("int")),
-    )
-    markers = F.when(F.col("last_match").isNull(), F.array("carried")).otherwise(matches)
-    return filled.select(
-        *_LINE_COLUMNS,
-        *("municipio", "secao", "zona", "turno", "modelo", "uf"),
-        F.explode(markers).alias("op_id"),
-    )
+    filled = order.scan(matched, carried=latest(F.when(is_vote_message(), F.col("last_match"))))
+    headed = logs.with_totals(filled.drop("number", "last_match"), **header_aggregates())
+    return headed.where(is_vote_message())
 
 
 @per_log
@@ -61,15 +79,17 @@ def event_deltas(log: DataFrame, logs: Units) -> DataFrame:
     return order.scan(order.distinct(lines), delta_time=seconds_since_previous("datetime"))
 
 
-@per_log
-def first_typed_ids(log: DataFrame, logs: Units) -> DataFrame:
+def first_typed_ids(log: DataFrame) -> DataFrame:
     """The first ten lines of each log at which a voter's number was typed, rehearsals included."""
     shown = ("line_no", "datetime", "operation_label_2", "operation_id")
-    lines = log.where(says("TYPED")).select("log_file_name", *shown)
     rank = F.row_number().over(Window.partitionBy("log_file_name").orderBy("line_no"))
-    return (
-        logs.by_position("line_no")
-        .distinct(lines)
-        .select("log_file_name", rank.alias("rank_no"), *shown)
-        .where(F.col("rank_no") <= PREVIEW_LINES)
-    )
+
+    def first_lines(lines: DataFrame, logs: Units) -> DataFrame:
+        return (
+            logs.by_position("line_no")
+            .distinct(lines)
+            .select("log_file_name", rank.alias("rank_no"), *shown)
+            .where(F.col("rank_no") <= PREVIEW_LINES)
+        )
+
+    return for_each_log(log.where(says("TYPED")).select("log_file_name", *shown), first_lines)

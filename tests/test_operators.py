@@ -93,9 +93,9 @@ def test_instants_refuse_folds_that_need_a_strict_order(spark):
         Units(("id",), False).by_instant("id").scan(spark.range(1), before=previous(F.col("id")))
 
 
-@pytest.mark.parametrize(("listed", "short_is_split"), [(2, False), (1, True)])
-def test_only_long_units_are_split(splitting_spark, monkeypatch, listed, short_is_split):
-    monkeypatch.setattr(units, "MAX_LISTED_UNITS", listed)
+@pytest.mark.parametrize("broadcast_limit", [2, 1])
+def test_only_long_units_are_split(splitting_spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(units, "MAX_BROADCAST_UNITS", broadcast_limit)
     sizes = {(None, 1): 21, (None, 2): 3, ("a", 1): 30, ("a", 2): 20}
     rows = small_frame(splitting_spark, list(Counter(sizes).elements()), "name string, part long")
 
@@ -103,7 +103,7 @@ def test_only_long_units_are_split(splitting_spark, monkeypatch, listed, short_i
         return part.groupBy(*unit.keys).count().withColumn("split", F.lit(unit.split))
 
     assert rows_of(for_each_unit(rows, ["name", "part"], plan)) == [
-        (*key, size, size > 20 or short_is_split) for key, size in sizes.items()
+        (*key, size, size > 20) for key, size in sizes.items()
     ]
 
 
