@@ -6,16 +6,17 @@ A command exits with 1 if a directory could not be converted or a quality rule i
 import argparse
 import datetime
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from boothlog.catalog import all_queries
-from boothlog.jobs import exports, inspection, stages, updates
+from boothlog.jobs import archives, exports, inspection, stages, updates
 from boothlog.plans.quality.profiles import statistics_profile
 from boothlog.session import session_builder
 from boothlog.sources.datasets import STATISTICS, VOTES
-from boothlog.sources.delivery import is_packed, read_files
+from boothlog.sources.delivery import is_packed, read_packed
 from boothlog.sources.tables import TABLE_SCHEMAS
 from boothlog.sources.unpack import unpack_logs
 from boothlog.streaming import feeds, files, lines, reports
@@ -46,9 +47,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return int(args.run(spark, args) or 0)
 
 
-def _unpack(spark: SparkSession, args: Arguments) -> None:
+def _unpack(spark: SparkSession, args: Arguments) -> bool:
     """Lay a delivery that is packed into a table out as files."""
-    print(f"{unpack_logs(read_files(spark, args.delivery), args.output)} logs unpacked")
+    written, failed = unpack_logs(read_packed(spark, args.delivery), args.output)
+    print(f"{written} logs unpacked, {failed} failed")
+    return failed > 0
+
+
+def _unzip(spark: SparkSession, args: Arguments) -> None:
+    """Unpack the published archives of each round and state into a delivery folder."""
+    archives.unpack_archives(spark, args.archives, args.delivery).groupBy("outcome").count().show()
 
 
 def _scan(spark: SparkSession, args: Arguments) -> None:
@@ -153,12 +161,15 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         if not args.sections:
             raise SystemExit("official-progress needs --sections")
         static.append(spark.read.schema(TABLE_SCHEMAS["polling_sections"]).parquet(args.sections))
-    if kind.source == "log_files" and not is_packed(args.input):
-        stream = feeds.watch_log_files(spark, args.input, args.files_per_batch)
+    table = kind(spark, args.output, *static)
+    if isinstance(table, files.FileFedTable) and not is_packed(args.input):
+        table.catch_up_with_folder(args.input)
+        while args.every:
+            time.sleep(args.every)
+            table.catch_up_with_folder(args.input)
     else:
         stream = feeds.watch_rows(spark, args.input, kind.source, args.files_per_batch)
-    table = kind(spark, args.output, *static)
-    table.start(stream, args.every).awaitTermination()
+        table.start(stream, args.every and f"{args.every} seconds").awaitTermination()
     table.read().show(truncate=False)
 
 
@@ -199,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, "votes", "statistics", "output")
     add("profile", _profile, "votes", "statistics")
 
+    add("unzip", _unzip, "archives", "delivery")
     add("unpack", _unpack, "delivery", "output")
     add("scan", _scan, "delivery")
     add("quarantine", _quarantine, "delivery", "output")
@@ -220,8 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("input")
     stream.add_argument("output")
-    stream.add_argument("--every", help='such as "1 minute"; by default stop when caught up')
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--every", type=int, help="in seconds; by default stop when caught up")
+    stream.add_argument("--files-per-batch", type=int, help="of a folder of Parquet files")
     stream.add_argument("--sections", help="the register of sections, for official-progress")
 
     names = sorted(all_queries())

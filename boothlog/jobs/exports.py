@@ -10,7 +10,7 @@ from boothlog.plans.quality.deliveries import quarantine_bad_lines
 from boothlog.plans.quality.profiles import DIRECTORY, audit_sample, log_sizes
 from boothlog.plans.votes.marking import mark_log_votes
 from boothlog.sources.datasets import TYPED_LOG, write_table
-from boothlog.sources.delivery import list_files, read_lines
+from boothlog.sources.delivery import read_files
 from boothlog.sources.scratch import stage
 
 # UTF-8 text with a header. A field is quoted only if it is empty or holds a tab, quote or line end.
@@ -29,8 +29,7 @@ def export_marked_votes(spark: SparkSession, typed_dir: str, export_dir: str) ->
 
     Read in the order of their names, the part files hold each log's lines in file order.
     """
-    # A global sort samples its input first, so the marking is stored rather than done twice.
-    marked = stage(mark_log_votes(TYPED_LOG.read(spark, typed_dir)), "marked")
+    marked = mark_log_votes(TYPED_LOG.read(spark, typed_dir))
     in_order = marked.orderBy("log_file_name", "line_no")
     in_order.write.mode("overwrite").options(**TAB_SEPARATED).csv(export_dir)
     return marked
@@ -52,8 +51,7 @@ def look_up_metadata(
 
 def write_quarantine(spark: SparkSession, delivery: str, quarantine_dir: str) -> DataFrame:
     """Write a delivery's malformed lines and unusable files as a table."""
-    lines = read_lines(spark, delivery, skip_unreadable=True)
-    return write_table(quarantine_bad_lines(list_files(spark, delivery), lines), quarantine_dir)
+    return write_table(quarantine_bad_lines(read_files(spark, delivery)), quarantine_dir)
 
 
 def write_audit_sample(

@@ -1,8 +1,10 @@
 """Checks and previews of stored datasets. Each prints its finding and returns all its rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boothlog.plans.quality import checks, profiles
+from boothlog.plans.votes.statistics import SECTION_KEY
 from boothlog.sources.datasets import STATISTICS, TYPED_LOG, VOTES, write_table
 from boothlog.sources.delivery import read_lines
 from boothlog.sources.parsing import raw_rows
@@ -45,11 +47,14 @@ def judge_votes_per_section(statistics: DataFrame) -> DataFrame:
     return sections
 
 
-def judge_time_bound(statistics: DataFrame) -> DataFrame:
-    """Print OK, or ERROR if any section's votes take longer than its day."""
+def judge_time_bound(statistics: DataFrame, shown: int = 10) -> DataFrame:
+    """Print OK, or ERROR and the worst sections if any's votes take longer than its day."""
     sections = stage(checks.check_time_bound(statistics), "check")
     failing = sections.where("NOT passed").count()
     print("time bound:", f"ERROR in {failing} sections" if failing else "OK")
+    if failing:
+        slack = F.col("MAX_TIME_POSSIBLE") - F.col("TEMPO_TOTAL")
+        sections.where("NOT passed").orderBy(slack, *SECTION_KEY).show(shown, truncate=False)
     return sections
 
 

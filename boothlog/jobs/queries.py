@@ -13,9 +13,10 @@ from boothlog.sources.datasets import (
     VOTES,
     write_table,
 )
+from boothlog.sources.raw_files import tasks_can_open
 from boothlog.sources.scratch import new_folder
 from boothlog.sources.tables import read_log, read_table, table_path
-from boothlog.sources.unpack import can_unpack_to, unpack_logs
+from boothlog.sources.unpack import unpack_logs
 
 
 def convert_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +135,11 @@ def _log_path(data_dir: str) -> str:
 
 
 def _unpacked_delivery(spark: SparkSession, data_dir: str) -> str:
-    """The delivery as a folder of files, or still packed where tasks cannot write single files."""
-    folder = new_folder(spark, "delivery")
-    if not can_unpack_to(spark, folder):
-        return table_path(data_dir, "log_files")
-    unpack_logs(read_table(spark, data_dir, "log_files"), folder)
-    return folder
+    """The delivery as a folder of files, or still packed if any of them cannot be written."""
+    folder, files = new_folder(spark, "delivery"), read_table(spark, data_dir, "log_files")
+    if tasks_can_open(spark, folder) and not unpack_logs(files, folder).failed:
+        return folder
+    return table_path(data_dir, "log_files")
 
 
 def _written_votes(spark: SparkSession, data_dir: str) -> str:

@@ -138,14 +138,14 @@ class OfficialCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = current_official_counts(no_rows(spark, schemas.OFFICIAL_COUNTS)).schema
-        self._reports = Ledger(spark, f"{folder}/reports", schemas.OFFICIAL_COUNTS)
+        self._reports = Ledger(spark, f"{folder}/reports", schemas.OFFICIAL_COUNTS, REPORT_KEY)
         self._current = KeyedTable(spark, f"{folder}/current", schema, REPORT_KEY)
 
     def load(self, reports: DataFrame) -> None:
         """Upsert one load."""
         revision = self._current.next_revision()
         self._reports.append(reports, revision)
-        history = self._reports.touched_by(revision, REPORT_KEY)
+        history = self._reports.touched_by(revision)
         self._current.upsert(current_official_counts(history), revision)
 
     def read(self) -> DataFrame:

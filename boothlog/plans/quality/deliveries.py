@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from boothlog import schemas
 from boothlog.functions.clock import parse_log_time
 from boothlog.operators.joins import join_nulls_equal
-from boothlog.sources.delivery import FIELD_SEPARATOR, is_log_path
+from boothlog.sources.delivery import FIELD_SEPARATOR, is_log_path, split_lines
 from boothlog.sources.scratch import stage
 
 
-def quarantine_bad_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Given a delivery's listed files and its lines, those that are unusable, with the reason."""
+def quarantine_bad_lines(files: DataFrame) -> DataFrame:
+    """A delivery's unusable files and the faulty lines of the others, each with the reason.
+
+    A file is unreadable as a whole if any of its chunks is.
+    """
     expected, found = len(schemas.LOG_LINE), F.col("field_count")
     time = parse_log_time(F.substring_index("raw_line", FIELD_SEPARATOR, 1))
     line_fault = (
@@ -19,15 +22,18 @@ def quarantine_bad_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         .when(found > expected, "too_many_fields")
         .when(time.isNull(), "bad_datetime")
     )
-    counted = lines.withColumn("field_count", F.size(F.split("raw_line", FIELD_SEPARATOR)))
     file_fault = F.when(~is_log_path(F.col("file_path")), "bad_path").when(
-        ~F.col("is_readable"), "unreadable"
+        F.isnull("file_bytes"), "unreadable"
     )
-    whole_files = files.select("file_path", file_fault.alias("reason"))
+    bad_files = files.select("file_path", file_fault.alias("reason")).dropna().distinct()
+    bad_files = stage(bad_files, "bad-files")
     return (
-        counted.select("file_path", "line_no", line_fault.alias("reason"), found, "raw_line")
-        .unionByName(whole_files, allowMissingColumns=True)
+        split_lines(files)
+        .withColumn("field_count", F.size(F.split("raw_line", FIELD_SEPARATOR)))
+        .select("file_path", "line_no", line_fault.alias("reason"), found, "raw_line")
         .where(F.isnotnull("reason"))
+        .join(bad_files, "file_path", "left_anti")
+        .unionByName(bad_files, allowMissingColumns=True)
     )
 
 

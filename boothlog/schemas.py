@@ -118,4 +118,8 @@ MUNICIPALITIES = _schema(
     clock_offset_hours=_INT,
 )
 
+BATTERY_READINGS = _schema(
+    reading_id=_LONG, serial_no=_TEXT, read_at=_TIME, on_battery=_FLAG, reserve_pct=_INT
+)
+
 EVENTS = _schema(event_id=_LONG, ts=_TIME, user_id=_LONG, event_type=_TEXT)

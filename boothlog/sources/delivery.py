@@ -4,29 +4,16 @@ A delivery is either a folder of ``TURNO_UF/NAME.csv`` files or the same files p
 (a path that ends in ``.parquet``, one row per file). Both are read as ``file_path, file_bytes``.
 """
 
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boothlog import schemas
-from boothlog.operators.folds import running_count
-from boothlog.operators.units import Ordering, Units
-from boothlog.sources import folders
+from boothlog.sources.chunks import read_chunks
+from boothlog.sources.raw_files import list_folder, list_subfolders
 
 LOG_ENCODING = "ISO-8859-1"
 FIELD_SEPARATOR = "\t"
 
-MAX_WHOLE_FILE_SETTING = "spark.boothlog.maxWholeFileBytes"
-DEFAULT_MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
-# Lies in a folder whose names are percent-encoded, because Spark would skip or misread some.
-ENCODED_NAMES_MARKER = "_ENCODED_NAMES"
-
-# Spares a reader most other files. The pattern has no dot, because a name's dot may be encoded.
-LOG_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*csv"}
-SKIP_UNREADABLE = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-
 _LOG_PATH = r"\A[^/_]*_[^/_]*/[^/]*\.csv\z"
 
 
@@ -48,125 +35,56 @@ def is_packed(delivery: str) -> bool:
 def list_directories(spark: SparkSession, delivery: str) -> list[str]:
     """The delivery's ``TURNO_UF`` directories: one name per round and state."""
     if is_packed(delivery):
-        logs = read_files(spark, delivery).where(is_log_path(F.col("file_path")))
+        logs = read_packed(spark, delivery).where(is_log_path(F.col("file_path")))
         return sorted(row[0] for row in logs.select(directory_of("file_path")).distinct().collect())
-    return [name for name in _directory_paths(spark, delivery) if name.count("_") == 1]
+    return [name for name in list_subfolders(spark, delivery) if name.count("_") == 1]
 
 
-def read_files(spark: SparkSession, delivery: str) -> DataFrame:
-    """One row per delivered file, whatever its path. Spark omits the empty files of a folder."""
-    if is_packed(delivery):
-        return spark.read.schema(schemas.LOG_FILES).parquet(delivery).drop("received_at")
-    found = spark.read.load(folders.literal(delivery), "binaryFile", recursiveFileLookup=True)
-    return as_delivered_files(found, delivery)
+def read_packed(spark: SparkSession, delivery: str) -> DataFrame:
+    """One row per file of a packed delivery, whatever its path."""
+    return spark.read.schema(schemas.LOG_FILES).parquet(delivery).drop("received_at")
 
 
-def as_delivered_files(found: DataFrame, folder: str) -> DataFrame:
-    """Turn the rows of a ``binaryFile`` source, batch or streaming, into delivered files."""
-    path = _path_below(found.sparkSession, folder, F.col("path"))
-    return found.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
+def read_files(spark: SparkSession, delivery: str) -> DataFrame:
+    """Every delivered file, whatever its name or size, as one row or one for each of its chunks.
+
+    ``file_bytes`` is null where it cannot be read. Of a folder only the logs are opened.
+    """
+    if is_packed(delivery):
+        return read_packed(spark, delivery)
+    listed, is_log = list_folder(spark, delivery), is_log_path(F.col("file_path"))
+    others = listed.where(~is_log).select("file_path")
+    return read_chunks(listed.where(is_log), delivery).unionByName(others, allowMissingColumns=True)
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """``file_path, line_no, raw_line`` for each line of each log that is not blank.
+    """``file_path, line_no, raw_line`` for each line of each log, or chunk, that is not blank.
 
     Lines end at LF, CRLF or CR. Blank lines count towards ``line_no``.
     """
     text = F.decode("file_bytes", LOG_ENCODING)
     for line_end in ("\r\n", "\r"):
         text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    before = F.col("lines_before") if "lines_before" in files.columns else F.lit(0).cast("long")
     lines = files.where(is_log_path(F.col("file_path"))).select(
-        "file_path", F.posexplode(F.split(text, "\n")).alias("index", "raw_line")
+        "file_path",
+        before.alias("before"),
+        F.posexplode(F.split(text, "\n")).alias("index", "raw_line"),
     )
-    return _without_blanks(lines.withColumn("line_no", F.col("index").cast("long") + 1))
+    line_no = (F.col("before") + F.col("index") + 1).alias("line_no")
+    return lines.where(F.col("raw_line").rlike(r"[^ \t]")).select("file_path", line_no, "raw_line")
 
 
-def read_lines(
-    spark: SparkSession, delivery: str, directory: str | None = None, skip_unreadable: bool = False
-) -> DataFrame:
+def read_lines(spark: SparkSession, delivery: str, directory: str | None = None) -> DataFrame:
     """The lines of a delivery, or of one of its directories, as :func:`split_lines` gives them.
 
-    Files of ordinary size are read whole, which numbers their lines without a shuffle. Larger
-    ones are read in splits, by many tasks.
+    A log of a folder that cannot be read fails the job, rather than go missing from its output.
     """
     if is_packed(delivery):
-        files = read_files(spark, delivery)
+        files = read_packed(spark, delivery)
         if directory is not None:
             files = files.where(directory_of("file_path") == directory)
         return split_lines(files)
-
-    source = delivery if directory is None else _directory_paths(spark, delivery)[directory]
-    source = folders.literal(source)
-    options = LOG_LISTING | (SKIP_UNREADABLE if skip_unreadable else {})
-    found, is_large = spark.read.load(source, "binaryFile", **options), _is_large(spark)
-    lines = split_lines(as_delivered_files(found.where(~is_large), delivery))
-    if not found.where(is_large).count():
-        return lines
-    large = spark.read.load(source, "text", **options).where(is_large)
-    return lines.unionByName(_number_split_lines(large, delivery))
-
-
-def list_files(spark: SparkSession, delivery: str) -> DataFrame:
-    """``file_path, is_readable`` for each delivered file. Large files of a folder are not tried."""
-    is_readable = F.isnotnull("file_bytes").alias("is_readable")
-    if is_packed(delivery):
-        return read_files(spark, delivery).select("file_path", is_readable)
-
-    def found(**options: bool) -> DataFrame:
-        reader = spark.read.options(recursiveFileLookup=True, **options)
-        return reader.load(folders.literal(delivery), "binaryFile")
-
-    # Without its content a file is only listed, so this side also holds those that cannot be read.
-    path = _path_below(spark, delivery, F.col("path")).alias("file_path")
-    listed = found().select(path, _is_large(spark).alias("is_readable"))
-    opened = as_delivered_files(found(**SKIP_UNREADABLE).where(~_is_large(spark)), delivery)
-    both = listed.unionByName(opened.select("file_path", is_readable))
-    return both.groupBy("file_path").agg(F.bool_or("is_readable").alias("is_readable"))
-
-
-def _is_large(spark: SparkSession) -> Column:
-    limit = int(spark.conf.get(MAX_WHOLE_FILE_SETTING, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
-    return F.col("_metadata.file_size") > limit
-
-
-def _number_split_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Number the lines of Spark's text source across splits. It skips a leading UTF-8 mark."""
-    path = _path_below(text.sparkSession, folder, _percent_decode(F.col("_metadata.file_path")))
-    lines = text.select(
-        path.alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.decode(F.col("value").cast("binary"), LOG_ENCODING).alias("raw_line"),
-    ).where(is_log_path(F.col("file_path")))
-    order = Ordering(
-        Units(("file_path",), split=True),
-        by=(F.col("split_start"), F.col("read_order")),
-        blocks=(F.col("split_start"),),
-    )
-    return _without_blanks(order.scan(lines, line_no=running_count(F.lit(True))))
-
-
-def _without_blanks(lines: DataFrame) -> DataFrame:
-    has_text = F.col("raw_line").rlike(r"[^ \t]")
-    return lines.where(has_text).select("file_path", "line_no", "raw_line")
-
-
-def _has_encoded_names(spark: SparkSession, folder: str) -> bool:
-    return folders.exists(spark, f"{folder}/{ENCODED_NAMES_MARKER}")
-
-
-def _directory_paths(spark: SparkSession, folder: str) -> dict[str, str]:
-    encoded = _has_encoded_names(spark, folder)
-    names = folders.find(spark, folder, "*", only_folders=True)
-    return {unquote(name) if encoded else name: f"{folder}/{name}" for name in names}
-
-
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _path_below(spark: SparkSession, folder: str, address: Column) -> Column:
-    """The part of a file's full address that follows the folder."""
-    depth = urlsplit(folders.to_uri(spark, folder)).path.rstrip("/").count("/")
-    relative = F.regexp_replace(address, rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    return _percent_decode(relative) if _has_encoded_names(spark, folder) else relative
+    logs = list_folder(spark, delivery, directory).where(is_log_path(F.col("file_path")))
+    content = F.coalesce("file_bytes", F.raise_error(F.col("error")))
+    return split_lines(read_chunks(logs, delivery).withColumn("file_bytes", content))

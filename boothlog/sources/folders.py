@@ -55,6 +55,19 @@ def remove_temporary(spark: SparkSession, path: str) -> None:
         file_system.delete(location, True)
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its final name, in one step where the file system can."""
+    file_system, location = _locate(spark, draft)
+    if not file_system.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"{draft} could not be renamed to {path}")
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def literal(path: str) -> str:
     """The path with its glob characters escaped, so that a reader takes it as it stands."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -18,6 +18,9 @@ from boothlog.sources.datasets import no_rows
 _CHANGES_MARKER = "_COMMITTED_CHANGES"
 _SNAPSHOT_MARKER = "_COMMITTED_SNAPSHOT"
 
+_BUCKETS = 65_536
+_LOADS_PER_MERGE = 8
+
 
 class _RevisedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -33,9 +36,9 @@ class _RevisedTable:
         found = folders.find(self.spark, self.path, f"revision=*/{marker}")
         return sorted(int(name.split("/")[0].removeprefix("revision=")) for name in found)
 
-    def _write(self, rows: DataFrame, revision: int, marker: str) -> None:
+    def _write(self, rows: DataFrame, revision: int, marker: str, **options: int) -> None:
         folder = f"{self.path}/revision={revision}"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+        rows.select(*self.schema.names).write.mode("overwrite").options(**options).parquet(folder)
         folders.write_marker(self.spark, f"{folder}/{marker}")
 
     def _read(self, revisions: Sequence[int]) -> DataFrame:
@@ -47,26 +50,60 @@ class _RevisedTable:
 
 
 class Ledger(_RevisedTable):
-    """A table to which loads only add rows."""
+    """A table to which loads only add rows, and from which groups of rows are read back.
+
+    Files are sorted by a hash of the ``group`` and cut into small row groups, so that a read skips
+    all but those of its groups. Every 8th load takes in the 7 before it, every 64th the 63 before
+    it, and so on, which keeps the files to open few. Folders taken in are never read again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        group: Sequence[str],
+        row_group_rows: int = 20_000,
+    ):
+        layout = StructType.fromDDL("_bucket int, _load bigint")
+        super().__init__(spark, path, StructType([*schema, *layout]))
+        self.row_schema = schema
+        self.group = group
+        self._options = {"parquet.block.row.count.limit": row_group_rows}
 
     def append(self, rows: DataFrame, revision: int) -> None:
         """Store a load."""
-        self._write(rows, revision, _CHANGES_MARKER)
-
-    def touched_by(self, revision: int, keys: Sequence[str]) -> DataFrame:
-        """The rows of a load, with the rows of all earlier loads that share their keys.
-
-        Loads tend to come area by area, so the range of the first key skips most earlier files.
-        """
-        load = self._read([revision]).drop("revision")
-        before = [number for number in self._committed(_CHANGES_MARKER) if number < revision]
-        if not before:
-            return load
-        lead = F.col(keys[0])
-        in_range = lead.isNull() | lead.between(*load.agg(F.min(lead), F.max(lead)).first())
-        earlier = self._read(before).drop("revision").where(in_range)
-        related = join_nulls_equal(earlier, load.select(*keys).distinct(), keys, "left_semi")
-        return load.unionByName(related)
+        bucket = F.pmod(F.hash(*self.group), F.lit(_BUCKETS))
+        load = rows.withColumns({"_bucket": bucket, "_load": F.lit(revision).cast("long")})
+        taken_in = [n for n in self._needed_before(revision) if n >= _first_load_in(revision)]
+        merged = load.select(*self.schema.names).union(self._read(taken_in).drop("revision"))
+        in_order = merged.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        self._write(in_order, revision, _CHANGES_MARKER, **self._options)
+
+    def touched_by(self, revision: int) -> DataFrame:
+        """The rows of a load, with the rows of all earlier loads that share their groups."""
+        load = self._read([revision]).where(F.col("_load") == revision)
+        buckets = load.agg(F.collect_set("_bucket")).first()[0]
+        nearby = self._read(self._needed_before(revision + 1)).where(
+            f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
+        )
+        related = join_nulls_equal(nearby, load.select(*self.group).distinct(), self.group, "semi")
+        return related.select(*self.row_schema.names)
+
+    def _needed_before(self, revision: int) -> list[int]:
+        needed = []
+        for number in reversed(self._committed(_CHANGES_MARKER)):
+            if number < revision:
+                needed.append(number)
+                revision = _first_load_in(number)
+        return needed
+
+
+def _first_load_in(revision: int) -> int:
+    loads = 1
+    while (revision + 1) % (loads * _LOADS_PER_MERGE) == 0:
+        loads *= _LOADS_PER_MERGE
+    return revision + 1 - loads
 
 
 class KeyedTable(_RevisedTable):

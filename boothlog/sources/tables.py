@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "official_counts": schemas.OFFICIAL_COUNTS,
     "terminals": schemas.TERMINALS,
     "municipalities": schemas.MUNICIPALITIES,
+    "battery_readings": schemas.BATTERY_READINGS,
     "events": schemas.EVENTS,
 }
 

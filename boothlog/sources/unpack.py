@@ -1,63 +1,50 @@
 """Laying a packed delivery out as the files that it holds."""
 
-import re
-import uuid
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boothlog.sources import folders
-from boothlog.sources.delivery import ENCODED_NAMES_MARKER, directory_of, is_log_path
+from boothlog.sources.delivery import directory_of, is_log_path
+from boothlog.sources.raw_files import FILE_ERRORS, Folder, for_each_row
 
+logger = logging.getLogger(__name__)
 
-def can_unpack_to(spark: SparkSession, folder: str) -> bool:
-    """Whether Arrow, through which tasks write the files, can open the folder's file system."""
-    try:
-        FileSystem.from_uri(_arrow_uri(spark, folder))
-    except (pa.ArrowException, OSError):
-        return False
-    return True
 
+class Unpacked(NamedTuple):
+    """How many logs were written, and how many the file system refused."""
 
-def unpack_logs(files: DataFrame, folder: str) -> int:
-    """Write each readable log to ``folder/TURNO_UF/NAME.csv``, and return how many there are.
-
-    Tasks write the files themselves. Each file appears under its name only when it is complete,
-    so a task that is lost and run again does no harm.
-    """
-    spark = files.sparkSession
-    uri = _arrow_uri(spark, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for directory, name, content in zip(*batch.columns):
-                partial = f"{root}/{directory}/.{uuid.uuid4().hex}"
-                file_system.create_dir(f"{root}/{directory}")
-                with file_system.open_output_stream(partial) as output:
-                    output.write(content.as_buffer())
-                file_system.move(partial, f"{root}/{directory}/{name}")
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    logs = files.where(is_log_path(F.col("file_path")) & F.col("file_bytes").isNotNull()).select(
-        _encoded(directory_of("file_path")).alias("directory"),
-        _encoded(F.substring_index("file_path", "/", -1)).alias("name"),
-        "file_bytes",
-    )
-    folders.write_marker(spark, f"{folder}/{ENCODED_NAMES_MARKER}")
-    return logs.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+    written: int
+    failed: int
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return re.sub(r"\As3[an]:", "s3:", folders.to_uri(spark, folder))
+def unpack_logs(files: DataFrame, folder: str) -> Unpacked:
+    """Write each readable log to ``folder/TURNO_UF/NAME.csv``, under its own name.
 
+    A log that cannot be written, say for the length of its name, holds up no other. The failures
+    of each directory are logged.
+    """
 
-def _encoded(name: Column) -> Column:
-    """Percent-encode a name, along with the leading dot or underscore that would hide it."""
-    encoded = F.url_encode(name)
-    for pattern, code in ((r"\+", "%20"), (r"\*", "%2A"), (r"\A\.", "%2E"), (r"\A_", "%5F")):
-        encoded = F.regexp_replace(encoded, pattern, code)
-    return encoded
+    def write(logs: Iterable[dict], target: Folder) -> Iterator[dict]:
+        for log in logs:
+            outcome = {"file_path": log["file_path"]}
+            try:
+                with target.create(log["file_path"]) as output:
+                    output.write(log["file_bytes"])
+            except FILE_ERRORS as error:
+                outcome["error"] = f"{log['file_path']}: {error}"
+            yield outcome
+
+    logs = files.where(is_log_path(F.col("file_path"))).select("file_path", "file_bytes").dropna()
+    directories = (
+        for_each_row(logs, write, "file_path string, error string", folder)
+        .groupBy(directory_of("file_path"))
+        .agg(F.count_if(F.isnull("error")), F.count("error"), F.min("error"))
+        .collect()
+    )
+    for directory, _, failed, error in directories:
+        if failed:
+            logger.error("%d logs of %s were not unpacked, such as %s", failed, directory, error)
+    return Unpacked(sum(row[1] for row in directories), sum(row[2] for row in directories))

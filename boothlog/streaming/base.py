@@ -108,10 +108,11 @@ class RecomputedTable(UpsertedTable):
 
     @cached_property
     def _ledger(self) -> Ledger:
-        return Ledger(self.spark, f"{self.folder}/ledger", self.facts(self._no_input()).schema)
+        schema = self.facts(self._no_input()).schema
+        return Ledger(self.spark, f"{self.folder}/ledger", schema, self.group)
 
     def _schema(self) -> StructType:
-        return self.compute(no_rows(self.spark, self._ledger.schema)).schema
+        return self.compute(no_rows(self.spark, self._ledger.row_schema)).schema
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._apply)
@@ -119,5 +120,4 @@ class RecomputedTable(UpsertedTable):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self._ledger.append(self.facts(batch), batch_id)
-            touched = self._ledger.touched_by(batch_id, self.group)
-            self._table.upsert(self.compute(touched), batch_id)
+            self._table.upsert(self.compute(self._ledger.touched_by(batch_id)), batch_id)

@@ -1,29 +1,15 @@
-"""Streaming sources: folders that fill up with log files or with Parquet rows."""
+"""Streaming sources: folders that fill up with Parquet rows."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from boothlog.sources import folders
-from boothlog.sources.delivery import LOG_LISTING, SKIP_UNREADABLE, as_delivered_files
 from boothlog.sources.scratch import new_folder
 from boothlog.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def watch_log_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The ``TURNO_UF/NAME.csv`` files that are moved into a folder. Unreadable ones are skipped."""
-    found = _reader(spark, files_per_batch).load(
-        folders.literal(folder), "binaryFile", _BINARY_FILE, **LOG_LISTING, **SKIP_UNREADABLE
-    )
-    return as_delivered_files(found, folder)
-
 
 def watch_rows(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -32,6 +18,11 @@ def watch_rows(
     return _reader(spark, files_per_batch).schema(TABLE_SCHEMAS[table]).parquet(folder)
 
 
+def watch_tree(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+    """The rows of all Parquet files below a folder; a batch takes all that has arrived."""
+    return _reader(spark, None).schema(columns).parquet(folder, recursiveFileLookup=True)
+
+
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:

@@ -1,21 +1,39 @@
 """Live tables fed by whole log files."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from boothlog.plans.votes.extraction import extract_votes
-from boothlog.plans.votes.statistics import VOTE_KEY, vote_statistics, with_vote_key
+from boothlog.plans.votes.statistics import SECTION_KEY, VOTE_KEY, vote_statistics, with_vote_key
 from boothlog.sources.datasets import TYPED_LOG
 from boothlog.sources.delivery import split_lines
 from boothlog.sources.parsing import typed_rows
+from boothlog.sources.scratch import stage
 from boothlog.streaming.base import LiveTable, RecomputedTable
+from boothlog.streaming.inbox import Inbox
 
 
-class LiveTypedLog(LiveTable):
-    """The typed log by round and state. Spark's file sink appends each file exactly once."""
+class FileFedTable(LiveTable):
+    """A live table that follows a stream of packed files, or a folder of plain ones."""
 
     source = "log_files"
 
+    @cached_property
+    def inbox(self) -> Inbox:
+        """What has been taken in from a plain folder, and what could not be."""
+        return Inbox(self.spark, f"{self.folder}/inbox")
+
+    def catch_up_with_folder(self, delivery: str) -> DataFrame:
+        """Process a folder's logs that are new or could not be read before; return the table."""
+        self.inbox.collect(delivery)
+        return self.catch_up(self.inbox.stream())
+
+
+class LiveTypedLog(FileFedTable):
+    """The typed log by round and state. Spark's file sink appends each file exactly once."""
+
     def read(self) -> DataFrame:
         return TYPED_LOG.read(self.spark, self.table_path)
 
@@ -25,15 +43,15 @@ class LiveTypedLog(LiveTable):
         return writer.format("parquet").option("path", self.table_path)
 
 
-class LiveVoteStatistics(RecomputedTable):
+class LiveVoteStatistics(RecomputedTable, FileFedTable):
     """The per-vote statistics. A section's later file revises the votes that it shares."""
 
-    source = "log_files"
     key = VOTE_KEY
-    group = ("SG_UF", "NR_TURNO", "NR_ZONA", "NR_SECAO", "NR_SEQ_VOTO")
+    group = SECTION_KEY
 
     def facts(self, batch: DataFrame) -> DataFrame:
-        return with_vote_key(extract_votes(typed_rows(split_lines(batch)))).drop("log_file_name")
+        log = stage(typed_rows(split_lines(batch)), "parsed")
+        return with_vote_key(extract_votes(log)).drop("log_file_name")
 
     def compute(self, facts: DataFrame) -> DataFrame:
         return vote_statistics(facts.drop(*VOTE_KEY))
