@@ -64,3 +64,10 @@ def repair_accents(text: Column) -> Column:
     is_suspect = (text.contains("Ã") | text.contains("Â")) & ~text.rlike(r"[^\x00-\xFF]")
     reread = F.try_validate_utf8(F.encode(F.when(is_suspect, text), "ISO-8859-1").cast("string"))
     return F.coalesce(reread, text)
+
+
+def tidy(message: Column) -> Column:
+    """The message with its accents repaired and its words parted by single spaces."""
+    # A no-break space of its own would make garbled text look as if it had been read correctly.
+    repaired = repair_accents(F.regexp_replace(message, r"\xA0(?<![\x80-\xFF]\xA0)", " "))
+    return F.trim(F.regexp_replace(repaired, r"[\s\xA0]+", " "))

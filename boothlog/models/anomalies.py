@@ -2,75 +2,115 @@
 
 A line is surprising to the degree that few logs contain its like: its kind of message (mix), that
 kind right after the one before it (order), or that pair with such a pause in between (timing).
-Counting logs rather than lines means that a single runaway log cannot define what is usual.
+Counting logs rather than lines means that a single runaway log cannot define what is usual. Case,
+spacing and garbled accents say nothing about a terminal, and are folded away first.
+
+A log's surprises are added as odds, not averaged. Its rarest line therefore leads however many
+ordinary ones surround it, and a short log of ordinary lines scores low.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boothlog.functions.text import mask_numbers
+from boothlog.functions.text import mask_numbers, tidy
 from boothlog.operators.folds import previous, running_count
 from boothlog.operators.joins import join_nulls_equal
 from boothlog.operators.segments import seconds_since_previous
 from boothlog.operators.units import Ordering, Units
-from boothlog.plans.logs import per_log
+from boothlog.plans.logs import is_error, per_log
 from boothlog.sources.scratch import stage
 
 ASPECTS = ("mix", "order", "timing")
 
 _MOVE = ["previous_kind", "kind", "pause"]
+_TIE_BLOCK_BITS = 10
 
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
-# Among nearly identical logs, a trifling difference must not count as many deviations.
-_MIN_SPREAD_BITS = 0.01
+# An error counts as this many other messages that are equally rare.
+_ERROR_WEIGHT = 8
 
 
 def score_log_anomalies(log: DataFrame) -> DataFrame:
     """One row per log, ranked from the most unusual.
 
-    ``mix_bits``, ``order_bits`` and ``timing_bits`` are the mean surprise per line.
-    ``anomaly_score`` is the largest of their robust z-scores among all logs, ``main_reason`` the
-    aspect that it belongs to, and ``oddest_line_no`` the line to look at first.
+    ``mix_bits``, ``order_bits`` and ``timing_bits`` are the logarithms of the added odds.
+    ``anomaly_score`` is the most by which one of them exceeds its median over all logs,
+    ``main_reason`` that aspect, and ``oddest_line_no`` the line to look at first.
     """
     moves = stage(_moves(log), "moves")
     bits = [F.col(f"{aspect}_bits") for aspect in ASPECTS]
-    logs = stage(
-        join_nulls_equal(moves, _surprises(moves), _MOVE)
-        .groupBy("log_file_name")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            *(
-                (F.sum(surprise * F.col("lines")) / F.sum("lines")).alias(f"{aspect}_bits")
-                for aspect, surprise in zip(ASPECTS, bits)
-            ),
-            F.min_by("first_line", F.struct(-sum(bits), "first_line")).alias("oddest_line_no"),
-        ),
-        "log-surprises",
+    logs = stage(_add_surprises(join_nulls_equal(moves, _surprises(moves), _MOVE)), "log-odds")
+    # A long log has more chances of a rare order or pause. A rare message is no less odd in it.
+    usual_length = logs.agg(F.percentile_approx("line_count", 0.5)).first()[0] or 1
+    chances = F.greatest(F.col("line_count") / usual_length, F.lit(1.0))
+    odds = (F.col("mix"), F.col("order") / chances, F.col("timing") / chances)
+    logs = logs.select(
+        "log_file_name",
+        "line_count",
+        *(F.log2(1 + value).alias(f"{aspect}_bits") for aspect, value in zip(ASPECTS, odds)),
+        "oddest_line_no",
     )
 
-    quartiles = logs.agg(*(F.percentile_approx(value, [0.25, 0.5, 0.75]) for value in bits)).first()
+    medians = logs.agg(*(F.percentile_approx(value, 0.5) for value in bits)).first()
     scores = [
-        F.struct(_robust_z(value, found).alias("anomaly_score"), F.lit(aspect).alias("main_reason"))
-        for aspect, value, found in zip(ASPECTS, bits, quartiles)
+        F.struct((value - (median or 0)).alias("anomaly_score"), F.lit(aspect).alias("main_reason"))
+        for aspect, value, median in zip(ASPECTS, bits, medians)
     ]
-    scored = logs.select("*", F.inline(F.array(F.greatest(*scores))))
-    lowness = -F.col("anomaly_score")
+    return rank_by_score(logs.select("*", F.inline(F.array(F.greatest(*scores)))))
+
+
+def rank_by_score(scored: DataFrame) -> DataFrame:
+    """Add ``rank_no``. A hash of the name breaks ties, and cuts a crowd of them into blocks."""
+    lowness, lot = -F.col("anomaly_score"), F.xxhash64("log_file_name")
     ranking = Ordering(
         Units((), split=True),
-        by=(lowness, F.col("log_file_name")),
-        blocks=(F.floor(1000 * F.asinh(lowness)),),
+        by=(lowness, lot, F.col("log_file_name")),
+        blocks=(F.floor(1000 * F.asinh(lowness)), lowness, F.shiftright(lot, 64 - _TIE_BLOCK_BITS)),
     )
     return ranking.scan(scored, rank_no=running_count(F.lit(True)))
 
 
+def _add_surprises(moves: DataFrame) -> DataFrame:
+    """Per log and aspect, the sum of the odds against each of its distinct kinds, pairs or moves.
+
+    An odd pair or pause that recurs counts more, but only by the logarithm of its lines.
+    """
+    bits = {aspect: F.col(f"{aspect}_bits") for aspect in ASPECTS}
+    repeats = 1 + F.log2("lines")
+    rows = moves.withColumns(
+        {
+            "timing": (2 ** bits["timing"] - 1) * repeats,
+            "oddest": F.struct((-sum(bits.values())).alias("plainness"), "first_line"),
+        }
+    )
+
+    def merge(rows: DataFrame, keys: list[str], *aspects: str) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("lines", *aspects))
+        return rows.groupBy("log_file_name", *keys).agg(*sums, F.min("oddest").alias("oddest"))
+
+    kind = ["kind", "weight", "mix_bits"]
+    pairs = merge(rows, [*kind, "previous_kind", "order_bits"], "timing")
+    pairs = pairs.withColumn("order", (2 ** bits["order"] - 1) * repeats)
+    kinds = merge(pairs, kind, "timing", "order")
+    kinds = kinds.withColumn("mix", (2 ** bits["mix"] - 1) * F.col("weight"))
+    return merge(kinds, [], *ASPECTS).select(
+        "log_file_name",
+        F.col("lines").alias("line_count"),
+        *ASPECTS,
+        F.col("oddest.first_line").alias("oddest_line_no"),
+    )
+
+
 @per_log
 def _moves(log: DataFrame, logs: Units) -> DataFrame:
     """Per log, how often each kind of message followed each other, by size of the pause."""
     order = logs.by_position("line_no")
-    kind = F.xxhash64("operation_label_2", "operation_label", mask_numbers("operation"))
+    masked = mask_numbers(F.lower(tidy(F.col("operation"))))
+    # A list, such as a register dump, is the same kind of message at any length.
+    message = F.regexp_replace(masked, r"( [^ ]*+)\1++", "$1")
+    kind = F.xxhash64("operation_label_2", "operation_label", message).alias("kind")
+    weight = F.when(is_error(), _ERROR_WEIGHT).otherwise(1).alias("weight")
     lines = order.scan(
-        order.distinct(log.select("log_file_name", "line_no", "datetime", kind.alias("kind"))),
+        order.distinct(log.select("log_file_name", "line_no", "datetime", kind, weight)),
         previous_kind=previous(F.col("kind")),
         seconds=seconds_since_previous("datetime"),
     )
@@ -78,7 +118,7 @@ def _moves(log: DataFrame, logs: Units) -> DataFrame:
     pause = F.signum(seconds) * F.ceil(F.log(4.0, F.abs(seconds) + 1))
     return (
         lines.withColumn("pause", pause.cast("int"))
-        .groupBy("log_file_name", *_MOVE)
+        .groupBy("log_file_name", *_MOVE, "weight")
         .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
     )
 
@@ -104,8 +144,3 @@ def _surprises(moves: DataFrame) -> DataFrame:
         F.log2(F.least("with_kind", "with_previous") / F.col("with_pair")).alias("order_bits"),
         F.log2(F.col("with_pair") / F.col("with_pause")).alias("timing_bits"),
     )
-
-
-def _robust_z(value: Column, quartiles: list[float] | None) -> Column:
-    low, median, high = quartiles or (0.0, 0.0, 0.0)
-    return (value - median) / max((high - low) / _NORMAL_IQR, _MIN_SPREAD_BITS)

@@ -1,11 +1,12 @@
 """A section's typical time in the booth, predicted from its electorate alone."""
 
 import math
+import sys
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boothlog.functions.clock import DAY, MINUTE
+from boothlog.functions.clock import MINUTE
 from boothlog.models.electorate import ELECTORATE_FEATURES, electorate_features
 from boothlog.models.linear import cross_fitted, fit_mean
 from boothlog.plans.durations.sections import section_medians
@@ -39,7 +40,7 @@ def predict_section_booth_time(
         return fit_mean(training, features, F.log1p("median_voto"), default)
 
     seconds = F.expm1(cross_fitted(examples, list(SECTION_CODES.values()), fit))
-    predicted = F.least(F.greatest(seconds, F.lit(0.0)), F.lit(float(DAY)))
+    predicted = F.least(F.greatest(seconds, F.lit(0.0)), F.lit(sys.float_info.max))
     return examples.select(
         "section_id", "NR_TURNO", "votes", "median_voto", predicted.alias("predicted_voto")
     )

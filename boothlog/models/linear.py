@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from boothlog.models.fitting import fit_side_by_side
 
-# With fewer examples than this, or fewer of one outcome, a constant is the better model.
-MIN_EXAMPLES = 5
-
 
 def fit_probability(
     examples: DataFrame,
@@ -21,12 +18,15 @@ def fit_probability(
     weight: Column | None = None,
     penalty: float = 0.01,
 ) -> Column:
-    """The probability of a boolean outcome, by logistic regression. Null outcomes are left out."""
+    """The probability of a boolean outcome, by logistic regression. Null outcomes are left out.
+
+    Unless both outcomes occur there is no finite fit, and the smoothed rate stands in for it.
+    """
     weight = F.lit(1.0) if weight is None else weight.cast("double")
     training = examples.select(*features, outcome.cast("double").alias("label"), weight.alias("w"))
     training = training.where(F.isnotnull("label"))
     total, positive = training.agg(F.sum("w"), F.sum(F.col("w") * F.col("label"))).fillna(0).first()
-    if min(positive, total - positive) < MIN_EXAMPLES:
+    if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
     model = LogisticRegression(weightCol="w", regParam=penalty, tol=1e-5)
     return 1 / (1 + F.exp(-_linear_score(model, training, features)))
@@ -41,9 +41,8 @@ def fit_mean(
 ) -> Column:
     """The expected value of a target, by ridge regression; ``default`` without any example."""
     training = examples.select(*features, target.alias("label"))
-    count, mean = training.agg(F.count("*"), F.avg("label")).first()
-    if count < MIN_EXAMPLES:
-        return F.lit(mean if count else default)
+    if training.isEmpty():
+        return F.lit(default)
     return _linear_score(LinearRegression(regParam=penalty, solver="normal"), training, features)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boothlog.functions.clock import epoch_seconds
+from boothlog.functions.text import repair_accents
 from boothlog.operators.segments import seconds_since_previous, segment_opened_by
 from boothlog.operators.units import Units
 from boothlog.plans.logs import per_log
@@ -28,12 +29,13 @@ def estimate_queue_wait(log: DataFrame) -> DataFrame:
     """Per announced section and day, how many voters queued and for how long.
 
     ``mean_wait_seconds`` is the estimate over all voters, ``peak_wait_seconds`` that in the worst
-    busy period, and ``mean_wait_limit_seconds`` the upper limit of the mean.
+    busy period, and ``mean_wait_limit_seconds`` the upper limit of the mean. Garbled accents
+    are repaired first.
     """
     measures = ["votes", "service_seconds", "mean_wait", "wait_limit"]
     # A second-round file repeats the first round, so each period is taken from one file only.
     periods = (
-        _busy_periods(log)
+        _busy_periods(log.withColumn("operation", repair_accents(F.col("operation"))))
         .groupBy(*ANNOUNCED_SECTION, "started_at")
         .agg(F.max(F.struct(*measures)).alias("period"))
         .select(*ANNOUNCED_SECTION, F.to_date("started_at").alias("vote_date"), "period.*")

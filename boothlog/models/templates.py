@@ -4,13 +4,15 @@ Three things make a field. A run of digits is a number. A word with numbers that
 row, as in a register dump, is a list. And a word is variable when several messages differ in that
 word alone; that rule is applied until it finds no more. Learning works on the distinct shapes of
 the messages, and finds the shapes that differ in one word by a hash of all their other words, so
-no two messages are ever compared.
+no two messages are ever compared. Variants in case, spacing or garbled accents are one message,
+whose template has the commonest spelling.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boothlog.operators.joins import join_nulls_equal
+from boothlog.functions.text import tidy
+from boothlog.operators.joins import join_nulls_equal, look_up_salted
 from boothlog.sources.scratch import stage
 
 _NUMBER = "([0-9]+)"
@@ -18,19 +20,25 @@ _WORD = "([^ ]*)"
 
 
 def learn_templates(log: DataFrame, min_variants: int = 3) -> DataFrame:
-    """One row per ``shape`` (a message with its numbers masked), with the template it belongs to.
+    """One row per ``shape`` (a tidied message in lower case, numbers masked), with its template.
 
-    ``template`` is for reading; ``pattern`` matches the whole message and has ``field_count``
-    groups. ``row_count`` and ``example`` describe the shape's own rows.
+    ``template`` is for reading; ``pattern`` matches the whole tidied message in any case, and has
+    ``field_count`` groups. ``row_count`` and ``example`` describe the shape's own rows.
     """
-    shapes = (
+    spellings = (
         log.where(F.isnotnull("operation"))
         .groupBy("operation")
         .count()
-        .groupBy(_shape(F.col("operation")).alias("shape"))
-        .agg(F.sum("count").alias("row_count"), F.min("operation").alias("example"))
+        .withColumn("message", tidy(F.col("operation")))
+        .groupBy(_shape(F.col("message")).alias("spelling"))
+        .agg(F.sum("count").alias("row_count"), F.min("message").alias("example"))
+    )
+    commonest = F.max(F.struct("row_count", "spelling", "example"))
+    shapes = spellings.groupBy(F.lower("spelling").alias("shape")).agg(
+        F.sum("row_count").alias("row_count"),
+        commonest["example"].alias("example"),
+        F.split(commonest["spelling"], " ").alias("words"),
     )
-    shapes = shapes.withColumn("words", F.split("shape", " "))
     shapes = stage(shapes.withColumn("words", _fold_lists(F.col("words"))), "shapes")
     while True:
         templates = shapes.select("words").distinct()
@@ -47,7 +55,7 @@ def learn_templates(log: DataFrame, min_variants: int = 3) -> DataFrame:
     return shapes.select(
         "shape",
         F.array_join(F.transform("words", _readable), " ").alias("template"),
-        F.concat(F.lit(r"\A"), body, F.lit(r"\z")).alias("pattern"),
+        F.concat(F.lit(r"(?iu)\A"), body, F.lit(r"\z")).alias("pattern"),
         F.regexp_count(F.regexp_replace(body, r"\\.", ""), F.lit(r"\((?!\?)")).alias("field_count"),
         "row_count",
         "example",
@@ -67,14 +75,16 @@ def discover_message_templates(log: DataFrame) -> DataFrame:
 def parse_messages(log: DataFrame, templates: DataFrame) -> DataFrame:
     """Each line's template and ``fields``; both null if its shape is not among the templates.
 
-    Each distinct message is parsed once, however many lines hold it.
+    Each distinct message is parsed once, however many lines hold it. Lines carry only its digest,
+    and meet the result in a salted join, because a few messages make up most of a log.
     """
-    lines = log.where(F.isnotnull("operation")).select("log_file_name", "line_no", "operation")
-    messages = lines.select("operation").distinct().withColumn("shape", _shape(F.col("operation")))
-    parsed = messages.join(templates, "shape", "left").select(
-        "operation", "template", _fields(F.col("operation")).alias("fields")
-    )
-    return lines.distinct().join(stage(parsed, "messages"), "operation", "left").drop("operation")
+    rows = log.where(F.isnotnull("operation")).withColumn("digest", F.unhex(F.md5("operation")))
+    messages = rows.select("digest", "operation").distinct()
+    messages = messages.select("digest", tidy(F.col("operation")).alias("message"))
+    parsed = messages.join(templates, F.lower(_shape(F.col("message"))) == F.col("shape"), "left")
+    parsed = parsed.select("digest", "template", _fields(F.col("message")).alias("fields"))
+    lines = rows.select("log_file_name", "line_no", "digest").distinct()
+    return look_up_salted(lines, stage(parsed, "messages"), ["digest"]).drop("digest")
 
 
 def _shape(message: Column) -> Column:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boothlog.plans.metadata import announcements, header
-from boothlog.sources.tables import read_log
+from boothlog.plans.metadata import announcements, header, places
+from boothlog.sources.tables import read_log, read_table
 
 
 def log_header_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,10 @@ def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs that announce another place than their name states."""
     return announcements.file_name_mismatches(read_log(spark, data_dir))
+
+
+def link_logs_to_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log's section in the register, by its announcements or else by its name."""
+    return places.link_logs_to_sections(
+        read_log(spark, data_dir), read_table(spark, data_dir, "polling_sections")
+    )

@@ -15,6 +15,7 @@ from boothlog.plans.logs import (
     per_log,
     step_name,
 )
+from boothlog.plans.quality.repeats import EVENT_KEY, one_line_per_event
 
 _SCORE_QUANTILES = {"lowest_score": 0.0, "median_score": 0.5, "highest_score": 1.0}
 _READING = (
@@ -27,11 +28,11 @@ def fingerprint_scores(log: DataFrame) -> DataFrame:
 
     They show where each model draws its line, and whether a further attempt comes any closer to
     it. A reading belongs to the step before it in the file; it is left out unless that is an
-    attempt.
+    attempt. One that several files hold counts once.
     """
     keys = ["modelo_urna", "step", "accepted"]
-    readings = _readings(log).where(at_step(*vocabulary.ATTEMPT_STEPS))
-    scores = exact_quantiles(readings, keys, "score", _SCORE_QUANTILES)
+    readings = _readings(log).where(at_step(*vocabulary.ATTEMPT_STEPS) & F.isnotnull("score"))
+    scores = exact_quantiles(one_line_per_event(readings), keys, "score", _SCORE_QUANTILES)
     return scores.withColumnRenamed("count", "readings")
 
 
@@ -42,6 +43,7 @@ def _readings(log: DataFrame, logs: Units) -> DataFrame:
     lines = log.where(in_election_application() & wanted).select(
         "log_file_name",
         "line_no",
+        *EVENT_KEY,
         model.stated(message).alias("modelo_urna"),
         step_name().alias("step"),
         message.startswith(vocabulary.READING_ACCEPTED_PREFIX).alias("accepted"),

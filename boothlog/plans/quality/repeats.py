@@ -17,13 +17,22 @@ def unique_log_events(log: DataFrame) -> DataFrame:
     """
 
     def plan(rows: DataFrame, serials: Units) -> DataFrame:
-        own_line = F.when(F.isnull("operation_id"), F.struct("log_file_name", "line_no"))
         choose = _choose_by_aggregate if serials.split else _choose_by_window
-        return choose(rows.withColumn("own_line", own_line)).select(*log.columns, "copies")
+        return choose(_with_own_line(rows)).select(*log.columns, "copies")
 
     return for_each_unit(log, ["some_id"], plan)
 
 
+def one_line_per_event(lines: DataFrame) -> DataFrame:
+    """The choice of :func:`unique_log_events` among derived lines, which are computed only once."""
+    return _choose_by_aggregate(_with_own_line(lines)).select(*lines.columns)
+
+
+def _with_own_line(rows: DataFrame) -> DataFrame:
+    own_line = F.when(F.isnull("operation_id"), F.struct("log_file_name", "line_no"))
+    return rows.withColumn("own_line", own_line)
+
+
 def _choose_by_window(rows: DataFrame) -> DataFrame:
     """One shuffle, for serials with so few rows that none of their events can have many copies."""
     event = Window.partitionBy(*EVENT_KEY, "own_line")

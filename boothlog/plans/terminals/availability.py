@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from boothlog import vocabulary
 from boothlog.functions.clock import DAY, HOUR, epoch_seconds, seconds_between
+from boothlog.functions.text import repair_accents
 from boothlog.operators.folds import previous
 from boothlog.operators.units import Ordering, Units, for_each_unit
-from boothlog.plans.logs import in_election_application, is_counted_vote, named_in_file
+from boothlog.plans.logs import in_election_application, is_counted_vote
+from boothlog.plans.metadata.places import log_places
 from boothlog.plans.turnout.national_clock import POLLS_OPEN
 from boothlog.sources.scratch import stage
 
@@ -17,8 +19,8 @@ _SECTION_DAY = ("uf", "zona", "secao", "vote_date")
 def opening_delays(log: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Per log and day on which its polls opened: when, how late, and when they closed.
 
-    The delay is on the national clock, and null if the municipality in the log's name is unknown.
-    Without a ``closed_at``, the terminal broke down or its log was cut short.
+    The delay is on the national clock, and null if the log's municipality is unknown. Without a
+    ``closed_at``, the terminal broke down or its log was cut short. Garbled accents are repaired.
     """
     messages = (vocabulary.OPENING_MESSAGE, vocabulary.CLOSING_MESSAGE)
 
@@ -26,7 +28,8 @@ def opening_delays(log: DataFrame, municipalities: DataFrame) -> DataFrame:
         return F.when(F.col("operation") == message, F.col("datetime"))
 
     days = (
-        log.where(in_election_application() & F.col("operation").isin(*messages))
+        log.withColumn("operation", repair_accents(F.col("operation")))
+        .where(in_election_application() & F.col("operation").isin(*messages))
         .groupBy("log_file_name", F.to_date("datetime").alias("vote_date"))
         .agg(
             F.min(time_of(vocabulary.OPENING_MESSAGE)).alias("opened_at"),
@@ -36,35 +39,38 @@ def opening_delays(log: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
     due = POLLS_OPEN + F.col("clock_offset_hours").cast("long") * HOUR
     delay = F.pmod(epoch_seconds("opened_at"), F.lit(DAY)) - due
-    placed = days.join(municipalities, named_in_file("municipio") == F.col("municipio"), "left")
+    placed = days.join(log_places(log), "log_file_name").join(municipalities, "municipio", "left")
     return placed.select(*days.columns, delay.alias("delay_seconds"))
 
 
 def terminal_swaps(log: DataFrame) -> DataFrame:
-    """Each change of serial within a section's day, and the time in which no vote was counted.
+    """Each change of terminal within a section's day, and the time in which no vote was counted.
 
-    Sections are taken from the file names, which garbled or missing announcements do not affect.
-    A negative ``downtime_seconds`` means that both terminals took votes at once.
+    Terminals that write the placeholder serial are told apart by the start of their logs' names,
+    the ``tN``. A negative ``downtime_seconds`` means that both terminals took votes at once.
     """
     extent = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    slot = F.substring_index(F.substring_index("log_file_name", "/", -1), "-", 1)
+    is_unnamed = F.col("some_id") == vocabulary.PLACEHOLDER_SERIAL
     stints = (
         log.where(is_counted_vote() & F.isnotnull("datetime") & F.isnotnull("some_id"))
         .withColumns(dict.fromkeys(("first_at", "last_at"), F.col("datetime")))
         .groupBy("log_file_name", "uf", "some_id", F.to_date("datetime").alias("vote_date"))
         .agg(*extent)
-        .withColumns({name: named_in_file(name) for name in ("zona", "secao")})
-        .groupBy(*_SECTION_DAY, "some_id")
+        .join(log_places(log), "log_file_name")
+        .dropna(subset=["zona", "secao"])
+        .groupBy(*_SECTION_DAY, "some_id", F.when(is_unnamed, slot).otherwise("").alias("slot"))
         .agg(*extent)
     )
 
     def link(rows: DataFrame, days: Units) -> DataFrame:
         start = F.col("first_at")
-        order = Ordering(days, by=(start, F.col("some_id")), blocks=(start,))
+        order = Ordering(days, by=(start, F.col("some_id"), F.col("slot")), blocks=(start,))
         return order.scan(
             rows, old_serial=previous(F.col("some_id")), stopped_at=previous(F.col("last_at"))
         )
 
-    linked = for_each_unit(stage(stints, "stints").where(F.isnotnull("secao")), _SECTION_DAY, link)
+    linked = for_each_unit(stage(stints, "stints"), _SECTION_DAY, link)
     return linked.where(F.isnotnull("old_serial")).select(
         *_SECTION_DAY,
         "old_serial",
