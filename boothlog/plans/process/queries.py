@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boothlog.plans.process import flow, readings, steps
+from boothlog.plans.process import flow, readings, refusals, steps
 from boothlog.sources.tables import read_log
 
 
@@ -54,3 +54,8 @@ def manual_release_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_hour_per_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log's busiest sixty minutes on every voting day."""
     return flow.peak_hour_per_log(read_log(spark, data_dir))
+
+
+def turned_away_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifications that were cancelled or not found, and the time that they cost."""
+    return refusals.turned_away_voters(read_log(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boothlog.plans.terminals import availability, fleet, incidents
+from boothlog.plans.terminals import availability, batteries, fleet, incidents, lifecycle
 from boothlog.sources.tables import read_log, read_table
 
 
@@ -43,3 +43,15 @@ def terminal_fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_section_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of sections that are linked through shared or moved terminals."""
     return fleet.terminal_section_groups(read_log(spark, data_dir))
+
+
+def battery_endurance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each terminal lasts on battery, and whether that is less than a polling day."""
+    return batteries.battery_endurance(
+        read_table(spark, data_dir, "battery_readings"), read_table(spark, data_dir, "terminals")
+    )
+
+
+def audit_terminal_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each opening of the polls with its load, seal, self-tests, report and recorded result."""
+    return lifecycle.audit_terminal_lifecycle(read_log(spark, data_dir))

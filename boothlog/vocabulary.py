@@ -55,6 +55,21 @@ HEADER_FIELDS = (
 
 OPENING_MESSAGE = "Recepção de eleitores aberta"
 CLOSING_MESSAGE = "Recepção de eleitores encerrada"
+OPENING_REPORT_MESSAGE = "Relatório de abertura impresso"
+
+# What a terminal writes while it is prepared, and when it has stored its result.
+LOAD_PATTERN = "Pacote ([0-9]+) conferido, [0-9]+ arquivos"
+SEAL_PATTERN = "Lacre ([0-9]+) aplicado"
+SELF_TEST_MESSAGES = tuple(
+    f"Autoteste de {part} concluído" for part in ("teclado", "leitor", "tela", "áudio")
+)
+RESULT_PATTERN = "Resultado gravado na mídia ([0-9]+)"
+
+# Why an identification ended without a vote.
+REFUSAL_MESSAGES = {
+    "not_found": "Documento não consta do caderno",
+    "cancelled": "Atendimento cancelado pela mesa",
+}
 
 BATTERY_MESSAGE = "Alimentação pela bateria"
 MAINS_MESSAGE = "Alimentação pela rede"
