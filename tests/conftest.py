@@ -61,13 +61,20 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_tables(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables(data_root):
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

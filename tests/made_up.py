@@ -16,10 +16,14 @@ from boothlog.vocabulary import (
     CLOSING_MESSAGE,
     MAINS_MESSAGE,
     OPENING_MESSAGE,
+    OPENING_REPORT_MESSAGE,
+    REFUSAL_MESSAGES,
+    SELF_TEST_MESSAGES,
     STEP_MESSAGES,
 )
 
 OPENING = datetime(2022, 10, 2, 8)
+AWKWARD_NAMES = ("1_AA/_b.csv", "1_AA/.c.csv", "_BB/d.csv", f"1_AA/{'ç' * 100}.csv")
 
 
 def at(second):
@@ -67,6 +71,11 @@ def log_lines(events, name="1_AA/t1-00100-0009-0001.csv", **overrides):
     ]
 
 
+def garbled(message):
+    """A step or message as it reads when a UTF-8 file is taken for ISO-8859-1."""
+    return STEP_MESSAGES.get(message, message).encode().decode("latin-1")
+
+
 def log_text(rows, line_end="\n", encoding="latin-1"):
     """Typed rows as the bytes of a log file."""
     fields = ("operation_label", "some_id", "operation_label_2", "operation", "operation_id")
@@ -208,6 +217,20 @@ def _relay_of_spares():
     return rows + rows[:12]
 
 
+def _custody_and_refusals(rng):
+    """Preparations, openings and refusals in any order, in a log that another file repeats."""
+    in_order = (
+        *("Pacote 1 conferido, 20 arquivos", *SELF_TEST_MESSAGES, "Lacre 007 aplicado"),
+        *(OPENING_REPORT_MESSAGE, OPENING_MESSAGE, "Resultado gravado na mídia 3"),
+    )
+    voters = ("AWAIT", "TYPED", "TYPED", "ENABLED", *REFUSAL_MESSAGES.values())
+    others = ("Lacre 8 aplicado", "Lacre 9 aplicado\n", OPENING_MESSAGE)
+    messages = [*rng.choices(in_order + others + voters * 2, k=150), *in_order]
+    events = [(rng.choice((None, 0, *[9 * n] * 8)), text) for n, text in enumerate(messages)]
+    events[40:40] = header(secao="0002")
+    return log_lines(events[:30], "1_AA/o-010-3.csv") + log_lines(events, "2_AA/no codes.csv")
+
+
 def awkward_tables(seed=7):
     """Small input tables that keep their keys' promises and break everything else."""
     rng = random.Random(seed)
@@ -301,8 +324,19 @@ def awkward_tables(seed=7):
         }
         for number in range(600)
     ]
+    readings = [
+        {
+            "reading_id": number * 7 % 300,
+            "serial_no": rng.choice(("100", "100", "101", "99999999", None)),
+            "read_at": at(rng.choice((None, *[number // 3 * 600] * 9))),
+            "on_battery": rng.choice((*[True] * 6, False, None)),
+            "reserve_pct": rng.choice((*[100 - number // 3] * 6, 255, -1, 0, None)),
+        }
+        for number in range(300)
+    ]
     return {
-        "terminal_log": log,
+        "terminal_log": log + _custody_and_refusals(rng),
+        "battery_readings": readings + readings[:30],
         "log_files": packed(files),
         "polling_sections": sections,
         "electorate_profile": [*electorate, *electorate[:3], {"section_id": 2, "voters": 0}],

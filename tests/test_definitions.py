@@ -14,6 +14,8 @@ UNDEFINED = [name for name in QUERIES if name not in DEFINED]
 
 # The queries that order rows inside a unit, and so have another plan for long units.
 ORDERED = (
+    "audit_terminal_lifecycle",
+    "battery_endurance",
     "battery_intervals",
     "biometric_attempt_funnel",
     "busy_periods",
@@ -26,6 +28,7 @@ ORDERED = (
     "fill_metadata_in_file_order",
     "fingerprint_scores",
     "first_typed_ids",
+    "link_logs_to_sections",
     "manual_release_streaks",
     "mark_log_votes",
     "metadata_history",
@@ -36,6 +39,7 @@ ORDERED = (
     "step_transitions",
     "stream_vote_timeline",
     "terminal_swaps",
+    "turned_away_voters",
     "unique_log_events",
     "vote_order_violations",
     "vote_path_variants",

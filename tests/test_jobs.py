@@ -1,11 +1,14 @@
 """What the jobs leave on disk, also when they are stopped and started again."""
 
+import hashlib
+from io import BytesIO
 from pathlib import Path
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import pytest
 from pyspark.sql import functions as F
 
-from boothlog.jobs import exports, stages, updates
+from boothlog.jobs import archives, exports, stages, updates
 from boothlog.plans.turnout.official import current_official_counts
 from boothlog.sources.datasets import STATISTICS, STATISTICS_BY_STATE, TYPED_LOG, Dataset
 from boothlog.sources.tables import read_log, read_table, table_path
@@ -208,3 +211,36 @@ def test_the_audit_sample_holds_every_line_of_its_logs(spark, awkward_tables, tm
     weighted = drawn.groupBy("turno", "uf").agg(F.round(F.sum("sample_weight")))
     strata = log.groupBy("turno", "uf").agg(F.countDistinct("log_file_name"))
     assert rows_of(weighted) == rows_of(strata)
+
+
+def zipped(members):
+    content = BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
+        for name, data in members.items():
+            archive.writestr(name, data)
+    return content.getvalue()
+
+
+def test_archives_give_their_logs_and_nothing_else_on_every_run(spark, tmp_path, caplog):
+    # The damaged members and the cut archive are made up.
+    members = {
+        "../deep/São A.logjez": zipped({"logd.dat": b"\xed\r\n", "other.dat": b"x"}),
+        "again/São A.logjez": zipped({"logd.dat": b"second"}),
+        "empty.logjez": zipped({"logd.dat": b""}),
+        "junk.logjez": b"no archive",
+        "hollow.logjez": zipped({"other.dat": b"x"}),
+        "result.bu": b"x",
+    }
+    source = write_files(tmp_path / "in", {"1_AA.zip": zipped(members), "1_BB.zip": b"PK cut"})
+    for _ in range(2):
+        report = archives.unpack_archives(spark, source, str(tmp_path / "out"))
+        assert rows_of(report, "file_path", "outcome", "byte_count", "sha256") == [
+            ("1_AA/São A.csv", "duplicate", None, None),
+            ("1_AA/São A.csv", "unpacked", 3, hashlib.sha256(b"\xed\r\n").hexdigest()),
+            ("1_AA/empty.csv", "unpacked", 0, hashlib.sha256().hexdigest()),
+            ("1_AA/hollow.csv", "unreadable", None, None),
+            ("1_AA/junk.csv", "unreadable", None, None),
+        ]
+        written = {path.name: path.read_bytes() for path in (tmp_path / "out").glob("*/*")}
+        assert written == {"São A.csv": b"\xed\r\n", "empty.csv": b""}
+    assert "1_BB.zip" in caplog.text

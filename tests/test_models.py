@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from boothlog.functions.text import tidy
 from boothlog.models import queries
 from boothlog.models.anomalies import score_log_anomalies
 from boothlog.models.effects import model_zone_effects
-from boothlog.models.linear import cross_fitted, fit_mean
+from boothlog.models.linear import cross_fitted, fit_mean, fit_probability
 from boothlog.models.manual_release import predict_manual_release
 from boothlog.models.queues import estimate_queue_wait
 from boothlog.models.templates import discover_message_templates, learn_templates, parse_messages
@@ -20,7 +21,7 @@ from boothlog.plans.votes.derived import derive_statistics
 from boothlog.sources.scratch import stage
 from boothlog.sources.tables import read_log, read_table
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
-from tests.made_up import frame, header, log_lines, small_frame, vote
+from tests.made_up import frame, garbled, header, log_lines, small_frame, vote
 
 
 def as_pandas(rows):
@@ -144,6 +145,32 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
     }
 
 
+def test_rare_lines_lead_the_sample_but_garbled_and_short_logs_do_not(spark, large_tables):
+    log = read_log(spark, large_tables)
+    longest = log.orderBy(F.desc("line_no")).first()
+    is_planted = (F.col("log_file_name") == longest.log_file_name) & (F.col("line_no") == 1_000)
+    message = F.when(is_planted, "Porta de serviço aberta").otherwise(F.col("operation"))
+    traits = log.groupBy("log_file_name").agg(
+        F.bool_or(F.col("operation").contains("Ã§")).alias("garbled"),
+        F.bool_or(F.col("operation").startswith("Pane geral")).alias("crashed"),
+    )
+    scores = score_log_anomalies(log.withColumn("operation", message))
+    logs = as_pandas(scores.join(traits, "log_file_name")).set_index("log_file_name")
+    planted, top = logs.loc[longest.log_file_name], logs.nsmallest(50, "rank_no")
+    assert planted["rank_no"] <= 20 and planted["oddest_line_no"] == 1_000
+    assert top["garbled"].sum() <= 5
+    assert top["line_count"].median() > logs["line_count"].median() / 3
+    assert logs.loc[logs["crashed"], "rank_no"].median() < len(logs) / 8
+
+
+def test_two_examples_are_enough_for_a_fit(spark):
+    examples = small_frame(spark, [(0.0, 1.0), (1.0, 3.0)], "x double, y double")
+    mean = fit_mean(examples, ["x"], F.col("y"), default=0)
+    chance = fit_probability(examples, ["x"], F.col("y") > 2)
+    (low, unlikely), (high, likely) = rows_of(examples.select(mean, chance))
+    assert (low, high) == pytest.approx((1, 3), abs=0.01) and unlikely < 0.2 < 0.8 < likely
+
+
 def test_every_awkward_log_gets_a_score(spark, awkward_tables):
     scores = as_pandas(queries.score_log_anomalies(spark, awkward_tables)).sort_values("rank_no")
     assert len(scores) == read_log(spark, awkward_tables).select("log_file_name").distinct().count()
@@ -177,7 +204,23 @@ def test_template_and_fields_give_every_message_back(spark, request, tables):
 
     parsed = rows_of(parse_messages(log, learn_templates(log)))
     lines = log.select("log_file_name", "line_no", "operation").dropna().distinct()
-    assert [(*row[:2], fill(*row[2:])) for row in parsed] == rows_of(lines)
+    expected = rows_of(lines.withColumn("operation", F.lower(tidy(F.col("operation")))))
+    assert [(*row[:2], fill(*row[2:]).lower()) for row in parsed] == expected
+
+
+def test_variants_of_a_message_share_the_template_of_its_commonest_spelling(spark):
+    usual = "Memória livre: 5 kB"
+    # The garbled variant is made up.
+    variants = [usual.upper(), f" {usual} ", usual.replace(" ", "\xa0"), garbled(usual)]
+    log = frame(spark, "terminal_log", log_lines(enumerate([usual, *variants])))
+    parsed = parse_messages(log, learn_templates(log))
+    assert rows_of(parsed, "template", "fields") == [("Memória livre: <num> kB", ["5"])] * 5
+
+
+def test_no_two_templates_of_the_sample_differ_in_spelling_alone(spark, large_tables):
+    found = as_pandas(queries.discover_message_templates(spark, large_tables))["template"]
+    assert found.str.lower().is_unique and 30 < len(found) < 50
+    assert not found.str.contains("Ã|Â|\xa0|^ | $").any()
 
 
 def test_the_queue_estimate_is_close_to_the_true_wait_of_random_arrivals(spark):

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from boothlog.catalog import all_queries
 from boothlog.functions.clock import from_epoch_seconds
+from boothlog.models.anomalies import rank_by_score
+from boothlog.models.templates import learn_templates, parse_messages
+from boothlog.operators import catch_up
 from boothlog.operators.units import MAX_WINDOW_ROWS_SETTING, Units
 from boothlog.plans.logs import message_of
 from boothlog.plans.metadata.announcements import fill_metadata_in_file_order
+from boothlog.plans.terminals.incidents import clock_regressions
 from boothlog.plans.votes.extraction import extract_votes
 from boothlog.plans.votes.file_order import segment_in_file_order
-from boothlog.plans.votes.marking import event_deltas
+from boothlog.plans.votes.marking import event_deltas, mark_log_votes
 from boothlog.plans.votes.statistics import vote_statistics
 from tests.comparison import rows_of
 
@@ -51,11 +55,11 @@ def hot_log(spark, configure):
     return build
 
 
-def largest_task(rows):
+def largest_task(rows, total=HOT_ROWS):
     """The most rows that one task gives, with every column computed."""
     tasks = rows.select(F.spark_partition_id().alias("task"), F.hash(*rows.columns).alias("row"))
     sizes = [row[1] for row in rows_of(tasks.groupBy("task").agg(F.count("*"), F.max("row")))]
-    assert sum(sizes) == HOT_ROWS
+    assert sum(sizes) == total
     return max(sizes)
 
 
@@ -110,3 +114,40 @@ def test_a_vote_that_never_ends_is_timed_in_full(hot_log):
     assert rows_of(found, "NR_TENTATIVAS_BIOMETRIA", "TEMPO_DIGITACAO", "TEMPO_BIOMETRIA") == [
         (HOT_ROWS // 2, HOT_ROWS // 2 - 1, HOT_ROWS // 2)
     ]
+
+
+def test_one_far_future_line_does_not_gather_its_log(hot_log, monkeypatch):
+    def spy(*arguments):
+        levels.extend(tree_levels(*arguments))
+        return levels
+
+    levels, tree_levels = [], catch_up.tree_levels
+    monkeypatch.setattr(catch_up, "tree_levels", spy)
+    log = hot_log("CASE id WHEN 5 THEN 1e9::bigint WHEN 70 THEN 150000 ELSE id END", ["DONE"])
+    found = clock_regressions(log, Units(("log_file_name",), split=True, block_rows=5_000))
+    assert rows_of(found, "line_no", "recovered_line_no") == [(6, None), (71, 150_000)]
+    assert max(level.agg(F.max(F.size("_children"))).first()[0] for level in levels) <= 5_000
+
+
+def test_the_regressions_of_a_clock_that_runs_backwards_are_spread(hot_log):
+    found = clock_regressions(hot_log(f"if(id = {HOT_ROWS - 1}, 0, -id)", ["DONE"]))
+    caught_up = found.where(F.col("recovered_line_no") == HOT_ROWS - 1)
+    assert largest_task(caught_up, HOT_ROWS - 2) < HOT_ROWS / 3
+
+
+def test_the_pairs_of_one_hash_are_spread(hot_log):
+    constant = dict.fromkeys(("operation_id", "operation_label", "some_id"), F.lit("A"))
+    log = hot_log("id", ["AWAIT"]).where("line_no < 2000").withColumns(constant)
+    assert largest_task(mark_log_votes(log), 2_000**2) < 2_000**2 / 5
+
+
+def test_tied_scores_are_ranked_side_by_side(hot_log):
+    logs = hot_log("id", ["DONE"]).selectExpr("string(line_no) log_file_name", "0D anomaly_score")
+    ranked = rank_by_score(logs)
+    assert largest_task(ranked) < HOT_ROWS / 3
+    assert ranked.selectExpr("count(DISTINCT rank_no)", "max(rank_no)").first() == (HOT_ROWS,) * 2
+
+
+def test_a_message_that_fills_the_log_is_parsed_side_by_side(hot_log):
+    log = hot_log("id", ["ATTEMPT1"])
+    assert largest_task(parse_messages(log, learn_templates(log))) < HOT_ROWS / 3

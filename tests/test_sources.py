@@ -1,15 +1,30 @@
 """Reading delivered files, and the tables that the jobs keep. All file contents are made up."""
 
+import os
+import zlib
+
 import pytest
 
+from boothlog.jobs.queries import convert_logs
+from boothlog.plans.quality.deliveries import quarantine_bad_lines
 from boothlog.session import default_settings
-from boothlog.sources import delivery, folders, scratch
+from boothlog.sources import chunks, delivery, folders, scratch
 from boothlog.sources.datasets import VOTES
 from boothlog.sources.parsing import raw_rows, typed_rows
-from boothlog.sources.revisions import KeyedTable
+from boothlog.sources.revisions import KeyedTable, Ledger
 from boothlog.sources.unpack import unpack_logs
 from tests.comparison import rows_of
-from tests.made_up import at, frame, packed, small_frame, write_files
+from tests.made_up import (
+    AWKWARD_NAMES,
+    at,
+    frame,
+    log_lines,
+    log_text,
+    packed,
+    small_frame,
+    write_files,
+    write_tables,
+)
 
 LINES = (
     b'02/10/2022 08:00:01\tINFO\t7\tVOTA\t"T\xedtulo \\\tA1\r\n'
@@ -17,6 +32,14 @@ LINES = (
     b"31/02/2022 08:00:00\t\t7 \r"
     b"02/10/2022 02:30:00\tERRO\t7\tGAP\tx\tA2\textra"
 )
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+TOO_LONG_NAME = f"1_AA/{'ç' * 200}.csv"
+
+
+def rows_scanned(collected):
+    """How many rows the scans gave when a frame was collected."""
+    scans = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
 def test_lines_are_numbered_split_and_typed(spark, tmp_path):
@@ -32,24 +55,64 @@ def test_lines_are_numbered_split_and_typed(spark, tmp_path):
     assert ("31/02/2022 08:00:00", "7 ") in rows_of(raw_rows(lines), "datetime", "log_id")
 
 
-def test_a_large_file_is_read_in_splits_with_the_same_result(spark, tmp_path, configure):
-    folder = write_files(tmp_path, {"1_AA/large ç.csv": LINES * 300, "1_AA/small.csv": LINES})
-    whole = rows_of(delivery.read_lines(spark, folder))
-    configure(delivery.MAX_WHOLE_FILE_SETTING, 1_000)
-    configure("spark.sql.files.maxPartitionBytes", 1_013)
-    assert rows_of(delivery.read_lines(spark, folder)) == whole
+@pytest.mark.parametrize("chunk_bytes", [7, 1_013, 1 << 20])
+def test_chunks_of_any_size_give_the_same_lines(spark, tmp_path, configure, chunk_bytes):
+    files = {
+        "1_AA/large ç.csv": BYTE_ORDER_MARK + LINES * 30,
+        "1_AA/returns.csv": b"\ra\r\r\nb\n\r" * 20,
+        "1_AA/long.csv": b"x" * 4_101 + b"\r\n" + b"y" * 9_000,
+    }
+    configure(chunks.CHUNK_BYTES_SETTING, chunk_bytes)
+    folder, whole = write_files(tmp_path, files), frame(spark, "log_files", packed(files))
+    assert rows_of(delivery.read_lines(spark, folder)) == rows_of(delivery.split_lines(whole))
+    quarantined = rows_of(quarantine_bad_lines(delivery.read_files(spark, folder)))
+    assert quarantined == rows_of(quarantine_bad_lines(whole))
+    assert quarantined[0][:3] == ("1_AA/large ç.csv", 1, "bad_datetime")
+
+
+@pytest.mark.parametrize("chunk_bytes", [700, 1 << 20])
+def test_damage_anywhere_makes_the_whole_file_unreadable(spark, tmp_path, configure, chunk_bytes):
+    content = b"x" * 2_000
+    blocks = (content[start : start + 512] for start in range(0, len(content), 512))
+    checksums = b"crc\0\0\0\2\0" + b"".join(zlib.crc32(x).to_bytes(4, "big") for x in blocks)
+    files = {"1_AA/sound.csv": content, "1_AA/bad.csv": content[:1_900] + b"\n" * 100}
+    files |= dict.fromkeys(("1_AA/.sound.csv.crc", "1_AA/.bad.csv.crc"), checksums)
+    configure(chunks.CHUNK_BYTES_SETTING, chunk_bytes)
+    found = quarantine_bad_lines(delivery.read_files(spark, write_files(tmp_path, files)))
+    assert rows_of(found, "file_path", "reason") == [
+        ("1_AA/bad.csv", "unreadable"),
+        ("1_AA/sound.csv", "too_few_fields"),
+    ]
+
+
+def test_every_file_of_a_folder_is_converted_or_reported(spark, tmp_path):
+    strays = ("pendentes/e.csv", "1_AA/.tmp", "_notes", "1_AA/_deeper/a.csv")
+    files = dict.fromkeys(AWKWARD_NAMES, log_text(log_lines([(0, "x")])))
+    folder = write_files(tmp_path, files | dict.fromkeys(("1_AA/empty.csv", *strays), b""))
+    converted = rows_of(delivery.read_lines(spark, folder), "file_path")
+    assert converted == [(name,) for name in sorted(AWKWARD_NAMES)]
+    os.mkfifo(tmp_path / "1_AA/pipe.csv")
+    found = quarantine_bad_lines(delivery.read_files(spark, folder))
+    expected = dict.fromkeys(strays, "bad_path") | {"1_AA/pipe.csv": "unreadable"}
+    assert dict(rows_of(found, "file_path", "reason")) == expected
 
 
 def test_unpacking_keeps_names_and_bytes_and_stays_inside_its_folder(spark, tmp_path):
     names = ("1_AA/a.csv", "1_AA/.csv", "_/_hidden.csv", "1_a:b/[*] %20+ç.csv", ".._/...csv")
-    logs = {name: name.encode() + bytes(range(256)) for name in names}
-    others = {"../1_AA/out.csv": b"x", "1_AA/unreadable.csv": None}
+    logs = {name: name.encode() + bytes(range(256)) for name in names + AWKWARD_NAMES}
+    others = {"../1_AA/out.csv": b"x", "1_AA/unreadable.csv": None, TOO_LONG_NAME: b"x"}
     folder = str(tmp_path / "unpacked")
-    assert unpack_logs(frame(spark, "log_files", packed(logs | others)), folder) == len(logs)
-    assert dict(rows_of(delivery.read_files(spark, folder))) == logs
+    assert unpack_logs(frame(spark, "log_files", packed(logs | others)), folder) == (len(logs), 1)
+    assert dict(rows_of(delivery.read_files(spark, folder), "file_path", "file_bytes")) == logs
     assert [path.name for path in tmp_path.iterdir()] == ["unpacked"]
 
 
+def test_a_packed_log_that_no_file_can_be_named_after_is_still_converted(spark, tmp_path):
+    files = dict.fromkeys((*AWKWARD_NAMES, TOO_LONG_NAME), b"x")
+    converted = convert_logs(spark, write_tables(tmp_path, log_files=packed(files)))
+    assert rows_of(converted, "log_file_name") == [(name,) for name in sorted(files)]
+
+
 def test_partition_values_come_back_as_written(spark, tmp_path):
     places = [(None, "", None), ("01", "A/A", "0009"), ("1", "AA", "9")]
     rows = small_frame(spark, places, "turno string, uf string, zona string")
@@ -73,6 +136,27 @@ def test_a_keyed_table_keeps_the_newest_row_through_snapshots_and_repeats(spark,
     assert not any("revision=0" in name for name in table.read().inputFiles())
 
 
+def test_a_ledger_reads_the_touched_groups_and_little_else(spark, tmp_path, configure):
+    def load(revision):
+        unrelated = spark.range(2_000).selectExpr(f"concat({revision}, '-', id % 20) AS log", "id")
+        return unrelated.union(one_line(revision))
+
+    def one_line(revision):
+        return small_frame(spark, [(None, revision)], "log string, id long")
+
+    configure("spark.sql.adaptive.enabled", False)
+    ledger = Ledger(spark, str(tmp_path), one_line(0).schema, ["log"], row_group_rows=100)
+    for revision in range(17):
+        ledger.append(one_line(revision) if revision in (8, 16) else load(revision), revision)
+        if revision == 7:
+            ledger.append(load(revision), revision)
+        if revision in (8, 16):
+            touched = ledger.touched_by(revision)
+            assert sorted(row.id for row in touched.collect()) == list(range(revision + 1))
+            assert rows_scanned(touched) <= 450
+    assert ledger.touched_by(15).count() == 2_000 + 16
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = scratch.stage(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(scratch.CHECKPOINT_SETTING) in name for name in files)

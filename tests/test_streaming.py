@@ -5,12 +5,13 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from boothlog.sources.chunks import CHUNK_BYTES_SETTING
 from boothlog.sources.datasets import TYPED_LOG
 from boothlog.sources.tables import read_table, table_path
 from boothlog.streaming import files, lines, reports
-from boothlog.streaming.feeds import replay_table, watch_log_files, watch_rows
+from boothlog.streaming.feeds import replay_table, watch_rows
 from tests.comparison import assert_matches_definition, rows_of
-from tests.made_up import arrow_table, at, log_lines, log_text, vote, write_files
+from tests.made_up import AWKWARD_NAMES, arrow_table, at, log_lines, log_text, vote, write_files
 
 LIVE_TABLES = {
     "stream_convert_logs": files.LiveTypedLog,
@@ -79,7 +80,7 @@ def test_files_in_a_watched_folder_are_converted_once(spark, tmp_path):
     def catch_up(new_files):
         folder = write_files(tmp_path / "in", new_files)
         table = files.LiveTypedLog(spark, str(tmp_path / "live"))
-        table.catch_up(watch_log_files(spark, folder, files_per_batch=2))
+        table.catch_up_with_folder(folder)
         return rows_of(TYPED_LOG.read(spark, table.table_path).groupBy("uf").count())
 
     # The binary junk is made up.
@@ -90,6 +91,39 @@ def test_files_in_a_watched_folder_are_converted_once(spark, tmp_path):
     assert catch_up({"2_AA/b.csv": text}) == catch_up({}) == [("AA", 10), ("BB", 1)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "measure", "per_file"),
+    [
+        (files.LiveTypedLog, "count(DISTINCT log_file_name, line_no)", 5),
+        (files.LiveVoteStatistics, "sum(NR_TENTATIVAS_BIOMETRIA)", 1),
+    ],
+)
+def test_a_watched_log_is_loaded_or_reported_until_it_is_mended(
+    spark, tmp_path, configure, kind, measure, per_file
+):
+    def catch_up():
+        table = kind(spark, str(tmp_path / "live"))
+        loaded = table.catch_up_with_folder(folder).selectExpr(measure).first()[0]
+        return loaded / per_file, rows_of(table.inbox.failures(), "file_path")
+
+    logs = dict.fromkeys((*AWKWARD_NAMES, "1_CC/late.csv"), log_text(log_lines(vote(0))))
+    # The made-up checksum beside the late file does not match its bytes.
+    others = {"1_CC/empty.csv": b"", "1_CC/.late.csv.crc": b"crc\0\0\0\2\0\0\0\0\0"}
+    folder = write_files(tmp_path / "in", logs | others)
+    configure(CHUNK_BYTES_SETTING, 100)
+    assert catch_up() == (4, [("1_CC/late.csv",)])
+    (tmp_path / "in/1_CC/.late.csv.crc").unlink()
+    assert catch_up() == catch_up() == (5, [])
+
+
+def test_each_file_of_a_batch_is_read_once(spark, awkward_tables, tmp_path):
+    table = files.LiveVoteStatistics(spark, str(tmp_path))
+    query = table.start(replay_table(spark, awkward_tables, "log_files"))
+    query.awaitTermination()
+    read = sum(progress["numInputRows"] for progress in query.recentProgress)
+    assert read == read_table(spark, awkward_tables, "log_files").count()
+
+
 def test_a_replay_takes_several_batches(spark, sample_tables):
     stream = replay_table(spark, sample_tables, "official_counts")
     query = stream.writeStream.format("noop").trigger(availableNow=True).start()
