@@ -4,6 +4,8 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 but the last return the columns that they were given. Models are fitted on a stage's own input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from boothlog.llm.perplexity_filter import drop_perplexing
 from boothlog.llm.quality_rules import drop_low_quality, fit_ngram_ratios
 from boothlog.llm.queries import packing_plan
 from boothlog.llm.tables import WORD_PATTERN, read_corpus_table, store, trusted_ids
+from boothlog.session import session_builder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         docs = store(apply_stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the place of every piece")
+    args = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), args.tables).write.parquet(args.output)
