@@ -7,6 +7,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Where a token lies: in a marked article, beside one, or on a page that marks none.
@@ -20,8 +21,9 @@ VOID_TAGS = frozenset(
 )
 RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture "
-    "q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark "
+    "nobr picture q rp rt ruby s samp select small source span strike strong sub sup svg time tt "
+    "u var wbr".split()
 )
 PROSE_TAGS = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
@@ -52,6 +54,7 @@ _STATE_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
+# A suspect is named like furniture, but is none if it turns out to wrap the content.
 _PLAIN, _MAIN, _ARTICLE, _FURNITURE, _SUSPECT = range(5)
 
 
@@ -61,18 +64,27 @@ class Token(NamedTuple):
     text: str = ""
 
 
+@dataclass(eq=False)
 class _Element:
-    __slots__ = ("name", "parent", "role", "wraps_content", "hidden", "in_link", "landmark")
+    name: str
+    parent: "_Element | None"
+    role: int
+    text_length: int = 0
+    wraps_content: bool = False
+    hidden: bool = False
+    in_link: bool = False
+    landmark: int = _PLAIN
 
-    def __init__(self, name: str, parent: "_Element | None", role: int):
-        self.name, self.parent, self.role = name, parent, role
-        self.wraps_content = self.hidden = self.in_link = False
-        self.landmark = _PLAIN
+    def ancestors(self) -> Iterator["_Element"]:
+        element = self
+        while element := element.parent:
+            yield element
 
 
 def page_tokens(page: str) -> list[Token]:
     """The tokens of a page in order, without comments, scripts and styles."""
     elements, events = _outline(page)
+    _clear_wrappers(elements)
     for element in elements:
         parent = element.parent
         furniture = element.role == _FURNITURE or (
@@ -101,7 +113,7 @@ def page_tokens(page: str) -> list[Token]:
 def _outline(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]:
     """The elements, and each tag (without text) and run of text with the element that owns it."""
     stack, open_names = [_Element("", None, _PLAIN)], Counter()
-    elements, events, has_headline = [], [], False
+    elements, events = [], []
 
     def close(name: str) -> None:
         while open_names[name]:
@@ -113,32 +125,37 @@ def _outline(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None
     for name, attributes, text in _scan(page):
         if text:
             events.append((stack[-1], text))
+            stack[-1].text_length += len(text)
         elif attributes is None:
             close(name)
         else:
-            if name not in INLINE_TAGS and name not in ("button", "select", "svg"):
+            if name not in INLINE_TAGS:
                 close("p")
             if name == stack[-1].name and name in ("a", "dd", "dt", "li", "td", "th", "tr"):
                 close(name)
             element = _Element(name, stack[-1], _role(name, attributes))
             elements.append(element)
             events.append((element, None))
-            if element.role == _MAIN or (name == "h1" and not has_headline):
-                has_headline |= _clear_wrappers(element, open_names)
             if name not in VOID_TAGS and not (attributes.endswith("/") and name != "a"):
                 stack.append(element)
                 open_names[name] += 1
     return elements, events
 
 
-def _clear_wrappers(element: _Element, open_names: Counter) -> bool:
-    """Whatever surrounds the main part, or an article's headline, is no furniture by its name."""
-    if element.role != _MAIN and not (open_names["article"] or open_names["main"]):
-        return False
-    wrapper = element.parent
-    while wrapper and not wrapper.wraps_content:
-        wrapper.wraps_content, wrapper = True, wrapper.parent
-    return element.name == "h1"
+def _clear_wrappers(elements: list[_Element]) -> None:
+    """Mark what surrounds the main part, an article's headline, or a headline and most text."""
+    for element in reversed(elements):
+        element.parent.text_length += element.text_length
+    mains = [element for element in elements if element.role == _MAIN]
+    # The first headline is often the name of the site, and the second the article's.
+    headlines = [element for element in elements if element.name == "h1"]
+    for anchor in mains[:1] + headlines[:2]:
+        *wrappers, page = anchor.ancestors()
+        is_marked = any(e.role == _MAIN or e.name == "article" for e in (anchor, *wrappers))
+        for wrapper in wrappers:
+            wrapper.wraps_content |= is_marked or 2 * wrapper.text_length > page.text_length
+        if is_marked and anchor.name == "h1":
+            break
 
 
 def _scan(page: str) -> Iterator[tuple[str, str | None, str]]:

@@ -44,6 +44,7 @@ LAYOUTS = {
     "wrappers with misleading names": (
         f"<body class=sidebar><form><div class=layout-sidebar><main>{BODY}</main></div></form>"
     ),
+    "a form around everything": f"<header><h1>Site</h1></header><form><div>{BODY}</div></form>",
     "upper case": f"<TITLE>No</TITLE><NAV>{LINKS}</NAV><ARTICLE>{BODY}</ARTICLE>",
 }
 
