@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boothlog.llm.arrays import bounds_of, text_bytes, text_slices
+from boothlog.llm.arrays import binary_rows, bounds_of, text_bytes, text_slices
 from boothlog.llm.piece_lattice import Lattice, Vocabulary
 
 _SAMPLE_COLUMNS = "sample int, ids array<int>, log_probability double, log_inclusion double"
@@ -47,7 +47,12 @@ class _PathSet(NamedTuple):
 
 
 def sample_segmentations(
-    docs: DataFrame, model: str | Path, samples: int = 2, alpha: float = 0.5, seed: int = 0
+    docs: DataFrame,
+    model: str | Path,
+    samples: int = 2,
+    alpha: float = 0.5,
+    seed: int = 0,
+    decode: bool = False,
 ) -> DataFrame:
     """Up to ``samples`` different encodings of each row of ``doc_id, text``.
 
@@ -57,7 +62,8 @@ def sample_segmentations(
     all, each with inclusion one; an empty text has one without ids, and a null text one with null
     ids. Randomness depends on ``seed`` and the id alone, so retries and repeated rows give the same
     samples, and a null id is an id like any other. Other columns are ignored. Texts are not
-    normalised, so decoding restores them exactly.
+    normalised, so decoding restores them exactly. ``decode`` adds that ``text`` in the same task,
+    which is cheaper than ``decode_pieces`` afterwards.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Path(model).read_bytes())
 
@@ -65,11 +71,14 @@ def sample_segmentations(
         vocabulary = None
         for batch in text_slices(batches, _SLICE_BYTES):
             vocabulary = vocabulary or Vocabulary(shared.value, alpha)
-            yield _sample_batch(batch, vocabulary, samples, seed)
+            found = _sample_batch(batch, vocabulary, samples, seed)
+            if decode:
+                found = found.append_column("text", _decode_batch(found["ids"], vocabulary))
+            yield found
 
     rows = docs.select("doc_id", "text")
-    schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_SAMPLE_COLUMNS)])
-    return rows.mapInArrow(encode, schema)
+    added = StructType.fromDDL(_SAMPLE_COLUMNS + (", text string" if decode else ""))
+    return rows.mapInArrow(encode, StructType([rows.schema["doc_id"], *added]))
 
 
 def decode_pieces(ids: Column | str, model: str | Path) -> Column:
@@ -91,13 +100,17 @@ def decode_pieces(ids: Column | str, model: str | Path) -> Column:
 
 
 def _decode_batch(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
-    def decode(ids: pa.Array) -> str:
-        known = ids.fill_null(-1).to_numpy()
-        known = known[(known >= 0) & (known < len(vocabulary.surfaces))]
-        data, _ = text_bytes(vocabulary.surfaces.take(known))
-        return data.tobytes().decode(errors="replace").removeprefix(vocabulary.prefix)
-
-    return pa.array([decode(ids.values) if ids.is_valid else None for ids in lists], pa.string())
+    ids = lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary.surfaces)))
+    if known.false_count:
+        ids = pc.if_else(known, ids, None)
+    data, piece_bounds = text_bytes(vocabulary.surfaces.take(ids))
+    bounds = piece_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+    texts = [
+        text.decode(errors="replace").removeprefix(vocabulary.prefix)
+        for text in binary_rows(data, bounds).to_pylist()
+    ]
+    return pa.array(texts, pa.string(), mask=np.array(lists.is_null()))
 
 
 def _sample_batch(

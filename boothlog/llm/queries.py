@@ -11,7 +11,7 @@ from boothlog.llm.near_duplicates import Similarity, near_duplicate_groups
 from boothlog.llm.packing import cut_into_pieces, pack_pieces
 from boothlog.llm.page_outcomes import label_pages
 from boothlog.llm.perplexity_filter import judge_perplexity
-from boothlog.llm.piece_sampling import decode_pieces, sample_segmentations
+from boothlog.llm.piece_sampling import sample_segmentations
 from boothlog.llm.quality_rules import fit_ngram_ratios, judge_quality
 from boothlog.llm.tables import read_corpus_table, trusted_ids
 from boothlog.llm.tokenization import tokenizer_file
@@ -80,9 +80,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two different encodings of each document, and the text that each decodes to."""
-    model = tokenizer_file(PIECE_VOCABULARY)
-    samples = sample_segmentations(read_corpus_table(spark, data_dir, "documents"), model)
-    return samples.withColumn("text", decode_pieces("ids", model))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return sample_segmentations(docs, tokenizer_file(PIECE_VOCABULARY), decode=True)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
