@@ -17,16 +17,19 @@ once, by id, to meet the numbers of the lines that they lose.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boothlog.llm.tables import WORD_PATTERN, once, store
+from boothlog.llm.tables import once, split_words, store
 from boothlog.operators.joins import join_nulls_equal
 
 WILDCARD = "<*>"
 
-_VARIABLE_PATTERN = r"[0-9@]|://"
+_VARIABLE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
+# A much quicker test that most lines fail, which spares them the search above.
+_MAYBE_VARIABLE = "[0123456789@/]"
 
 
 @dataclass(frozen=True)
@@ -84,21 +87,20 @@ def _text_id() -> Column:
 def _parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per line with a word: where it is, its leaf, its fields, and one hash of all its tokens."""
     line, tokens, lead = F.col("line"), F.col("tokens"), tree.leading_tokens
-    words = F.regexp_extract_all(line, F.lit(WORD_PATTERN), 0)
-    masked = F.transform(
-        words, lambda word: F.when(word.rlike(_VARIABLE_PATTERN), WILDCARD).otherwise(word)
-    )
+    masked = F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)
+    masked = F.when(line.rlike(_MAYBE_VARIABLE), masked).otherwise(line)
     rest = F.greatest(F.size(tokens) - lead, F.lit(1)).cast("bigint")
-    n_fields = F.least(rest, F.lit(tree.max_fields))
-
-    def field(index: Column) -> Column:
-        start, end = (F.floor(rest * edge / n_fields).cast("int") for edge in (index, index + 1))
-        return F.hash(index, F.slice(tokens, lead + start + 1, end - start))
-
+    n_fields = F.least(rest, F.lit(tree.max_fields)).cast("int")
+    # Spelt out field by field, as a lambda would take the whole stage out of generated code.
+    edges = [F.floor(rest * edge / n_fields).cast("int") for edge in range(tree.max_fields + 1)]
+    fields = [
+        F.hash(start, F.slice(tokens, lead + start + 1, end - start))
+        for start, end in pairwise(edges)
+    ]
     return (
         docs.select("doc_id", _text_id(), "text")
         .select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("tokens", once(F.when(line.rlike(_VARIABLE_PATTERN), masked).otherwise(words)))
+        .withColumn("tokens", once(split_words(masked)))
         .where(F.size(tokens) > 0)
         .select(
             "doc_id",
@@ -106,7 +108,7 @@ def _parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
             "line_no",
             F.xxhash64(tokens).alias("line_id"),
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, lead)).alias("leaf"),
-            F.transform(F.sequence(F.lit(0), n_fields - 1), field).alias("fields"),
+            F.slice(F.array(*fields), 1, n_fields).alias("fields"),
         )
     )
 
@@ -116,9 +118,10 @@ def _learn_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     Each different line counts once here, so a line repeated all over the corpus is no hot key.
     """
-    variants = store(lines.select("leaf", "line_id", "fields").distinct(), "variants")
-    branching = variants.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    fields = store(join_nulls_equal(variants, branching, ["leaf"], "semi"), "branching")
+    may_branch = (F.count("*") >= tree.min_documents) & (F.min("line_id") < F.max("line_id"))
+    branching = lines.groupBy("leaf").agg(may_branch.alias("branches")).where("branches")
+    variants = join_nulls_equal(lines, branching, ["leaf"], "semi")
+    fields = store(variants.select("leaf", "line_id", "fields").distinct(), "variants")
     fields = fields.select("leaf", "line_id", F.posexplode("fields").alias("field_no", "value"))
     field, value = ["leaf", "field_no"], F.col("value")
     common = fields.groupBy(*field, "value").agg(F.count("*").alias("support"))
@@ -149,8 +152,10 @@ def _lost_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     repeated = lines.groupBy("template").count().where(F.col("count") >= tree.min_documents)
     lines = store(join_nulls_equal(lines, repeated, ["template"], "semi"), "repeated")
     recurring = (
-        lines.groupBy("template")
-        .agg(F.count_distinct("text_id").alias("texts"), F.min(place).alias("first"))
+        lines.groupBy("template", "text_id")
+        .agg(F.min(place).alias("first"))
+        .groupBy("template")
+        .agg(F.count("*").alias("texts"), F.min("first").alias("first"))
         .where(F.col("texts") >= tree.min_documents)
     )
     is_first = F.expr("text_id = first.text_id AND line_no = first.line_no")
