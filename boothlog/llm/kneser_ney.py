@@ -5,7 +5,8 @@ A shard is a range of contexts with a bounded share of the training tokens, so a
 spans many. Only two vectors of the fixed vocabulary size are ever collected or broadcast.
 
 N-grams travel in *parcels*: one row holds all that a batch of texts sends to one shard, sorted and
-compressed. Scoring joins parcels with their shard's counts, and adds up the results by document.
+compressed. Scoring joins parcels with their shard's counts, and returns one parcel of sums for
+each. A parcel has at most one entry per token, however many shards there are.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,8 +17,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boothlog.llm.arrays import bounds_of, run_starts, text_slices
@@ -126,7 +127,7 @@ def log_perplexities(texts: DataFrame, model: TrigramModel, passes: int = 3) ->
     )
     n_copies = F.coalesce("copies", F.lit(1))
     every_copy = F.explode(F.sequence(F.lit(0), n_copies - 1))
-    one_copy = F.pmod(F.xxhash64("documents", "gaps"), n_copies)
+    one_copy = F.pmod(F.xxhash64("origin"), n_copies)
 
     sums = []
     for turn in range(passes):
@@ -135,9 +136,11 @@ def log_perplexities(texts: DataFrame, model: TrigramModel, passes: int = 3) ->
         joined = tables.withColumn("copy", every_copy).unionByName(
             requests.withColumn("copy", one_copy), allowMissingColumns=True
         )
-        sums.append(store(_add_up(_answer(joined, model)), "sums"))
-    mean = -F.col("log_probability") / _UNITS_PER_NAT / F.col("tokens")
-    return _add_up(reduce(DataFrame.union, sums)).select("key", mean.alias("log_perplexity"))
+        task = F.floor(F.col("shard") / passes) + F.hash("copy")
+        answers = _answer(_gather(joined, task, "shard", "copy", "kind"), model)
+        sums.append(store(_add_up(answers), "sums"))
+    mean = -F.sum("log_probability") / _UNITS_PER_NAT / F.sum("tokens")
+    return reduce(DataFrame.union, sums).groupBy("key").agg(mean.alias("log_perplexity"))
 
 
 def _count_words(rows: DataFrame, words_of: Callable[[Batches], Iterable]) -> np.ndarray:
@@ -179,7 +182,7 @@ def _count_ngrams(
             keys, counts = add_counts(*map(np.concatenate, zip(*held)))
             yield from _batch([_parcel(shard, keys, counts, seen=counts_of_counts(counts))])
 
-    parcels = _gather(rows.mapInArrow(send, _PARCEL_COLUMNS), ["shard"])
+    parcels = _gather(rows.mapInArrow(send, _PARCEL_COLUMNS), F.col("shard"), "shard")
     return parcels.mapInArrow(merge, f"{_PARCEL_COLUMNS}, seen array<bigint>")
 
 
@@ -219,21 +222,25 @@ def _copies_needed(texts: DataFrame, sharding: Sharding) -> DataFrame:
 
 
 def _requests(texts: DataFrame, sharding: Sharding, passes: int, turn: int) -> DataFrame:
-    """Parcels of this pass's trigrams, whose payload points into a list of ``documents``."""
+    """Parcels of this pass's trigrams, whose payload points into a list of ``documents``.
+
+    ``origin`` numbers the batch of texts, so that the answers for it can meet again.
+    """
 
     def send(batches: Batches) -> Batches:
-        for batch, keys, rows in _keyed_slices(batches):
+        first_origin = TaskContext.get().partitionId() << 32
+        for origin, (batch, keys, rows) in enumerate(_keyed_slices(batches), first_origin):
             shards = sharding.shard_of(keys)
             chosen = np.flatnonzero(shards % passes == turn)
             chosen = chosen[np.argsort(keys[chosen])]
             owners, parcels = batch["key"].to_numpy(), []
             for shard, part in _runs(shards[chosen]):
                 askers, asker_of = np.unique(rows[chosen[part]], return_inverse=True)
-                documents = owners[askers].astype("<i8").tobytes()
-                parcels.append(_parcel(shard, keys[chosen[part]], asker_of, documents=documents))
+                sender = {"origin": origin, "documents": pack(owners[askers])}
+                parcels.append(_parcel(shard, keys[chosen[part]], asker_of, **sender))
             yield from _batch(parcels)
 
-    parcels = texts.mapInArrow(send, f"{_PARCEL_COLUMNS}, documents binary")
+    parcels = texts.mapInArrow(send, f"{_PARCEL_COLUMNS}, origin bigint, documents binary")
     return parcels.withColumn("kind", F.lit(_REQUESTS))
 
 
@@ -254,26 +261,34 @@ def _answer(parcels: DataFrame, model: TrigramModel) -> DataFrame:
                     grams = bigram_keys(keys) if kind == _BIGRAMS else keys
                     chances = order.interpolate(grams, chances)
                 sums = np.bincount(payload, np.rint(np.log(chances) * _UNITS_PER_NAT))
-                yield pa.record_batch(
-                    {
-                        "key": np.frombuffer(row["documents"], "<i8"),
-                        "tokens": np.bincount(payload),
-                        "log_probability": sums.astype(np.int64),
-                    }
-                )
+                reply = {"origin": row["origin"], "size": len(sums), "documents": row["documents"]}
+                reply |= {"tokens": pack(np.bincount(payload)), "sums": pack(sums)}
+                yield from _batch([reply])
+
+    columns = "origin bigint, size bigint, documents binary, tokens binary, sums binary"
+    return parcels.mapInArrow(answer, columns)
+
 
-    columns = "key bigint, tokens bigint, log_probability bigint"
-    return _gather(parcels, ["shard", "copy"], "kind").mapInArrow(answer, columns)
+def _add_up(answers: DataFrame) -> DataFrame:
+    """One row per document, from the answers of all shards."""
 
+    def add(batches: Batches) -> Batches:
+        for _, rows in groupby(_rows(batches), itemgetter("origin")):
+            names = ("documents", "tokens", "sums")
+            parts = [[unpack(row[name], row["size"]) for name in names] for row in rows]
+            keys, *values = np.concatenate(parts, axis=1)
+            keys, sums = add_counts(keys, np.column_stack(values))
+            yield pa.record_batch([keys, *sums.T], ["key", "tokens", "log_probability"])
 
-def _add_up(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+    together = _gather(answers, F.hash("origin"), "origin")
+    return together.mapInArrow(add, "key bigint, tokens bigint, log_probability bigint")
 
 
-def _gather(parcels: DataFrame, keys: list[str], *order: str) -> DataFrame:
-    """Parcels are far more work than their bytes suggest, so tasks must not be merged by size."""
+def _gather(parcels: DataFrame, task: Column, *order: str) -> DataFrame:
+    """Deal parcels out in turn. They are far more work than their bytes suggest."""
     tasks = shuffle_partitions(parcels.sparkSession)
-    return parcels.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
+    dealt = parcels.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions(*order)
 
 
 def _keyed_slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
