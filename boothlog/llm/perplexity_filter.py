@@ -56,15 +56,14 @@ def drop_perplexing(
 
 
 def _verdicts(docs: DataFrame, trusted: DataFrame, limit: PerplexityLimit) -> DataFrame:
-    marked = mark_trusted(docs.select("doc_id", "lang", "text", _key().alias("key")), trusted)
     # Copies of a text fall on the same side.
-    held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0
-    model = fit_trigram_model(marked.where(F.col("trusted") & ~held_out))
-    scores = log_perplexities(docs.select(_key().alias("key"), "text"), model)
+    spare = (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0).alias("spare")
+    keyed = docs.select("doc_id", "lang", "text", _key().alias("key"), spare)
+    marked = mark_trusted(keyed, trusted)
+    scores = log_perplexities(keyed, fit_trigram_model(marked.where("trusted AND NOT spare")))
 
-    rows = marked.select("doc_id", "lang", "key", (F.col("trusted") & held_out).alias("held_out"))
-    rows = store(rows.join(scores, "key", "left"), "perplexities")
-    by_language, overall = _log_limits(rows.where("held_out"), limit)
+    rows = store(marked.drop("text").join(scores, "key", "left"), "perplexities")
+    by_language, overall = _log_limits(rows.where("trusted AND spare"), limit)
     log_limit = F.coalesce("log_limit", F.lit(overall).cast("double")) + math.log(limit.slack)
     score = F.col("log_perplexity")
     return join_nulls_equal(rows, by_language, ["lang"], "left").select(
