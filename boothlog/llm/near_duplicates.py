@@ -60,7 +60,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Documents are linked if the Jaccard similarity of their shingle sets reaches the threshold; a
     tie counts. ``component_id`` is the least id that links lead to, and that document is kept.
     A text that is null or has no words is linked with nothing. So is a row without an id, which
-    is kept with a null component. Rows that share an id are one document and get the same group.
+    is kept with a null component. A repeated row is one document, whose result is repeated.
     Other columns are ignored, and texts of any length are read whole.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -72,10 +72,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")),
         "originals",
     )
-    members = store(_shared_buckets(originals, similarity), "buckets")
+    members = store(_shared_buckets(originals), "buckets")
     texts = store(docs.join(members.select("doc_id").distinct(), "doc_id", "semi"), "candidates")
 
-    first_roots = connected_components(_verify(_pivot_tiles(members), texts, similarity))
+    pivot_links = _verify(_pivot_tiles(members, similarity), texts, similarity)
+    first_roots = connected_components(pivot_links)
     rest = members.where("doc_id != pivot").withColumn("component_id", F.col("doc_id"))
     rest = store(_follow(rest, first_roots), "grouped")
     last_roots = connected_components(_verify(_block_tiles(rest, similarity), texts, similarity))
@@ -116,22 +117,22 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of every bucket of two or more, with its first document as ``pivot``."""
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
     members = originals.select("doc_id", weight, F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min("doc_id").alias("pivot"),
-        F.ceil(F.sum("weight") / similarity.block_shingles).alias("blocks"),
+        F.count("*").alias("size"), F.min("doc_id").alias("pivot")
     )
     return join_nulls_equal(members, buckets.where("size > 1").drop("size"), ["bucket"])
 
 
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Tiles of one pivot and a block of the documents that share a bucket with it."""
-    pairs = members.where("doc_id != pivot").groupBy("pivot", "doc_id")
-    pairs = pairs.agg(F.xxhash64("pivot", _block(F.max("blocks"))).alias("tile"))
+def _pivot_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles of one pivot and a block of the documents that share any bucket with it."""
+    pairs = members.where("doc_id != pivot").select("pivot", "doc_id", "weight").distinct()
+    blocks = F.ceil(F.sum("weight") / similarity.block_shingles).alias("blocks")
+    pairs = join_nulls_equal(pairs, pairs.groupBy("pivot").agg(blocks), ["pivot"])
+    pairs = pairs.withColumn("tile", F.xxhash64("pivot", _block(F.col("blocks"))))
     ends = pairs.select("tile", "pivot", F.explode(F.array("pivot", "doc_id")).alias("doc_id"))
     return ends.select(
         "tile",
