@@ -75,8 +75,8 @@ class Lattice:
     END = 0
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray):
-        cut = np.ones(len(data) + 1, bool)
-        cut[1:-1] = ~vocabulary.joinable[data[:-1], data[1:]]
+        self._cut = cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = ~vocabulary.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cut[bounds] = True
         self.word_starts = np.flatnonzero(cut)
         self.word_bounds = np.searchsorted(self.word_starts, bounds)
@@ -89,23 +89,35 @@ class Lattice:
         node_at = np.zeros(len(letters) + 1, np.int32)
         node_at[positions] = np.arange(1, len(letters) + 1)
         self.first_node = node_at[letter_bounds[:-1]][words.indices.to_numpy()]
-        self._find_edges(vocabulary, letters, positions, left[positions], node_at)
-        self._weigh_edges(vocabulary, np.cumsum(np.bincount(left, minlength=1)) + 1)
-
-    def _find_edges(self, vocabulary, letters, positions, left, node_at) -> None:
+        # No piece leads into a word's first byte, so from here on that place means an end.
+        node_at[letter_bounds] = self.END
+        levels = np.cumsum(np.bincount(left, minlength=1)) + 1
+        self._find_edges(vocabulary, letters, positions, levels, node_at)
+        self._weigh_edges(vocabulary, levels)
+
+    def _find_edges(
+        self,
+        vocabulary: Vocabulary,
+        letters: np.ndarray,
+        positions: np.ndarray,
+        levels: np.ndarray,
+        node_at: np.ndarray,
+    ) -> None:
         """Walk the trie from all positions at once. A byte stands in for an unknown character."""
         matches, known = [], np.zeros(len(positions), bool)
-        alive, states, length = np.arange(len(positions), dtype=np.int32), 1, 0
+        alive, states, length = np.arange(len(positions)), np.ones(len(positions), np.uint8), 0
+        reading = positions
         while len(alive):
-            states = vocabulary.transitions[states, letters[positions[alive] + length]]
-            length += 1
-            pieces = vocabulary.piece_of_state[states]
+            cells = states.astype(np.intp) << 8 | letters[length:].take(reading)
+            states, length = vocabulary.transitions.take(cells), length + 1
+            pieces = vocabulary.piece_of_state.take(states)
             ended = np.flatnonzero(pieces >= 0)
-            sources, pieces = alive[ended], pieces[ended]
-            known[sources[vocabulary.is_character[pieces]]] = True
+            sources, pieces = alive.take(ended), pieces.take(ended)
+            known[sources[vocabulary.is_character.take(pieces)]] = True
             matches.append((sources, pieces, length))
-            going_on = np.flatnonzero((states != 0) & (left[alive] > length))
-            alive, states = alive[going_on], states[going_on]
+            longer = alive.searchsorted(levels[length] - 1)
+            going_on = longer + np.flatnonzero(states[longer:] != 0)
+            alive, states, reading = (some.take(going_on) for some in (alive, states, reading))
         unknown = np.flatnonzero(~known)
         matches.insert(0, (unknown, vocabulary.byte_ids[letters[positions[unknown]]], 1))
 
@@ -119,23 +131,23 @@ class Lattice:
             edges = free[sources]
             free[sources] = edges + 1
             self.piece[edges] = pieces
-            self.target[edges] = node_at[positions[sources] + length] * (left[sources] > length)
+            self.target[edges] = node_at[length:].take(positions.take(sources))
 
     def _weigh_edges(self, vocabulary: Vocabulary, levels: np.ndarray) -> None:
         """The backward pass: the total weight of all paths from each node to its word's end."""
         log_totals = np.zeros(len(self.first_edge) - 1)
-        self.log_chance = vocabulary.log_weights[self.piece]
+        self.log_chance = vocabulary.log_weights.take(self.piece)
         for low, high in zip(levels[:-1], levels[1:]):
             edges = slice(self.first_edge[low], self.first_edge[high])
             starts = self.first_edge[low:high] - edges.start
             degrees = np.diff(self.first_edge[low : high + 1])
-            scores = self.log_chance[edges] + log_totals[self.target[edges]]
+            scores = self.log_chance[edges] + log_totals.take(self.target[edges])
             peaks = np.maximum.reduceat(scores, starts)
             sums = np.add.reduceat(np.exp(scores - np.repeat(peaks, degrees)), starts)
             log_totals[low:high] = peaks + np.log(sums)
             self.log_chance[edges] = scores - np.repeat(log_totals[low:high], degrees)
         # A node's last edge takes whatever rounding leaves over.
-        self._chance = np.exp(self.log_chance).astype(np.float32)
+        self._chance = np.exp(self.log_chance, dtype=np.float32)
         self._chance[self.first_edge[2:] - 1] = np.inf
 
     def walk(self, uniforms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,18 +158,18 @@ class Lattice:
         taken = np.full(len(uniforms), -1, np.int32)
         slots, nodes = self.word_starts[:-1], self.first_node
         while len(slots):
-            edges = self.first_edge[nodes]
-            beyond = uniforms[slots] - self._chance[edges]
+            edges = self.first_edge.take(nodes)
+            beyond = uniforms.take(slots) - self._chance.take(edges)
             undecided = np.flatnonzero(beyond >= 0)
-            beyond = beyond[undecided]
+            beyond = beyond.take(undecided)
             while len(undecided):
-                edges[undecided] = next_edges = edges[undecided] + 1
-                beyond -= self._chance[next_edges]
+                edges[undecided] = next_edges = edges.take(undecided) + 1
+                beyond -= self._chance.take(next_edges)
                 still = np.flatnonzero(beyond >= 0)
-                undecided, beyond = undecided[still], beyond[still]
+                undecided, beyond = undecided.take(still), beyond.take(still)
             taken[slots] = edges
-            nodes = self.target[edges]
-            unfinished = np.flatnonzero(nodes)
-            slots, nodes = slots[unfinished] + 1, nodes[unfinished]
-        used = taken >= 0
-        return taken[used], bounds_of(used)[self.word_starts]
+            nodes = self.target.take(edges)
+            unfinished = np.flatnonzero(nodes != self.END)
+            slots, nodes = slots.take(unfinished) + 1, nodes.take(unfinished)
+        used = np.flatnonzero(taken >= 0)
+        return taken.take(used), np.append(np.flatnonzero(self._cut.take(used)), len(used))

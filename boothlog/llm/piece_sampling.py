@@ -168,8 +168,8 @@ def _search(
         detour = _finish_word(lattice, best.barred, generator)
         later_words = word_edges[best.word + 1 : end_word + 1]
         path = np.concatenate([best.prefix, detour, edges[later_words[0] : later_words[-1]]])
-        log_chances = lattice.log_chance[path]
-        paths.append((lattice.piece[path], float(log_chances.sum())))
+        log_chances = lattice.log_chance.take(path)
+        paths.append((lattice.piece.take(path), float(log_chances.sum())))
 
         wanted, fork = len(walks) + 1 - len(paths), len(best.prefix)
         for noisy, step in _branches(lattice, path, log_chances, best, wanted, generator):
