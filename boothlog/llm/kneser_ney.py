@@ -129,7 +129,7 @@ def log_perplexities(texts: DataFrame, model: TrigramModel, passes: int = 3) ->
     every_copy = F.explode(F.sequence(F.lit(0), n_copies - 1))
     one_copy = F.pmod(F.xxhash64("origin"), n_copies)
 
-    sums = []
+    answers = []
     for turn in range(passes):
         tables = counts.where(F.col("shard") % passes == turn).join(copies, "shard", "left")
         requests = _requests(texts, model.sharding, passes, turn).join(copies, "shard", "left")
@@ -137,10 +137,11 @@ def log_perplexities(texts: DataFrame, model: TrigramModel, passes: int = 3) ->
             requests.withColumn("copy", one_copy), allowMissingColumns=True
         )
         task = F.floor(F.col("shard") / passes) + F.hash("copy")
-        answers = _answer(_gather(joined, task, "shard", "copy", "kind"), model)
-        sums.append(store(_add_up(answers), "sums"))
+        gathered = _gather(joined, task, "shard", "copy", "kind")
+        answers.append(store(_answer(gathered, model), "answers"))
+    sums = _add_up(reduce(DataFrame.union, answers))
     mean = -F.sum("log_probability") / _UNITS_PER_NAT / F.sum("tokens")
-    return reduce(DataFrame.union, sums).groupBy("key").agg(mean.alias("log_perplexity"))
+    return sums.groupBy("key").agg(mean.alias("log_perplexity"))
 
 
 def _count_words(rows: DataFrame, words_of: Callable[[Batches], Iterable]) -> np.ndarray:
