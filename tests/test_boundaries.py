@@ -76,6 +76,24 @@ def test_a_queue_lasts_through_thirty_idle_seconds_and_needs_three_votes(run):
     assert found == [(0, 3, 60), (5, 3, 32)]
 
 
+def test_the_peak_hour_leaves_out_its_end_and_the_earliest_wins(run):
+    log = log_lines([(second, "DONE") for second in (0, HOUR - 1, HOUR, 3 * HOUR, 3 * HOUR)])
+    found = run("peak_hour_per_log", log + log[-1:], "votes", "peak_votes", "peak_start")
+    assert found == [(5, 2, at(0))]
+
+
+def test_a_streak_takes_three_manual_releases_whatever_the_time_between(run):
+    releases = ["MANUAL"] * 2 + ["ATTEMPT1"] + ["MANUAL"] * 3 + ["ATTEMPT1", "MANUAL"]
+    events = [
+        (HOUR * number + second, step)
+        for number, release in enumerate(releases)
+        for second, step in enumerate(["TYPED", release, "DONE"])
+    ]
+    columns = ("first_vote_no", "votes", "first_done_at", "last_done_at")
+    found = run("manual_release_streaks", log_lines(events), *columns)
+    assert found == [(3, 3, at(3 * HOUR + 2), at(5 * HOUR + 2))]
+
+
 @pytest.mark.parametrize(("second_ends", "peak"), [(120, (1, at(80), 40)), (119, (2, at(99), 39))])
 def test_booths_whose_times_only_touch_are_not_in_use_at_once(run, second_ends, peak):
     log = day_of(1, votes_done_at(100)) + day_of(2, votes_done_at(second_ends))
