@@ -9,7 +9,7 @@ A log's surprises are added as odds, not averaged. Its rarest line therefore lea
 ordinary ones surround it, and a short log of ordinary lines scores low.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boothlog.functions.text import mask_numbers, tidy
@@ -27,6 +27,8 @@ _TIE_BLOCK_BITS = 10
 
 # An error counts as this many other messages that are equally rare.
 _ERROR_WEIGHT = 8
+# Below one bit, most logs hold a line's like.
+_MIN_CLUE_BITS = 1
 
 
 def score_log_anomalies(log: DataFrame) -> DataFrame:
@@ -36,9 +38,44 @@ def score_log_anomalies(log: DataFrame) -> DataFrame:
     ``anomaly_score`` is the most by which one of them exceeds its median over all logs,
     ``main_reason`` that aspect, and ``oddest_line_no`` the line to look at first.
     """
+    return _rank_logs(_rated_moves(log))
+
+
+def explain_log_anomalies(log: DataFrame, top_logs: int = 100, top_lines: int = 3) -> DataFrame:
+    """The rarest lines of the most unusual logs, so that an auditor need not search for them.
+
+    ``rank_no`` is the log's rank among all logs, and ``clue_no`` the line's within its log; the
+    earlier line wins a tie. ``bits`` adds up the line's three surprises, and ``aspect`` names the
+    greatest. Of the ``like_lines`` that share its kind, predecessor and pause, it is the first.
+    A line whose like most logs hold is never listed.
+    """
+    moves = _rated_moves(log)
+    suspects = _rank_logs(moves).where(F.col("rank_no") <= top_logs)
+    suspects = F.broadcast(suspects.select("log_file_name", "rank_no"))
+    bits = {aspect: F.col(f"{aspect}_bits") for aspect in ASPECTS}
+    named = (F.struct(bits[name].alias("bits"), F.lit(name).alias("aspect")) for name in ASPECTS)
+    by_rarity = Window.partitionBy("log_file_name").orderBy(F.desc("bits"), "line_no")
+    clues = (
+        join_nulls_equal(moves, suspects, ["log_file_name"])
+        .withColumnsRenamed({"first_line": "line_no", "lines": "like_lines"})
+        .withColumns({"bits": sum(bits.values()), "aspect": F.greatest(*named)["aspect"]})
+        .where(F.col("bits") >= _MIN_CLUE_BITS)
+        .withColumn("clue_no", F.row_number().over(by_rarity))
+        .where(F.col("clue_no") <= top_lines)
+    )
+    line = ["log_file_name", "line_no"]
+    shown = ("rank_no", "clue_no", "aspect", "bits", "like_lines", "datetime", "operation")
+    return join_nulls_equal(log, F.broadcast(clues), line).select(*line, *shown).distinct()
+
+
+def _rated_moves(log: DataFrame) -> DataFrame:
     moves = stage(_moves(log), "moves")
+    return join_nulls_equal(moves, _surprises(moves), _MOVE)
+
+
+def _rank_logs(moves: DataFrame) -> DataFrame:
     bits = [F.col(f"{aspect}_bits") for aspect in ASPECTS]
-    logs = stage(_add_surprises(join_nulls_equal(moves, _surprises(moves), _MOVE)), "log-odds")
+    logs = stage(_add_surprises(moves), "log-odds")
     # A long log has more chances of a rare order or pause. A rare message is no less odd in it.
     usual_length = logs.agg(F.percentile_approx("line_count", 0.5)).first()[0] or 1
     chances = F.greatest(F.col("line_count") / usual_length, F.lit(1.0))

@@ -57,6 +57,11 @@ def score_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score_log_anomalies(read_log(spark, data_dir))
 
 
+def explain_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three rarest lines of each of the hundred most unusual logs."""
+    return anomalies.explain_log_anomalies(read_log(spark, data_dir))
+
+
 def discover_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message templates and their variable fields, learnt from the logs."""
     return templates.discover_message_templates(read_log(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boothlog.functions.text import tidy
 from boothlog.models import queries
-from boothlog.models.anomalies import score_log_anomalies
+from boothlog.models.anomalies import explain_log_anomalies, score_log_anomalies
 from boothlog.models.effects import model_zone_effects
 from boothlog.models.linear import cross_fitted, fit_mean, fit_probability
 from boothlog.models.manual_release import predict_manual_release
@@ -145,6 +145,27 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
     }
 
 
+def test_the_clues_are_the_planted_lines_and_usual_logs_have_none(spark):
+    usual = [(0, "AWAIT"), (1, "TYPED"), (2, "ENABLED"), (3, "DONE")]
+    logs = {f"usual{n}": usual for n in range(13)} | {
+        "mix": [*usual, (4, "Porta aberta")],
+        "order": [*usual, (4, "DONE"), (5, "DONE")],
+        "timing": [(0, "AWAIT"), (100, "TYPED"), (101, "ENABLED"), (201, "DONE")],
+    }
+    rows = [row for name, events in logs.items() for row in log_lines(events, f"1_AA/{name}")]
+    log = frame(spark, "terminal_log", rows * 2)
+    columns = ("log_file_name", "clue_no", "line_no", "aspect", "like_lines", F.round("bits", 6))
+    # Each planted line is in one log of sixteen, which makes four bits.
+    assert rows_of(explain_log_anomalies(log), *columns) == [
+        ("1_AA/mix", 1, 5, "mix", 1, 4),
+        ("1_AA/order", 1, 5, "order", 2, 4),
+        ("1_AA/timing", 1, 2, "timing", 1, 4),
+        ("1_AA/timing", 2, 4, "timing", 1, 4),
+    ]
+    shortened = explain_log_anomalies(log, top_logs=2, top_lines=1)
+    assert rows_of(shortened, "log_file_name", "line_no") == [("1_AA/order", 5), ("1_AA/timing", 2)]
+
+
 def test_rare_lines_lead_the_sample_but_garbled_and_short_logs_do_not(spark, large_tables):
     log = read_log(spark, large_tables)
     longest = log.orderBy(F.desc("line_no")).first()
