@@ -5,19 +5,20 @@ with Fixed Depth Tree" (2017), but by counting instead of in arrival order:
 
 1. Tokens that hold a digit or an address are masked.
 2. The token count and the leading tokens lead to a *leaf*.
-3. The other tokens are the line's *fields*. In a long line neighbouring tokens share a field, so a
-   line of any length is a few hashes.
+3. Each other token is one of the line's *fields*, however long the line is.
 4. The commonest value of each field makes a leaf's main *template*, which takes every line that
    agrees with it in half its fields.
 5. In any other line, a field is constant if its value is about as common in the leaf as the line's
    better half of fields, and variable otherwise. The leaf and those constants are its template.
+6. Such a line is also compared with its *model*, the line that is the first to hold most of its
+   common values. If half their fields agree, its template joins the model's, so the variable words
+   need not stand in the same places.
 
-Only built-in functions are used. Every count is combined on the map side, and texts are shuffled
-once, by id, to meet the numbers of the lines that they lose.
+Only built-in functions are used. Every count is combined on the map side. Texts are shuffled at
+most twice, by id: to meet the numbers of the lines to compare, and of the lines that they lose.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,6 @@ class TemplateTree:
     """
 
     leading_tokens: int = 2
-    max_fields: int = 10
     similarity: float = 0.5
     min_documents: int = 3
     keep_first: bool = True
@@ -59,7 +59,8 @@ def remove_recurring_lines(
     repeated rows are repeated. Other columns pass through, unless the count takes their name.
     """
     lines = store(_parse_lines(docs, tree), "lines")
-    learnt = store(_learn_templates(lines, tree), "templates")
+    variants = store(_variants(docs, lines, tree), "variants")
+    learnt = store(_learn_templates(variants, tree), "templates")
     lines = lines.join(learnt, "line_id", "left").select(
         "doc_id", "text_id", "line_no", F.coalesce("template", "line_id").alias("template")
     )
@@ -84,68 +85,108 @@ def _text_id() -> Column:
     return F.xxhash64("text").alias("text_id")
 
 
-def _parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per line with a word: where it is, its leaf, its fields, and one hash of all its tokens."""
-    line, tokens, lead = F.col("line"), F.col("tokens"), tree.leading_tokens
+def _tokens(line: Column) -> Column:
     masked = F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)
-    masked = F.when(line.rlike(_MAYBE_VARIABLE), masked).otherwise(line)
-    rest = F.greatest(F.size(tokens) - lead, F.lit(1)).cast("bigint")
-    n_fields = F.least(rest, F.lit(tree.max_fields)).cast("int")
-    # Spelt out field by field, as a lambda would take the whole stage out of generated code.
-    edges = [F.floor(rest * edge / n_fields).cast("int") for edge in range(tree.max_fields + 1)]
-    fields = [
-        F.hash(start, F.slice(tokens, lead + start + 1, end - start))
-        for start, end in pairwise(edges)
-    ]
+    return split_words(F.when(line.rlike(_MAYBE_VARIABLE), masked).otherwise(line))
+
+
+def _parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per line with a word: where it is, its leaf, and one hash of all its tokens."""
+    line, tokens = F.col("line"), F.col("tokens")
     return (
         docs.select("doc_id", _text_id(), "text")
         .select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("tokens", once(split_words(masked)))
+        .withColumn("tokens", once(_tokens(line)))
         .where(F.size(tokens) > 0)
         .select(
             "doc_id",
             "text_id",
             "line_no",
             F.xxhash64(tokens).alias("line_id"),
-            F.xxhash64(F.size(tokens), F.slice(tokens, 1, lead)).alias("leaf"),
-            F.slice(F.array(*fields), 1, n_fields).alias("fields"),
+            F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens)).alias("leaf"),
         )
     )
 
 
-def _learn_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``line_id, template`` for the lines that enough different lines of their leaf resemble.
+def _variants(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``leaf, line_id, fields`` for the different lines of each leaf with enough for a template.
 
-    Each different line counts once here, so a line repeated all over the corpus is no hot key.
+    Each different line is one row, so a line repeated all over the corpus is no hot key.
     """
     may_branch = (F.count("*") >= tree.min_documents) & (F.min("line_id") < F.max("line_id"))
     branching = lines.groupBy("leaf").agg(may_branch.alias("branches")).where("branches")
-    variants = join_nulls_equal(lines, branching, ["leaf"], "semi")
-    fields = store(variants.select("leaf", "line_id", "fields").distinct(), "variants")
-    fields = fields.select("leaf", "line_id", F.posexplode("fields").alias("field_no", "value"))
+    wanted = (
+        join_nulls_equal(lines, branching, ["leaf"], "semi")
+        .dropDuplicates(["line_id"])
+        .groupBy("doc_id", "text_id")
+        .agg(F.collect_list(F.struct("leaf", "line_id", "line_no")).alias("wanted"))
+    )
+
+    def pick(parts: Column) -> Column:
+        return F.transform("wanted", lambda at: at.withField("line", parts[at["line_no"]]))
+
+    texts, tokens = docs.select("doc_id", _text_id(), "text"), F.col("tokens")
+    fields = F.slice(tokens, tree.leading_tokens + 1, F.size(tokens))
+    return (
+        join_nulls_equal(texts, store(wanted, "wanted"), ["doc_id", "text_id"])
+        .select(F.inline(F.transform(F.array(F.split("text", "\n")), pick)[0]))
+        .withColumn("tokens", once(_tokens(F.col("line"))))
+        .select("leaf", "line_id", fields.alias("fields"))
+        .distinct()
+    )
+
+
+def _learn_templates(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``line_id, template`` for the lines that enough different lines of their leaf resemble."""
+    fields = variants.select("leaf", "line_id", F.posexplode("fields").alias("field_no", "token"))
+    fields = fields.withColumn("value", F.xxhash64("field_no", "token")).drop("token")
     field, value = ["leaf", "field_no"], F.col("value")
-    common = fields.groupBy(*field, "value").agg(F.count("*").alias("support"))
+    common = fields.groupBy(*field, "value").agg(
+        F.count("*").alias("support"), F.min("line_id").alias("holder")
+    )
     common = store(common.where(F.col("support") >= tree.min_documents), "common")
     usual = F.max(F.struct("support", value))["value"]
     commonest = common.groupBy(*field).agg(usual.alias("usual"))
 
-    needed = F.ceil(F.size("ranked") * F.lit(tree.similarity)).cast("int")
+    needed = _needed("ranked", tree)
     constant = F.filter("ranked", lambda entry: 2 * entry["support"] > F.col("level"))
     own_template = F.xxhash64("leaf", F.sort_array(constant["value"]))
     template = F.when(F.col("agreeing") >= needed, F.col("leaf")).otherwise(own_template)
-    return (
+    matched = (
         fields.join(join_nulls_equal(common, commonest, field), [*field, "value"], "left")
         .groupBy("line_id", "leaf")
         .agg(
             F.count_if(value == F.col("usual")).alias("agreeing"),
             F.sort_array(F.collect_list(F.struct("support", value)), asc=False).alias("ranked"),
+            F.mode("holder", deterministic=True).alias("model"),
         )
         .withColumn("level", F.get("ranked", needed - 1)["support"])
         .where(F.col("level").isNotNull())
-        .select("line_id", template.alias("template"))
+        .select("line_id", "model", template.alias("template"))
+    )
+    return _join_models(store(matched.join(variants, "line_id"), "matched"), tree)
+
+
+def _join_models(matched: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``line_id, template``, where a template gives way to that of the first model that fits."""
+    models = matched.select("line_id", "fields", "template").toDF("model", "model_fields", "joined")
+    equal = F.zip_with("fields", "model_fields", lambda own, other: own == other)
+    others = matched.where("template != leaf AND model != line_id")
+    joined = (
+        join_nulls_equal(others, models, ["model"])
+        .where(F.size(F.array_remove(equal, False)) >= _needed("fields", tree))
+        .groupBy("template")
+        .agg(F.min_by("joined", "model").alias("joined"))
+    )
+    return join_nulls_equal(matched, joined, ["template"], "left").select(
+        "line_id", F.coalesce("joined", "template").alias("template")
     )
 
 
+def _needed(fields: str, tree: TemplateTree) -> Column:
+    return F.ceil(F.size(fields) * F.lit(tree.similarity)).cast("int")
+
+
 def _lost_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per document that loses any, the numbers of those lines as ``lost``."""
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no", "text_id")

@@ -38,6 +38,31 @@ def test_the_first_occurrence_stays_and_three_different_texts_make_a_line_recur(
     ]
 
 
+def reworded(text, places, word):
+    return " ".join(word if at in places else old for at, old in enumerate(text.split()))
+
+
+def test_similarity_is_a_share_of_tokens_in_a_long_line(documents):
+    passage = prose(1, 202)
+    texts = [reworded(passage, range(2 + n, 202, 20), name) for n, name in enumerate(NAMES)]
+    half = reworded(passage, range(2, 202, 2), "half")
+    less = reworded(passage, {2, *range(3, 202, 2)}, "less")
+    found = remove_recurring_lines(documents([*texts, half, less]))
+    assert [text for _, text, _ in rows_of(found)] == [texts[0], *[""] * len(NAMES), less]
+
+
+def test_passages_of_one_leaf_each_recur_wherever_their_words_vary(documents):
+    passages = [f"Please note {prose(seed, 200)}" for seed in range(4)]
+    texts = [
+        reworded(passage, range(2 + n, 202, 20), name)
+        for n, name in enumerate(NAMES[:3])
+        for passage in passages
+    ]
+    unrelated = [f"Please note {prose(seed, 200)}" for seed in range(4, 100)]
+    found = remove_recurring_lines(documents([*texts, *unrelated]))
+    assert [text for _, text, _ in rows_of(found)] == [*texts[:4], *[""] * 8, *unrelated]
+
+
 def test_odd_rows(documents):
     long = "\n".join(["shared", *(prose(seed, 30) for seed in range(3_000)), prose(0, 50_000)])
     repeated = [(20, "shared\nb"), (20, "shared\nb"), (None, "shared\nc"), (21, long)]
