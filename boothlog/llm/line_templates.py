@@ -38,13 +38,18 @@ class TemplateTree:
     """The shape of the tree, and when a template counts as recurring.
 
     ``similarity`` is the least share of a line's fields that must be constant for the others to
-    become wildcards. A template recurs if ``min_documents`` different texts hold it.
+    become wildcards. A template recurs if ``min_documents`` different texts hold it. A line of more
+    than ``short_line_words`` words is a *passage*, which no two texts share by chance, so it also
+    recurs if ``min_passage_documents`` hold it. Its masked tokens may differ, as long as the
+    others make up the share ``similarity``.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.5
     min_documents: int = 3
     keep_first: bool = True
+    short_line_words: int = 50
+    min_passage_documents: int = 2
 
 
 def remove_recurring_lines(
@@ -61,9 +66,7 @@ def remove_recurring_lines(
     lines = store(_parse_lines(docs, tree), "lines")
     variants = store(_variants(docs, lines, tree), "variants")
     learnt = store(_learn_templates(variants, tree), "templates")
-    lines = lines.join(learnt, "line_id", "left").select(
-        "doc_id", "text_id", "line_no", F.coalesce("template", "line_id").alias("template")
-    )
+    lines = _patterns(lines.join(learnt, "line_id", "left"), tree)
     losses = store(_lost_lines(lines, tree), "losses")
 
     lost = F.coalesce("lost", F.array())
@@ -91,8 +94,11 @@ def _tokens(line: Column) -> Column:
 
 
 def _parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per line with a word: where it is, its leaf, and one hash of all its tokens."""
+    """Per line with a word: where it is, its leaf, a hash of its tokens, and one as a passage."""
     line, tokens = F.col("line"), F.col("tokens")
+    # Masking would make any two rows of as many numbers the same passage.
+    is_worded = F.size(F.array_remove(tokens, WILDCARD)) >= _needed("tokens", tree)
+    passage = F.xxhash64(F.when(is_worded, tokens).otherwise(split_words(line)))
     return (
         docs.select("doc_id", _text_id(), "text")
         .select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -104,6 +110,7 @@ def _parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
             "line_no",
             F.xxhash64(tokens).alias("line_id"),
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens)).alias("leaf"),
+            F.when(F.size(tokens) > tree.short_line_words, passage).alias("passage"),
         )
     )
 
@@ -187,21 +194,35 @@ def _needed(fields: str, tree: TemplateTree) -> Column:
     return F.ceil(F.size(fields) * F.lit(tree.similarity)).cast("int")
 
 
+def _patterns(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A row per line and ``pattern`` by which it may recur, with the ``min_texts`` that takes."""
+
+    def pattern(key: Column, min_texts: int) -> Column:
+        return F.struct(key.alias("pattern"), F.lit(min_texts).alias("min_texts"))
+
+    both = F.array(
+        pattern(F.coalesce("template", "line_id"), tree.min_documents),
+        pattern(F.col("passage"), tree.min_passage_documents),
+    )
+    return lines.select("doc_id", "text_id", "line_no", F.inline(both)).where("pattern IS NOT NULL")
+
+
 def _lost_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per document that loses any, the numbers of those lines as ``lost``."""
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no", "text_id")
-    repeated = lines.groupBy("template").count().where(F.col("count") >= tree.min_documents)
-    lines = store(join_nulls_equal(lines, repeated, ["template"], "semi"), "repeated")
+    pattern = ["pattern", "min_texts"]
+    repeated = lines.groupBy(*pattern).count().where("count >= min_texts")
+    lines = store(join_nulls_equal(lines, repeated, pattern, "semi"), "repeated")
     recurring = (
-        lines.groupBy("template", "text_id")
+        lines.groupBy(*pattern, "text_id")
         .agg(F.min(place).alias("first"))
-        .groupBy("template")
+        .groupBy(*pattern)
         .agg(F.count("*").alias("texts"), F.min("first").alias("first"))
-        .where(F.col("texts") >= tree.min_documents)
+        .where("texts >= min_texts")
     )
     is_first = F.expr("text_id = first.text_id AND line_no = first.line_no")
     return (
-        join_nulls_equal(lines, recurring, ["template"])
+        join_nulls_equal(lines, recurring, pattern)
         .where(~(is_first & F.lit(tree.keep_first)))
         .groupBy("doc_id", "text_id")
         .agg(F.collect_set("line_no").alias("lost"))

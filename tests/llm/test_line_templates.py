@@ -63,6 +63,26 @@ def test_passages_of_one_leaf_each_recur_wherever_their_words_vary(documents):
     assert [text for _, text, _ in rows_of(found)] == [*texts[:4], *[""] * 8, *unrelated]
 
 
+def test_two_different_texts_make_a_line_of_over_fifty_words_recur(documents):
+    long, short, copied, dated = prose(1, 51), prose(2, 50), prose(3, 60), prose(4, 50)
+    texts = [f"a\n{long}\n{short}", f"{short}\n{long}\n{long}", copied, copied]
+    texts += [f"{dated} 2001", f"{dated} 2002"]
+    assert rows_of(remove_recurring_lines(documents(texts))) == [
+        (0, texts[0], 0),
+        (1, short, 2),
+        (2, copied, 0),
+        (3, copied, 0),
+        (4, texts[4], 0),
+        (5, "", 1),
+    ]
+
+
+def test_two_long_rows_of_numbers_recur_only_if_they_are_equal(documents):
+    first, second, shared = (" ".join(map(str, range(*ends))) for ends in [(60,), (1, 61), (70,)])
+    found = remove_recurring_lines(documents([f"{first}\n{shared}", f"{second}\n{shared}"]))
+    assert rows_of(found) == [(0, f"{first}\n{shared}", 0), (1, second, 1)]
+
+
 def test_odd_rows(documents):
     long = "\n".join(["shared", *(prose(seed, 30) for seed in range(3_000)), prose(0, 50_000)])
     repeated = [(20, "shared\nb"), (20, "shared\nb"), (None, "shared\nc"), (21, long)]
