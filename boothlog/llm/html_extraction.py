@@ -5,11 +5,16 @@ See Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subs
 Segmentation" (2009). A token's weight follows from how often its kind lies in the content of
 labelled pages. Pages that mark their article with ``<article>`` or ``<main>`` label themselves, and
 are also learnt from with that mark hidden, for the pages that have none.
+
+A mark may be on a mere teaser. The marked part therefore competes with the rest of its page under
+the learnt weights, with a bounded bonus. If it wins, it sets the article's bounds, and if it loses
+it counts as furniture.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,10 +30,13 @@ from boothlog.llm.html_tokens import (
     UNMARKED,
     WORDS,
     Token,
+    page_readings,
     page_tokens,
 )
 
 MAX_TOKEN_KINDS = 2_000
+# The factors by which a mark and a headline raise the score of a part of a page.
+LANDMARK_BONUS, HEADLINE_BONUS = 2, 4
 
 _LEAST_WEIGHT = 0.001
 _PRIOR_TOKENS = 10
@@ -89,7 +97,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
 def main_text(page: str, weights: TokenWeights) -> str:
     """The text of one page's best stretch."""
-    tokens = page_tokens(page)
+    tokens = next(tokens for tokens in page_readings(page) if _mark_holds(tokens, weights))
     scores = (_size(token) * weights.weight(token.zone, token.kind) for token in tokens)
     start, end = best_stretch(scores)
     return _render(tokens[start:end])
@@ -107,6 +115,24 @@ def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
     return best
 
 
+def _mark_holds(tokens: Sequence[Token], weights: TokenWeights) -> bool:
+    """Whether nothing beside the marked part outscores it, as on any page without a mark."""
+    best = {INSIDE: 0.0, OUTSIDE: 0.0}
+    for zone, part in groupby(tokens, lambda token: token.zone):
+        if zone != UNMARKED:
+            best[zone] = max(best[zone], _merit(list(part), weights))
+    return LANDMARK_BONUS * best[INSIDE] >= best[OUTSIDE]
+
+
+def _merit(tokens: Sequence[Token], weights: TokenWeights) -> float:
+    """The score of the best stretch by kinds alone, raised if it holds or follows a headline."""
+    scores = [_size(token) * weights.weight(UNMARKED, token.kind) for token in tokens]
+    start, end = best_stretch(scores)
+    last_words = max((at for at in range(start) if scores[at] > 0), default=0)
+    has_headline = any(token.kind == "h1" for token in tokens[last_words:end])
+    return sum(scores[start:end]) * (HEADLINE_BONUS if has_headline else 1)
+
+
 def _prior_share(zone: str, kind: str) -> float:
     if zone != UNMARKED:
         return float(zone == INSIDE)

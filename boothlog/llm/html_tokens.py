@@ -83,8 +83,27 @@ class _Element:
 
 def page_tokens(page: str) -> list[Token]:
     """The tokens of a page in order, without comments, scripts and styles."""
+    return next(page_readings(page))
+
+
+def page_readings(page: str) -> Iterator[list[Token]]:
+    """The page's tokens, and again with the marked part as furniture, until nothing is marked."""
     elements, events = _outline(page)
     _clear_wrappers(elements)
+    while True:
+        landmark, tokens = _read(elements, events)
+        yield tokens
+        if not landmark:
+            return
+        for element in elements:
+            if element.role == landmark:
+                element.role = _FURNITURE
+
+
+def _read(
+    elements: list[_Element], events: list[tuple[_Element, str | None]]
+) -> tuple[int, list[Token]]:
+    """The strongest landmark that shows any text, and the tokens with their zones by it."""
     for element in elements:
         parent = element.parent
         furniture = element.role == _FURNITURE or (
@@ -107,7 +126,7 @@ def page_tokens(page: str) -> list[Token]:
         else:
             decoded = html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             tokens.append(Token(zone, LINK_WORDS if owner.in_link else WORDS, decoded))
-    return tokens
+    return landmark, tokens
 
 
 def _outline(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]:

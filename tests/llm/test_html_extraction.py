@@ -14,7 +14,7 @@ from boothlog.llm.html_extraction import (
     fit_token_weights,
     main_text,
 )
-from boothlog.llm.html_tokens import UNMARKED, WORDS
+from boothlog.llm.html_tokens import LINK_WORDS, UNMARKED, WORDS
 from boothlog.llm.tables import read_corpus_table
 from tests.comparison import rows_of
 from tests.llm.clashes import with_clashes
@@ -69,6 +69,20 @@ def test_layouts(layout):
     assert main_text(LAYOUTS[layout], TokenWeights()) == TEXT
 
 
+@pytest.mark.parametrize(
+    "layout", ["<div>{0}</div>{1}", "{1}<main>{0}</main>", "<main>{0}{1}</main>"]
+)
+def test_a_marked_teaser_does_not_replace_the_story(layout):
+    teaser = f"<article><h2>Read next</h2><p>{prose(4, 25)}</p></article>"
+    assert main_text(layout.format(BODY, teaser), TokenWeights()) == TEXT
+
+
+def test_learnt_weights_count_on_a_marked_page():
+    page = f"<article>{SECOND}</article><div><a>{REMARK}</a></div>"
+    assert main_text(page, TokenWeights()) == SECOND
+    assert main_text(page, TokenWeights({(UNMARKED, LINK_WORDS): (900, 1_000)})) == REMARK
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a&amp;lt; &#x1F600;\n\t<b>b</b><i>c</i><br>1 < 2 <a>link</a> <p> </p><li>d"
     assert main_text(page, TokenWeights()) == "a&lt; 😀 bc 1 < 2 link\n\nd"
