@@ -25,7 +25,8 @@ class PerplexityLimit:
     """A language's limit is ``slack`` times the ``quantile`` of its held-out trusted texts.
 
     The quantile over all languages is averaged in with the weight of ``prior_documents``, which
-    steadies a language with few such texts and stands in for one with none.
+    steadies a language with few such texts and stands in for one with none. Given documents
+    labelled as junk, the factor is the one from 1 to ``slack`` that misjudges the fewest labels.
     """
 
     quantile: float = 0.99
@@ -34,7 +35,10 @@ class PerplexityLimit:
 
 
 def judge_perplexity(
-    docs: DataFrame, trusted: DataFrame, limit: PerplexityLimit = PerplexityLimit()
+    docs: DataFrame,
+    trusted: DataFrame,
+    limit: PerplexityLimit = PerplexityLimit(),
+    junk: DataFrame | None = None,
 ) -> DataFrame:
     """Per row of ``doc_id, text, lang``: ``doc_id, lang, perplexity, max_perplexity, kept``.
 
@@ -42,20 +46,25 @@ def judge_perplexity(
     including its limit. One that is null or has no words has no perplexity and is rejected. Without
     any held-out text the limit is null, and all others are kept. A null language is a language. A
     row without an id is scored but never trusted, and rows that share an id share a score. Other
-    columns are ignored.
+    columns are ignored. ``junk`` holds the ``doc_id`` of bad documents, which tighten the limits.
     """
-    return _verdicts(docs, trusted, limit).drop("key")
+    return _verdicts(docs, trusted, limit, junk).drop("key")
 
 
 def drop_perplexing(
-    docs: DataFrame, trusted: DataFrame, limit: PerplexityLimit = PerplexityLimit()
+    docs: DataFrame,
+    trusted: DataFrame,
+    limit: PerplexityLimit = PerplexityLimit(),
+    junk: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that ``judge_perplexity`` keeps, with all their columns."""
-    rejected = _verdicts(docs, trusted, limit).where("NOT kept").select("key")
+    rejected = _verdicts(docs, trusted, limit, junk).where("NOT kept").select("key")
     return docs.join(rejected, _key() == rejected["key"], "anti")
 
 
-def _verdicts(docs: DataFrame, trusted: DataFrame, limit: PerplexityLimit) -> DataFrame:
+def _verdicts(
+    docs: DataFrame, trusted: DataFrame, limit: PerplexityLimit, junk: DataFrame | None
+) -> DataFrame:
     # Copies of a text fall on the same side.
     spare = (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0).alias("spare")
     keyed = docs.select("doc_id", "lang", "text", _key().alias("key"), spare)
@@ -64,9 +73,11 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, limit: PerplexityLimit) -> Da
 
     rows = store(marked.drop("text").join(scores, "key", "left"), "perplexities")
     by_language, overall = _log_limits(rows.where("trusted AND spare"), limit)
-    log_limit = F.coalesce("log_limit", F.lit(overall).cast("double")) + math.log(limit.slack)
+    rows = join_nulls_equal(rows, by_language, ["lang"], "left")
+    log_quantile = F.coalesce("log_limit", F.lit(overall).cast("double"))
     score = F.col("log_perplexity")
-    return join_nulls_equal(rows, by_language, ["lang"], "left").select(
+    log_limit = log_quantile + _log_slack(rows, score - log_quantile, limit, junk)
+    return rows.select(
         "doc_id",
         "lang",
         F.exp(score).alias("perplexity"),
@@ -80,6 +91,31 @@ def _key() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text", "lang"))
 
 
+def _log_slack(
+    rows: DataFrame, excess: Column, limit: PerplexityLimit, junk: DataFrame | None
+) -> float:
+    """The log of the factor that misjudges the fewest labelled texts; of equals, the greatest."""
+    best = math.log(limit.slack)
+    if junk is None:
+        return best
+    # A held-out text stands for the trusted ones that the model was fitted on as well.
+    good = rows.where("trusted AND spare").withColumn("gain", F.lit(-HELD_OUT_ONE_IN))
+    bad = rows.where("NOT trusted").join(junk, "doc_id", "semi").withColumn("gain", F.lit(1))
+    gains = (
+        good.unionByName(bad)
+        .where((excess > 0) & (excess <= best))
+        .groupBy((F.ceil(excess * _BINS_PER_NAT) - 1).alias("edge"))
+        .agg(F.sum("gain"))
+        .collect()
+    )
+    total = best_total = 0
+    for edge, gain in sorted(gains, reverse=True):
+        total += gain
+        if total > best_total:
+            best, best_total = edge / _BINS_PER_NAT, total
+    return best
+
+
 def _log_limits(held_out: DataFrame, limit: PerplexityLimit) -> tuple[DataFrame, float | None]:
     """The log of the quantile for each language that has one, and for all together."""
     bins = held_out.select("lang", F.ceil(F.col("log_perplexity") * _BINS_PER_NAT).alias("bin"))

@@ -13,7 +13,7 @@ from boothlog.llm.page_outcomes import label_pages
 from boothlog.llm.perplexity_filter import judge_perplexity
 from boothlog.llm.piece_sampling import sample_segmentations
 from boothlog.llm.quality_rules import fit_ngram_ratios, judge_quality
-from boothlog.llm.tables import read_corpus_table, trusted_ids
+from boothlog.llm.tables import junk_ids, read_corpus_table, trusted_ids
 from boothlog.llm.tokenization import tokenizer_file
 from boothlog.llm.url_filters import ALLOW, BLOCK, Rule, fit_reputation, judge_urls
 
@@ -58,7 +58,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled as good, and its verdict."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return judge_perplexity(docs, trusted_ids(spark, data_dir))
+    return judge_perplexity(docs, trusted_ids(spark, data_dir), junk=junk_ids(spark, data_dir))
 
 
 def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:

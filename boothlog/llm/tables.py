@@ -29,6 +29,11 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
 
 
+def junk_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``doc_id`` of every document that is labelled as bad."""
+    return read_corpus_table(spark, data_dir, "labels").where("quality = 0").select("doc_id")
+
+
 def mark_trusted(
     docs: DataFrame, trusted: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
 ) -> DataFrame:

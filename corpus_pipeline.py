@@ -14,7 +14,7 @@ from boothlog.llm.near_duplicates import drop_near_duplicates
 from boothlog.llm.perplexity_filter import drop_perplexing
 from boothlog.llm.quality_rules import drop_low_quality, fit_ngram_ratios
 from boothlog.llm.queries import packing_plan
-from boothlog.llm.tables import WORD_PATTERN, read_corpus_table, store, trusted_ids
+from boothlog.llm.tables import WORD_PATTERN, junk_ids, read_corpus_table, store, trusted_ids
 from boothlog.session import session_builder
 
 
@@ -31,7 +31,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null ids, null languages and repeated rows stay if their text is good.
     """
-    return drop_perplexing(docs, trusted_ids(spark, sf_dir))
+    return drop_perplexing(docs, trusted_ids(spark, sf_dir), junk=junk_ids(spark, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from boothlog.llm.tables import WORD_PATTERN, read_corpus_table, trusted_ids
 from boothlog.llm.trigrams import VOCABULARY
 from tests.comparison import rows_of
 from tests.llm.clashes import with_clashes
-from tests.llm.made_up import ODD_TEXTS, junk, prose
+from tests.llm.made_up import ODD_TEXTS, edited, junk, prose
 from tests.made_up import small_frame
 
 COLUMNS = "doc_id bigint, text string, lang string"
@@ -96,6 +96,17 @@ def test_each_language_has_its_own_limit(spark, ids):
     assert rows_of(found.where("NOT kept"), "doc_id") == [(120,)]
 
 
+def test_labelled_junk_tightens_the_limit(documents, ids):
+    # Made up for the test: prose in which some words are replaced by gibberish.
+    spoilt = [edited(prose(seed, 400), 36, seed) for seed in range(200, 240)]
+    docs = documents([*(prose(seed, 400) for seed in range(200)), *spoilt])
+    docs, trusted = docs.withColumn("lang", F.lit("aa")), ids(range(150))
+    assert judge_perplexity(docs, trusted).where("kept AND doc_id >= 200").count() > 20
+    found = judge_perplexity(docs, trusted, junk=ids([*range(200, 230), None]))
+    kept = {doc_id for doc_id, in rows_of(found.where("kept"), "doc_id")}
+    assert kept >= set(range(200)) and len(kept) <= 202
+
+
 def test_without_trusted_text_all_texts_with_words_stay(documents, ids):
     docs = documents([junk(0), None]).withColumn("lang", F.lit("aa"))
     found = judge_perplexity(docs, ids([]))
