@@ -4,8 +4,11 @@ Tokens and pairs of tokens are hashed into buckets, which are counted once over
 documents and once over all. A document's score is the mean log ratio of the two multinomials over
 its n-grams. See Xie et al., "Data Selection for Language Models via Importance Resampling" (2023).
 
-Only built-in functions are used. Fitting shuffles one row per bucket and task; judging needs no
-shuffle at all.
+The limit lies a margin below nearly all trusted documents. A model favours its own training text,
+so each is scored for that as if its fold of them had no label.
+
+Only built-in functions are used. Fitting shuffles one row per bucket, fold and task; judging needs
+no shuffle at all.
 """
 
 import json
@@ -17,21 +20,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boothlog.llm.tables import WORD_PATTERN, mark_trusted, once, split_words
+from boothlog.operators.quantiles import exact_quantiles
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
-# A text fails if its typical n-gram is less than half as likely in trusted text as in the corpus.
-MIN_LOG_RATIO = -math.log(2)
+# A text fails if it scores more than the margin below this quantile of the trusted texts.
+TRUSTED_QUANTILE = 0.001
+LOG_RATIO_MARGIN = 0.1
 
+_FOLDS = 5
+_BINS_PER_NAT = 1_000
 _SYMBOL_PATTERN = "[#*$%&|<>]"
 
 
 @dataclass(frozen=True)
 class NgramRatios:
-    """Per hash bucket, the log of its trusted probability over its raw probability."""
+    """Per hash bucket, the log of its trusted probability over its raw probability.
+
+    ``min_log_ratio`` is the least mean of those with which a text passes for trusted.
+    """
 
     log_ratios: Sequence[float]
+    min_log_ratio: float = -math.inf
 
     def mean_over(self, tokens: Column) -> Column:
         """The mean log ratio of the tokens and their neighbouring pairs; null without tokens."""
@@ -52,30 +63,43 @@ def fit_ngram_ratios(
     """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted``.
 
     The raw counts are scaled to the trusted total before both get the pseudo-count, so a bucket
-    with little evidence has a ratio near one. Without any trusted text all ratios are one.
+    with little evidence has a ratio near one. Without any trusted text all ratios are one. The
+    limit comes from all trusted texts of ``MIN_WORDS`` tokens or more; without any there is none.
     """
     marked = mark_trusted(docs.select("doc_id", "text"), trusted)
+    # Copies of a text fall in the same fold, and a text that is not trusted in none.
+    fold = F.when(F.col("trusted"), F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
+    marked = marked.withColumn("fold", fold)
     neighbours = F.arrays_zip("token", _followers(F.col("token")).alias("follower"))
     grams = F.array(*_ngram_buckets(F.col("token"), F.col("follower"), buckets))
     counts = (
-        marked.select("trusted", once(_tokens()).alias("token"))
-        .select("trusted", F.inline(neighbours))
-        .select("trusted", F.explode(grams).alias("bucket"))
-        .dropna()
-        .groupBy("bucket")
-        .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
+        marked.select("fold", once(_tokens()).alias("token"))
+        .select("fold", F.inline(neighbours))
+        .select("fold", F.explode(grams).alias("bucket"))
+        .dropna(subset="bucket")
+        .groupBy("bucket", "fold")
+        .count()
         .collect()
     )
-    scale = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
-    log_ratios = [0.0] * buckets
-    for bucket, raw, target in counts:
-        ratio = (target + pseudo_count) / (raw * scale + pseudo_count)
-        log_ratios[bucket] = round(math.log(ratio), 6)
-    return NgramRatios(log_ratios)
+
+    def log_ratios(left_out: int | None = None) -> list[float]:
+        raws, targets = [0] * buckets, [0] * buckets
+        for bucket, fold, count in counts:
+            raws[bucket] += count
+            if fold not in (None, left_out):
+                targets[bucket] += count
+        scale = sum(targets) / max(sum(raws), 1)
+        return [
+            round(math.log((target + pseudo_count) / (raw * scale + pseudo_count)), 6)
+            for raw, target in zip(raws, targets)
+        ]
+
+    by_fold = [NgramRatios(log_ratios(left_out)) for left_out in range(_FOLDS)]
+    return NgramRatios(log_ratios(), _fit_limit(marked.where("trusted"), by_fold))
 
 
 def judge_quality(
-    docs: DataFrame, ratios: NgramRatios, min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame, ratios: NgramRatios, min_log_ratio: float | None = None
 ) -> DataFrame:
     """Per row of ``doc_id, text``, its id, its measures and its verdict.
 
@@ -84,7 +108,8 @@ def judge_quality(
     * ``n_dup_lines``: the lines with a word that equal an earlier line.
     * ``n_repeat_words``: the words inside a run of five that occurs at least twice.
     * ``base_failed``: fewer than 10 words, or more than 20 percent of them repeated.
-    * ``kept``: not failed, and ``log_ratio`` is at least ``min_log_ratio``; a tie is kept.
+    * ``kept``: not failed, and ``log_ratio`` is at least ``min_log_ratio``, by default the fitted
+      one; a tie is kept.
 
     A null or blank text has zero counts and a null ratio, and fails. Rows are judged one by one on
     their whole text, so null and repeated ids pass through. Other columns are ignored.
@@ -93,14 +118,29 @@ def judge_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame, ratios: NgramRatios, min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame, ratios: NgramRatios, min_log_ratio: float | None = None
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     return docs.where(F.exists(_verdict(ratios, min_log_ratio), lambda verdict: verdict["kept"]))
 
 
-def _verdict(ratios: NgramRatios, min_log_ratio: float) -> Column:
+def _fit_limit(trusted: DataFrame, by_fold: Sequence[NgramRatios]) -> float:
+    """The limit from rows of ``fold, text``, each scored by the ratios that left its fold out."""
+    tokens = F.col("tokens")
+    scores = (F.when(F.col("fold") == n, each.mean_over(tokens)) for n, each in enumerate(by_fold))
+    bins = (
+        trusted.select("fold", once(_tokens()).alias("tokens"))
+        .where(F.size(tokens) >= MIN_WORDS)
+        .select(once(F.floor(F.coalesce(*scores) * _BINS_PER_NAT)).alias("bin"))
+    )
+    low = exact_quantiles(bins, [], "bin", {"low": TRUSTED_QUANTILE}).first().low
+    return -math.inf if low is None else low / _BINS_PER_NAT - LOG_RATIO_MARGIN
+
+
+def _verdict(ratios: NgramRatios, min_log_ratio: float | None) -> Column:
     """The result for ``text`` as an array of one struct, whose lambdas name what is used twice."""
+    if min_log_ratio is None:
+        min_log_ratio = ratios.min_log_ratio
 
     def measure(words: Column) -> Column:
         lines = F.filter(F.split(_text(), "\n"), lambda line: line.rlike(WORD_PATTERN))

@@ -72,6 +72,15 @@ def test_junk_goes_and_odd_rows_with_good_text_stay(documents, ids):
     assert rows_of(kept, "doc_id", "text") == rows_of(documents(good))
 
 
+def test_the_limit_follows_trusted_text_so_diluted_junk_goes(documents, ids):
+    diluted = [f"{junk(seed, 15)}\n{prose(seed, 60)}" for seed in range(200, 230)]
+    docs = documents([*map(prose, range(200)), *diluted])
+    found = judge_quality(docs, fit_ngram_ratios(docs, ids(range(100))))
+    rows = rows_of(found, "doc_id", "log_ratio", "kept")
+    assert all(ratio > -math.log(2) for _, ratio, _ in rows)
+    assert [doc_id for doc_id, _, kept in rows if kept] == list(range(200))
+
+
 def test_without_trusted_text_only_the_base_rules_decide(documents, ids):
     docs = documents([junk(0), "short"])
     found = judge_quality(docs, fit_ngram_ratios(docs, ids([])))
