@@ -1,18 +1,20 @@
 """What the jobs leave on disk, also when they are stopped and started again."""
 
 import hashlib
+import re
 from io import BytesIO
 from pathlib import Path
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from boothlog.jobs import archives, exports, stages, updates
+from boothlog.jobs import archives, exports, queries, stages, updates
 from boothlog.plans.turnout.official import current_official_counts
 from boothlog.sources.datasets import STATISTICS, STATISTICS_BY_STATE, TYPED_LOG, Dataset
 from boothlog.sources.tables import read_log, read_table, table_path
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
 from tests.made_up import OPENING, frame, header, log_lines, log_text, vote, write_files
 
 
@@ -170,6 +172,25 @@ def test_a_restarted_refresh_spares_other_states(spark, store, resent, tmp_path,
     assert rows_per_log(spark, store) == MERGED_ROWS
 
 
+def test_a_refresh_neither_shuffles_nor_sorts_whole_log_lines(
+    spark, awkward_tables, configure, capsys, monkeypatch
+):
+    def explain_log_writes(writer, rows):
+        if rows.columns == TYPED_LOG.schema.names:
+            rows.explain()
+        start_writing(writer, rows)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    start_writing = DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_log_writes)
+    statistics = queries.refresh_statistics(spark, awkward_tables)
+
+    plans = capsys.readouterr().out
+    assert "LeftAnti" in plans
+    assert not re.search(r"\bExchange|Sort", plans)
+    assert assert_matches_definition(statistics, awkward_tables, "refresh_statistics")
+
+
 def test_official_counts_ignore_the_order_and_repetition_of_loads(spark, awkward_tables, tmp_path):
     reports = read_table(spark, awkward_tables, "official_counts")
     for load in ("report_id >= 20", "report_id < 20", "report_id < 5"):
