@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from boothlog.catalog import all_queries
 from boothlog.session import TASK_ROWS_SETTING
-from tests.comparison import assert_matches_definition
+from tests.comparison import assert_matches_definition, rows_of
 from tests.made_up import header, log_lines, vote, write_tables
 
 QUERIES = all_queries()
@@ -37,3 +38,15 @@ def test_a_profile_deals_out_its_lines_before_it_holds_any_value(spark, tables,
     before_counting = capsys.readouterr().out.rpartition("Aggregate")[2]
     assert re.search(rf"hashpartitioning\(\S+ {logs // LOGS_PER_TASK}\)", before_counting)
     assert assert_matches_definition(profile, tables, "log_null_profile") == 12
+
+
+def most_logs_in_a_task(rows):
+    tasks = rows.select(F.spark_partition_id().alias("task"), "log_file_name").distinct()
+    return max(count for _, count in rows_of(tasks.groupBy("task").count()))
+
+
+def test_completed_votes_are_found_in_tasks_of_few_logs(spark, tables, logs):
+    rows = QUERIES["completed_vote_rows"](spark, tables)
+    assert most_logs_in_a_task(rows) <= 2 * LOGS_PER_TASK
+    found = assert_matches_definition(rows, tables, "completed_vote_rows")
+    assert found == logs * VOTES_PER_LOG * len(vote(0))
