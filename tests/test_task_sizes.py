@@ -50,3 +50,9 @@ def test_completed_votes_are_found_in_tasks_of_few_logs(spark, tables, logs):
     assert most_logs_in_a_task(rows) <= 2 * LOGS_PER_TASK
     found = assert_matches_definition(rows, tables, "completed_vote_rows")
     assert found == logs * VOTES_PER_LOG * len(vote(0))
+
+
+def test_statistics_by_log_are_summed_up_in_tasks_of_few_logs(spark, tables, logs):
+    rows = QUERIES["vote_statistics_by_log"](spark, tables)
+    assert most_logs_in_a_task(rows) <= 2 * LOGS_PER_TASK
+    assert assert_matches_definition(rows, tables, "vote_statistics_by_log") == logs * VOTES_PER_LOG
