@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boothlog.catalog import all_queries
+from boothlog.models import manual_release
 from boothlog.session import TASK_ROWS_SETTING
 from tests.comparison import assert_matches_definition, rows_of
 from tests.made_up import header, log_lines, vote, write_tables
@@ -56,3 +57,18 @@ def test_statistics_by_log_are_summed_up_in_tasks_of_few_logs(spark, tables, log
     rows = QUERIES["vote_statistics_by_log"](spark, tables)
     assert most_logs_in_a_task(rows) <= 2 * LOGS_PER_TASK
     assert assert_matches_definition(rows, tables, "vote_statistics_by_log") == logs * VOTES_PER_LOG
+
+
+def test_the_votes_to_learn_from_are_cut_in_tasks_of_few_logs(
+    spark, tables, logs, capsys, monkeypatch
+):
+    def explain_and_stage(rows, purpose):
+        rows.explain()
+        return stage(rows, purpose)
+
+    stage = manual_release.stage
+    monkeypatch.setattr(manual_release, "stage", explain_and_stage)
+    risks = QUERIES["predict_manual_release"](spark, tables)
+    tasks = re.findall(r"hashpartitioning\(log_file_name#\d+, (\d+)\)", capsys.readouterr().out)
+    assert tasks == [str(logs // LOGS_PER_TASK)]
+    assert risks.where("risk BETWEEN 0 AND 1").count() == logs // 2 * VOTES_PER_LOG
