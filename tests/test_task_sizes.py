@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boothlog.catalog import all_queries
 from boothlog.models import manual_release
+from boothlog.operators import units
 from boothlog.session import TASK_ROWS_SETTING
 from tests.comparison import assert_matches_definition, rows_of
 from tests.made_up import header, log_lines, vote, write_tables
@@ -72,3 +73,29 @@ def test_the_votes_to_learn_from_are_cut_in_tasks_of_few_logs(
     tasks = re.findall(r"hashpartitioning\(log_file_name#\d+, (\d+)\)", capsys.readouterr().out)
     assert tasks == [str(logs // LOGS_PER_TASK)]
     assert risks.where("risk BETWEEN 0 AND 1").count() == logs // 2 * VOTES_PER_LOG
+
+
+def most_rows_in_a_task(rows):
+    tasks = rows.groupBy(F.spark_partition_id()).count()
+    return max(count for _, count in rows_of(tasks))
+
+
+def test_statistics_of_long_logs_are_made_in_tasks_of_few_rows(
+    spark, tables, logs, configure, capsys, monkeypatch
+):
+    def measure_and_stage(rows, purpose):
+        largest[purpose] = most_rows_in_a_task(rows)
+        return stage(rows, purpose)
+
+    largest, stage = {}, units.stage
+    monkeypatch.setattr(units, "stage", measure_and_stage)
+    configure(units.MAX_WINDOW_ROWS_SETTING, LINES_PER_LOG - 1)
+    rows = QUERIES["vote_statistics_by_log"](spark, tables)
+    assert largest["long-units"] <= 2 * LOGS_PER_TASK * LINES_PER_LOG
+
+    rows.explain()
+    by_block = re.findall(r"_block\d#\w+, (\d+)\), (\w+)", capsys.readouterr().out)
+    assert {origin for _, origin in by_block} == {"REPARTITION_BY_NUM"}
+    assert min(int(tasks) for tasks, _ in by_block) == logs // LOGS_PER_TASK
+    assert most_rows_in_a_task(rows) <= 2 * LOGS_PER_TASK * VOTES_PER_LOG
+    assert assert_matches_definition(rows, tables, "vote_statistics_by_log") == logs * VOTES_PER_LOG
