@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from boothlog.catalog import all_queries
 from boothlog.models import manual_release
 from boothlog.operators import units
-from boothlog.session import TASK_ROWS_SETTING
-from tests.comparison import assert_matches_definition, rows_of
-from tests.made_up import header, log_lines, vote, write_tables
+from boothlog.operators.joins import join_nulls_equal
+from boothlog.plans.votes.derived import derive_votes
+from boothlog.session import TASK_ROWS_SETTING, shuffle_partitions
+from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
+from tests.made_up import header, log_lines, small_frame, vote, write_tables
 
 QUERIES = all_queries()
 VOTES_PER_LOG = 4
@@ -99,3 +101,24 @@ def test_statistics_of_long_logs_are_made_in_tasks_of_few_rows(
     assert min(int(tasks) for tasks, _ in by_block) == logs // LOGS_PER_TASK
     assert most_rows_in_a_task(rows) <= 2 * LOGS_PER_TASK * VOTES_PER_LOG
     assert assert_matches_definition(rows, tables, "vote_statistics_by_log") == logs * VOTES_PER_LOG
+
+
+def test_long_logs_to_learn_from_are_cut_in_tasks_of_few_rows(spark, tables, configure):
+    expected = QUERIES["predict_manual_release"](spark, tables)
+    configure(units.MAX_WINDOW_ROWS_SETTING, LINES_PER_LOG - 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert most_rows_in_a_task(derive_votes(spark, tables)) <= 2 * LOGS_PER_TASK * LINES_PER_LOG
+    assert_same_rows(QUERIES["predict_manual_release"](spark, tables), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_a_join_keeps_its_number_of_tasks_and_matches_nulls(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    keys = [(None, None), (None, 0), ("", None), ("", 0), ("a", 1)]
+    numbered = [(*key, number) for number, key in enumerate(keys)]
+    rows = small_frame(spark, [*keys, ("a", 1), ("b", None)], "name string, part long")
+    other = small_frame(spark, numbered, "name string, part long, number long")
+    tasks = shuffle_partitions(spark) + 3
+    joined = join_nulls_equal(rows, other, ["name", "part"], "left", tasks)
+    assert rows_of(joined) == [*numbered, ("a", 1, 4), ("b", None, None)]
+    assert joined.rdd.getNumPartitions() == tasks
