@@ -14,6 +14,7 @@ from boothlog.llm.quality_rules import (
     judge_quality,
 )
 from boothlog.llm.tables import WORD_PATTERN, mark_trusted, read_corpus_table, trusted_ids
+from boothlog.operators.quantiles import exact_quantiles
 from tests.comparison import rows_of
 from tests.llm.clashes import with_clashes
 from tests.llm.made_up import ODD_TEXTS, junk, prose
@@ -102,6 +103,37 @@ def test_judging_stays_in_the_jvm_without_a_shuffle(spark, sample_tables, capsys
     assert not re.search("Exchange|Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_the_plan_that_fits_the_limit_does_not_grow_with_the_model(
+    documents, ids, monkeypatch, capsys
+):
+    def explained_quantiles(rows, *args):
+        rows.explain(extended=True)
+        return exact_quantiles(rows, *args)
+
+    def plan_length(buckets):
+        fit_ngram_ratios(documents([prose(0), junk(0)]), ids([0]), buckets)
+        return len(capsys.readouterr().out)
+
+    monkeypatch.setattr("boothlog.llm.quality_rules.exact_quantiles", explained_quantiles)
+    assert plan_length(16_384) < 1.5 * plan_length(16)
+
+
+@pytest.mark.parametrize("operator", [judge_quality, drop_low_quality])
+def test_the_plan_that_judges_does_not_grow_with_the_model(operator, documents, capsys):
+    def plan_length(buckets):
+        operator(documents([prose(0)]), NgramRatios([0.125] * buckets)).explain(extended=True)
+        return len(capsys.readouterr().out)
+
+    assert plan_length(16_384) < 1.5 * plan_length(16)
+
+
+@pytest.mark.parametrize("operator", [judge_quality, drop_low_quality])
+def test_each_text_is_scored_once(operator, spark, capsys):
+    docs = spark.range(2).selectExpr("id AS doc_id", "string(id) AS text")
+    operator(docs, NEUTRAL).explain()
+    assert capsys.readouterr().out.count("{Punct}") == 1
+
+
 def test_held_out_labels_are_matched(spark, sample_tables):
     docs = read_corpus_table(spark, sample_tables, "documents")
     ratios = fit_ngram_ratios(docs, trusted_ids(spark, sample_tables).where("doc_id % 2 = 0"))
